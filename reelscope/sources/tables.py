@@ -23,6 +23,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
+def stream_source(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: folders as they are; a single landed file
+    through a glob that matches only that file (stream sources list folders)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the table at ``path`` (replacing it) and return the stored table."""
     writer = df.write.mode("overwrite")

@@ -6,6 +6,7 @@ import math
 from decimal import Decimal
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["movies_metadata", "credits", "keywords", "links", "ratings", "coin_polls", "samples", "targets"]
@@ -22,6 +23,10 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 def _cell(v):
     if v is None:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
+    if v is pd.NaT or v is pd.NA:
+        return None
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp):

@@ -30,9 +30,28 @@ def _string_body_to_json(body: Column, single_quoted: bool) -> Column:
         b = F.replace(b, F.lit('\\"'), F.lit('"'))
         b = F.replace(b, F.lit('"'), F.lit('\\"'))
     b = F.regexp_replace(b, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
+    b = F.when(b.contains("\\U"), _astral_escapes(b)).otherwise(b)
     return F.replace(b, F.lit(_PLACEHOLDER), F.lit("\\\\"))
 
 
+def _utf16_escape(hex8: Column) -> Column:
+    """JSON escape of a code point given as eight hex digits (a surrogate pair above U+FFFF)."""
+    cp = F.conv(hex8, 16, 10).cast("long")
+    off = cp - 0x10000
+    high = F.lpad(F.hex(F.lit(0xD800) + F.shiftright(off, 10)), 4, "0")
+    low = F.lpad(F.hex(F.lit(0xDC00) + off.bitwiseAND(F.lit(0x3FF))), 4, "0")
+    bmp = F.concat(F.lit("\\u"), F.lpad(F.hex(cp), 4, "0"))
+    return F.when(cp < 0x10000, bmp).otherwise(F.concat(F.lit("\\u"), high, F.lit("\\u"), low))
+
+
+def _astral_escapes(b: Column) -> Column:
+    """Rewrite Python's ``\\UXXXXXXXX`` escapes, which JSON lacks, as UTF-16 escapes."""
+    pattern = r"\\U([0-9a-fA-F]{8})"
+    pieces = F.split(b, pattern)
+    codes = F.concat(F.transform(F.regexp_extract_all(b, F.lit(pattern), 1), _utf16_escape), F.array(F.lit("")))
+    return F.array_join(F.zip_with(pieces, codes, lambda p, c: F.concat(p, F.coalesce(c, F.lit("")))), "")
+
+
 def _token_to_json(tok: Column) -> Column:
     inner = tok.substr(F.lit(2), F.length(tok) - 2)
     bare = F.regexp_replace(tok, r"\bNone\b", "null")

@@ -4,6 +4,10 @@ A window ``row_number()`` over the key would sort every row of a hot key in
 one task.  ``min_by`` over the file-order position is an aggregate with a
 map-side partial step: each task keeps one candidate per key before the
 shuffle, so a key holding a third of the input still costs one row per task.
+
+Each column gets its own ``min_by`` on the same (unique) position, so all
+values come from the same row, and Catalyst drops the aggregates of columns a
+query never reads -- the scan then reads only the columns in use.
 """
 
 from __future__ import annotations
@@ -13,12 +17,12 @@ from pyspark.sql import functions as F
 
 
 def dedupe_first(df: DataFrame, key: str, order_by: list[str]) -> DataFrame:
-    """One row per ``key``: the row with the smallest ``order_by`` tuple.
+    """One row per ``key``: the row with the smallest ``order_by`` tuple (which must be unique).
 
     Columns keep their order; ``order_by`` columns are kept too.
     """
+    position = F.struct(*[F.col(c) for c in order_by])
     others = [c for c in df.columns if c != key]
-    winner = F.min_by(F.struct(*[F.col(c) for c in others]), F.struct(*[F.col(c) for c in order_by]))
-    return df.groupBy(key).agg(winner.alias("_w")).select(*[
-        F.col(key) if c == key else F.col("_w")[c].alias(c) for c in df.columns
-    ])
+    picked = df.withColumn("_position", position).groupBy(key).agg(
+        *[F.min_by(F.col(c), F.col("_position")).alias(c) for c in others])
+    return picked.select(*df.columns)

@@ -54,13 +54,18 @@ def _astral_escapes(b: Column) -> Column:
 
 def _token_to_json(tok: Column) -> Column:
     inner = tok.substr(F.lit(2), F.length(tok) - 2)
+    plain = ~inner.contains("\\") & ~inner.contains('"')  # nothing to escape or unescape
     bare = F.regexp_replace(tok, r"\bNone\b", "null")
     bare = F.regexp_replace(bare, r"\bTrue\b", "true")
     bare = F.regexp_replace(bare, r"\bFalse\b", "false")
+    has_word = tok.contains("None") | tok.contains("True") | tok.contains("False")
     return (
-        F.when(tok.startswith("'"), F.concat(F.lit('"'), _string_body_to_json(inner, True), F.lit('"')))
-        .when(tok.startswith('"'), F.concat(F.lit('"'), _string_body_to_json(inner, False), F.lit('"')))
-        .otherwise(bare)
+        F.when(tok.startswith("'") & plain, F.concat(F.lit('"'), inner, F.lit('"')))
+        .when(tok.startswith("'"), F.concat(F.lit('"'), _string_body_to_json(inner, True), F.lit('"')))
+        .when(tok.startswith('"'), F.when(~inner.contains("\\"), tok).otherwise(
+            F.concat(F.lit('"'), _string_body_to_json(inner, False), F.lit('"'))))
+        .when(has_word, bare)
+        .otherwise(tok)
     )
 
 

@@ -15,8 +15,11 @@ def build_session(master: str = "local[*]", app_name: str = "reelscope", shuffle
     """Create (or reuse) a session with the settings every job here assumes.
 
     UTC session time, AQE with partition coalescing and skew-join splitting,
-    Arrow transfer, and no web UI.  On a cluster, pass the cluster's master and
-    a shuffle partition count sized to the data (roughly input bytes / 128 MiB).
+    Arrow transfer, and no web UI.  Coalesced partitions stay at 256 KiB or
+    more, not the 1 MiB default: the stages after a key shuffle parse nested
+    text and are CPU-bound, so small inputs still spread over every core.
+    On a cluster, pass the cluster's master and a shuffle partition count
+    sized to the data (roughly input bytes / 128 MiB).
     """
     builder = (
         SparkSession.builder.master(master)
@@ -25,6 +28,7 @@ def build_session(master: str = "local[*]", app_name: str = "reelscope", shuffle
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")

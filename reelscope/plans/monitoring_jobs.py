@@ -126,3 +126,16 @@ def ts_label_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct label names used by any sample, plus ``__name__`` for the metric name."""
     names = read_samples(spark, data_dir).select(F.explode(label_names(F.col("labels"))).alias("name"))
     return names.union(spark.range(1).select(F.lit("__name__").alias("name"))).distinct()
+
+
+def over_time_stats(spark: SparkSession, data_dir: str, range_s: int = 300) -> DataFrame:
+    """Mean, minimum, maximum and count of every series over each five-minute window
+    ``(e - 300 s, e]`` that holds a sample, ``e`` on the minute grid (batch form of the
+    sliding statistics the streaming job keeps current)."""
+    samples = read_samples(spark, data_dir)
+    step_us = STEP_S * T.US
+    bounds = samples.agg(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi"))
+    start = bounds.select(F.ceil(F.col("lo") / step_us) * step_us).scalar().cast("bigint")
+    end = bounds.select(F.ceil(F.col("hi") / step_us) * step_us + (range_s - STEP_S) * T.US).scalar().cast("bigint")
+    grid = T.Grid(start, end, STEP_S)
+    return T.over_time(samples, ["metric", "labels"], grid, range_s, ("mean", "min", "max", "count"))

@@ -39,17 +39,20 @@ def grouped_histogram(df: DataFrame, group: str, value: str, bins: int = 20) ->
         .withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
     )
     # Bounds hold one row per group: small next to the rows being binned.
+    keyed = bounds.withColumnRenamed(group, "_g")
     binned = (
         df.filter(F.col(value).isNotNull())
-        .join(F.broadcast(bounds), group)
+        .join(F.broadcast(keyed), F.col(group).eqNullSafe(F.col("_g")))
         .select(group, F.least(F.floor((F.col(value) - F.col("_lo")) / F.col("_w")) + 1, F.lit(bins))
                 .cast("int").alias("bin"))
         .groupBy(group, "bin")
         .agg(F.count(F.lit(1)).alias("count"))
     )
     every_bin = bounds.select(group, "_lo", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    counted = binned.withColumnRenamed(group, "_g").withColumnRenamed("bin", "_bin")
+    same = F.col(group).eqNullSafe(F.col("_g")) & (F.col("bin") == F.col("_bin"))
     return (
-        every_bin.join(binned, [group, "bin"], "left")
+        every_bin.join(counted, same, "left")
         .select(
             group, "bin",
             (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("bin_low"),

@@ -38,10 +38,13 @@ def carry_forward(samples: DataFrame, keys: list[str], ends: DataFrame, end_key:
     next_block = blocks.select(*keys, "_blk", F.lead("_first").over(by_series).alias("_next_blk"))
     in_block = Window.partitionBy(*keys, "_blk").orderBy("_b")
     stops = F.broadcast(ends.select(end_key, (F.floor(F.unix_micros("_end") / step_us) * step_us).alias("_stop")))
+    here = buckets.withColumn("_next", F.lead("_b").over(in_block)).alias("here")
+    after = next_block.alias("after")
+    # Series keys may be NULL (a gauge without that label): match them null-safely.
+    same = [F.col(f"here.{k}").eqNullSafe(F.col(f"after.{k}")) for k in [*keys, "_blk"]]
+    joined = here.join(after, same).select("here.*", "after._next_blk")
     spans = (
-        buckets.withColumn("_next", F.lead("_b").over(in_block))
-        .join(next_block, [*keys, "_blk"])
-        .join(stops, end_key)
+        joined.join(stops, end_key)
         .filter(F.col("_b") <= F.col("_stop"))
         .select(*keys, "_b", F.col("_n.value").alias("value"),
                 F.least(F.coalesce(F.col("_next"), F.col("_next_blk"), F.col("_stop") + step_us) - step_us,

@@ -135,10 +135,12 @@ def alert_price_move(samples: DataFrame, grid: T.Grid, lag_s: int = 3600, thresh
     The instant vector is joined to itself shifted by the lag, on series and
     time: an equi-join of one row per series and grid time on both sides.
     """
-    now = _current(samples, "price_usd", grid)
-    earlier = now.select(*SERIES, (F.col("t") + F.expr(f"INTERVAL {lag_s} SECONDS")).alias("t"),
-                         F.col("value").alias("_q"))
-    joined = now.join(earlier, [*SERIES, "t"], "inner")
+    now = _current(samples, "price_usd", grid).alias("now")
+    earlier = now.select(*[F.col(c).alias(f"_{c}") for c in SERIES],
+                         (F.col("t") + F.expr(f"INTERVAL {lag_s} SECONDS")).alias("_t"), F.col("value").alias("_q"))
+    # A coin without an id still forms a series: match keys null-safely.
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in SERIES] + [F.col("t") == F.col("_t")]
+    joined = now.join(earlier, same, "inner")
     moved = joined.filter((F.col("_q") > 0) & (F.abs(F.col("value") - F.col("_q")) > threshold * F.col("_q")))
     return moved.select(F.lit("price_move").alias("alert"), *SERIES, "t",
                         (100 * (F.col("value") - F.col("_q")) / F.col("_q")).alias("value"))

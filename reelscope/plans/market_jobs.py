@@ -69,8 +69,7 @@ alert_price_move = _run(Q.alert_price_move)
 
 
 def gauge_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held coin gauges on the 15-second scrape grid, each last value carried forward."""
+    """Every held market gauge on the 15-second scrape grid, each last value carried forward."""
     polls = read_polls(spark, data_dir)
-    coins = M.samples(polls).filter(F.col("coin").isNotNull() & F.col("metric").startswith(M.COIN_PREFIX))
     ends = polls.groupBy("exporter").agg(F.max("polled_at").alias("_end"))
-    return carry_forward(coins, ["metric", "exporter", "coin", "symbol"], ends, "exporter", 15)
+    return carry_forward(M.samples(polls), ["metric", "exporter", "coin", "symbol"], ends, "exporter", 15)

@@ -6,10 +6,12 @@ from reelscope.operators import reports as R
 
 
 def test_grouped_histogram_bins(spark):
-    rows = [("a", 0.0), ("a", 10.0), ("a", 20.0), ("a", 19.999), ("b", 7.0), ("b", 7.0), ("c", None)]
+    rows = [("a", 0.0), ("a", 10.0), ("a", 20.0), ("a", 19.999), ("b", 7.0), ("b", 7.0), ("c", None),
+            (None, 1.0), (None, 3.0)]
     df = spark.createDataFrame(rows, "genre_name string, runtime double")
     got = {(r.genre_name, r.bin): r for r in R.grouped_histogram(df, "genre_name", "runtime").collect()}
-    assert len(got) == 40  # every bin of every group with values, empty ones included
+    assert len(got) == 60  # every bin of every group with values, empty ones included
+    assert got[(None, 1)]["count"] == 1 and got[(None, 20)]["count"] == 1  # a NULL group is a group
     assert got[("a", 1)]["count"] == 1 and got[("a", 11)]["count"] == 1
     assert got[("a", 20)]["count"] == 2  # the maximum lands in the last bin
     assert got[("a", 2)].bin_low == pytest.approx(1.0) and got[("a", 2)].bin_high == pytest.approx(2.0)

@@ -23,8 +23,8 @@ def carry_forward(samples: DataFrame, keys: list[str], ends: DataFrame, end_key:
     """One row per series and scrape time, from the series' first sample to its end.
 
     ``samples`` has ``keys``, ``ts`` and ``value``; ``ends`` gives the last
-    time (``_end``) per ``end_key`` value; it holds one row per exporter or
-    host, so it is broadcast.
+    time (``_end``) per ``end_key`` value (one row per exporter or host, which
+    Catalyst's size check broadcasts).
     """
     step_us = step_s * US
     s = samples.select(*keys, F.unix_micros("ts").alias("_ts"), "value").filter(F.col("value").isNotNull())
@@ -37,7 +37,7 @@ def carry_forward(samples: DataFrame, keys: list[str], ends: DataFrame, end_key:
     by_series = Window.partitionBy(*keys).orderBy("_blk")
     next_block = blocks.select(*keys, "_blk", F.lead("_first").over(by_series).alias("_next_blk"))
     in_block = Window.partitionBy(*keys, "_blk").orderBy("_b")
-    stops = F.broadcast(ends.select(end_key, (F.floor(F.unix_micros("_end") / step_us) * step_us).alias("_stop")))
+    stops = ends.select(end_key, (F.floor(F.unix_micros("_end") / step_us) * step_us).alias("_stop"))
     here = buckets.withColumn("_next", F.lead("_b").over(in_block)).alias("here")
     after = next_block.alias("after")
     # Series keys may be NULL (a gauge without that label): match them null-safely.

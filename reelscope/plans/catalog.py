@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from reelscope.functions.numeric import decade_label, exact_ratio, month_name_padded, round_half_away
 
@@ -202,16 +201,15 @@ def runtime_by_decade(movies: DataFrame) -> DataFrame:
 def rating_distribution(ratings: DataFrame) -> DataFrame:
     """How often each star value is given, as a count and a share of all rating rows.
 
-    The share's denominator counts every row, NULL ratings included.  It is
-    taken over the per-value counts (a handful of rows), not over the ratings.
+    The share's denominator counts every row, NULL ratings included; it is a
+    scalar ``count(*)``, which reads no column data from Parquet.
     """
     per_value = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("rating_count"))
-    everything = Window.partitionBy()
-    with_total = per_value.withColumn("_total", F.sum("rating_count").over(everything))
+    total = ratings.agg(F.count(F.lit(1))).scalar()
     return (
-        with_total.filter(F.col("rating").isNotNull())
+        per_value.filter(F.col("rating").isNotNull())
         .select("rating", "rating_count",
-                round_half_away(exact_ratio(F.col("rating_count") * 100, F.col("_total")), 2).alias("percentage"))
+                round_half_away(exact_ratio(F.col("rating_count") * 100, total), 2).alias("percentage"))
         .orderBy(F.col("rating").desc())
     )
 

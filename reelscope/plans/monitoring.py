@@ -247,11 +247,12 @@ def alert_db_connections(samples: DataFrame, grid: T.Grid, share: float = 0.9) -
 def samples_with_target(samples: DataFrame, targets: DataFrame) -> DataFrame:
     """Every sample whose instance is a configured target, labelled with that target's job.
 
-    Targets are configuration (one row per scrape target), so they are
-    broadcast; samples are never shuffled.
+    Targets are configuration, so Catalyst's size check normally broadcasts
+    them and samples are never shuffled; past the broadcast threshold it falls
+    back to a sort-merge join, where AQE splits a hot instance's partition.
     """
     tagged = samples.withColumn("_instance", label_value(F.col("labels"), "instance"))
-    joined = tagged.join(F.broadcast(targets.select(F.col("instance").alias("_instance"), "job")), "_instance")
+    joined = tagged.join(targets.select(F.col("instance").alias("_instance"), "job"), "_instance")
     return joined.select("metric", set_label(F.col("labels"), "job", F.col("job")).alias("labels"), "ts", "value")
 
 

@@ -30,7 +30,7 @@ def carry_forward(samples: DataFrame, keys: list[str], ends: DataFrame, end_key:
     s = samples.select(*keys, F.unix_micros("ts").alias("_ts"), "value").filter(F.col("value").isNotNull())
     buckets = (
         s.groupBy(*keys, (F.ceil(F.col("_ts") / step_us) * step_us).cast("bigint").alias("_b"))
-        .agg(F.max(F.struct("_ts", "value")).alias("_n"))
+        .agg(F.max_by("value", "_ts").alias("_v"))
         .withColumn("_blk", F.floor(F.col("_b") / (block_s * US)))
     )
     blocks = buckets.groupBy(*keys, "_blk").agg(F.min("_b").alias("_first"))
@@ -46,7 +46,7 @@ def carry_forward(samples: DataFrame, keys: list[str], ends: DataFrame, end_key:
     spans = (
         joined.join(stops, end_key)
         .filter(F.col("_b") <= F.col("_stop"))
-        .select(*keys, "_b", F.col("_n.value").alias("value"),
+        .select(*keys, "_b", F.col("_v").alias("value"),
                 F.least(F.coalesce(F.col("_next"), F.col("_next_blk"), F.col("_stop") + step_us) - step_us,
                         F.col("_stop")).alias("_last"))
     )

@@ -98,10 +98,12 @@ def instant(samples: DataFrame, keys: list[str], grid: Grid, lookback_s: int = 3
     """Newest sample value of each series within ``(t - lookback, t]`` at every grid time."""
     _check(lookback_s, grid)
     s = prepare(samples, keys)
-    newest = s.groupBy(*keys, _bucket(grid.step_s).alias("_b")).agg(F.max(F.struct("_ts", "value")).alias("_n"))
+    # max_by keeps fixed-width buffers, so both steps run as hash aggregates.
+    newest = s.groupBy(*keys, _bucket(grid.step_s).alias("_b")).agg(
+        F.max("_ts").alias("_nt"), F.max_by("value", "_ts").alias("_nv"))
     fanned = _fan_out(newest, lookback_s, grid)
-    merged = fanned.groupBy(*keys, "_t").agg(F.max("_n").alias("_n"))
-    return _finish(merged, keys, F.col("_n.value"))
+    merged = fanned.groupBy(*keys, "_t").agg(F.max_by("_nv", "_nt").alias("_nv"))
+    return _finish(merged, keys, F.col("_nv"))
 
 
 def _distinct_bucket_samples(s: DataFrame, keys: list[str], step_s: int) -> DataFrame:
@@ -119,6 +121,15 @@ def over_time(samples: DataFrame, keys: list[str], grid: Grid, range_s: int,
     """
     _check(range_s, grid)
     s = prepare(samples, keys)
+    if set(aggs) <= {"min", "max"}:
+        # Repeated copies cannot change an extreme: plain hash aggregates suffice.
+        per_bucket = s.groupBy(*keys, _bucket(grid.step_s).alias("_b")).agg(
+            F.min("value").alias("_min"), F.max("value").alias("_max"))
+        merged = _fan_out(per_bucket, range_s, grid).groupBy(*keys, "_t").agg(
+            F.min("_min").alias("_min"), F.max("_max").alias("_max"))
+        stats = {"min": F.col("_min"), "max": F.col("_max")}
+        return merged.select(*keys, F.timestamp_micros(F.col("_t")).alias("t"),
+                             *[stats[a].alias("value" if len(aggs) == 1 else a) for a in aggs])
     per_bucket = _distinct_bucket_samples(s, keys, grid.step_s).select(
         *keys, "_b",
         F.aggregate("_s", F.lit(0.0), lambda acc, x: acc + x["value"]).alias("_sum"),

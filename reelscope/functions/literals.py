@@ -12,7 +12,8 @@ whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -75,28 +76,25 @@ def strip_outer_quotes(text: Column) -> Column:
     return F.when(wrapped, text.substr(F.lit(2), F.length(text) - 2)).otherwise(text)
 
 
-def python_literal_to_json(text: Column) -> Column:
-    """JSON text for a Python literal, or NULL when the text does not tokenize.
+def literal_tokens(stripped: Column) -> Column:
+    """The quoted and unquoted tokens of a Python literal, in order."""
+    return F.regexp_extract_all(stripped, F.lit(_TOKEN), 0)
 
-    NULL and empty input give NULL.  Text whose tokens do not cover it fully
-    (an unterminated string, for instance) gives NULL rather than a guess.
-    """
-    s = strip_outer_quotes(text)
-    tokens = F.regexp_extract_all(s, F.lit(_TOKEN), 0)
-    covered = F.length(F.array_join(tokens, "")) == F.length(s)
+
+def json_from_tokens(tokens: Column, stripped: Column, text: Column) -> Column:
+    """JSON text from a literal's tokens; NULL for NULL or empty text, or when the
+    tokens do not cover the text (an unterminated string, for instance)."""
+    covered = F.length(F.array_join(tokens, "")) == F.length(stripped)
     converted = F.array_join(F.transform(tokens, _token_to_json), "")
-    return F.when(text.isNull() | (text == "") | (s == ""), F.lit(None)).when(covered, converted)
+    return F.when(text.isNull() | (text == "") | (stripped == ""), F.lit(None)).when(covered, converted)
 
 
-def parse_python_literal(text: Column, schema: DataType) -> Column:
-    """Parse a Python-literal column into ``schema`` (an array or a struct type).
+def parse_json_shape(as_json: Column, schema: DataType) -> Column:
+    """``from_json`` into ``schema`` when the top-level shape matches it, else NULL.
 
-    The top-level shape must match: a list for an array schema, a dict for a
-    struct schema; a scalar or the other shape gives NULL (``from_json`` would
-    otherwise wrap a lone object into a one-element array).  ``[]`` stays an
-    empty array, ``None`` fields become NULL and extra keys are ignored.
+    A list is required for an array schema and a dict for a struct schema;
+    ``from_json`` would otherwise wrap a lone object into a one-element array.
     """
-    as_json = python_literal_to_json(text)
     head = F.substring(F.ltrim(as_json), 1, 1)
     if isinstance(schema, ArrayType):
         shape_ok = head == "["
@@ -104,5 +102,53 @@ def parse_python_literal(text: Column, schema: DataType) -> Column:
         shape_ok = head == "{"
     else:
         raise TypeError("schema must be an ArrayType or a StructType")
-    parsed = F.from_json(as_json, schema, {"mode": "PERMISSIVE"})
-    return F.when(shape_ok, parsed)
+    return F.when(shape_ok, F.from_json(as_json, schema, {"mode": "PERMISSIVE"}))
+
+
+def python_literal_to_json(text: Column) -> Column:
+    """JSON text for a Python literal, or NULL when the text does not tokenize."""
+    stripped = strip_outer_quotes(text)
+    return json_from_tokens(literal_tokens(stripped), stripped, text)
+
+
+def parse_python_literal(text: Column, schema: DataType) -> Column:
+    """Parse one Python-literal column into ``schema`` (an array or a struct type).
+
+    ``[]`` stays an empty array, ``None`` fields become NULL, extra keys are
+    ignored, and a wrong top-level shape gives NULL.  For several columns of a
+    table use ``with_parsed_literals``, which evaluates each step once.
+    """
+    return parse_json_shape(python_literal_to_json(text), schema)
+
+
+_JSON_EXPRESSIONS: dict[tuple[int, str], Column] = {}
+
+
+def _staged_json(name: str) -> Column:
+    """The rewrite of one staged column to JSON, built once per column name.
+
+    Building the token rewrite takes a few hundred calls into the JVM; the
+    result is an unresolved expression over column names only, so it is kept
+    and reused by every plan that parses a column of that name.
+    """
+    gateway = id(SparkContext._gateway)
+    key = (gateway, name)
+    if key not in _JSON_EXPRESSIONS:
+        _JSON_EXPRESSIONS[key] = json_from_tokens(F.col(f"__t_{name}"), F.col(f"__s_{name}"), F.col(name))
+    return _JSON_EXPRESSIONS[key]
+
+
+def with_parsed_literals(df: DataFrame, schemas: dict[str, DataType]) -> DataFrame:
+    """Replace the Python-literal text columns named in ``schemas`` by parsed values.
+
+    The steps (strip quotes, tokenize, rewrite to JSON, read) are separate
+    projections whose outputs are referenced as attributes, so the optimizer
+    never copies a tokenizer or rewriter into several places and each runs
+    once per row.
+    """
+    names = list(schemas)
+    staged = df.select("*", *[strip_outer_quotes(F.col(n)).alias(f"__s_{n}") for n in names])
+    staged = staged.select("*", *[literal_tokens(F.col(f"__s_{n}")).alias(f"__t_{n}") for n in names])
+    staged = staged.select("*", *[_staged_json(n).alias(f"__j_{n}") for n in names])
+    return staged.select(*[
+        parse_json_shape(F.col(f"__j_{c}"), schemas[c]).alias(c) if c in schemas else F.col(c) for c in df.columns])

@@ -13,11 +13,11 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from reelscope import schemas as S
 from reelscope.functions.cleaning import clean_boolean, clean_date, clean_double, clean_integer, is_integer_text
-from reelscope.functions.literals import parse_python_literal
+from reelscope.functions.literals import with_parsed_literals
 from reelscope.operators.dedupe import dedupe_first
 from reelscope.sources.raw import ORDINAL
 
@@ -35,9 +35,9 @@ def _typed_movies(c: Callable[[str], Column]) -> list[Column]:
     return [
         c("id").cast("bigint").alias("id"),
         clean_boolean(c("adult")).alias("adult"),
-        parse_python_literal(c("belongs_to_collection"), S.NAMED).alias("belongs_to_collection"),
+        c("belongs_to_collection").alias("belongs_to_collection"),
         clean_integer(c("budget"), "bigint").alias("budget"),
-        parse_python_literal(c("genres"), ArrayType(S.NAMED)).alias("genres"),
+        c("genres").alias("genres"),
         c("homepage").alias("homepage"),
         c("imdb_id").alias("imdb_id"),
         c("original_language").alias("original_language"),
@@ -45,12 +45,12 @@ def _typed_movies(c: Callable[[str], Column]) -> list[Column]:
         c("overview").alias("overview"),
         clean_double(c("popularity")).alias("popularity"),
         c("poster_path").alias("poster_path"),
-        parse_python_literal(c("production_companies"), ArrayType(S.NAMED)).alias("production_companies"),
-        parse_python_literal(c("production_countries"), ArrayType(S.COUNTRY)).alias("production_countries"),
+        c("production_companies").alias("production_companies"),
+        c("production_countries").alias("production_countries"),
         clean_date(c("release_date")).alias("release_date"),
         clean_integer(c("revenue"), "bigint").alias("revenue"),
         clean_double(c("runtime")).alias("runtime"),
-        parse_python_literal(c("spoken_languages"), ArrayType(S.LANGUAGE)).alias("spoken_languages"),
+        c("spoken_languages").alias("spoken_languages"),
         c("status").alias("status"),
         c("tagline").alias("tagline"),
         c("title").alias("title"),
@@ -67,15 +67,15 @@ def _checks_id(c: Callable[[str], Column]) -> list[tuple[str, Column]]:
 def _typed_credits(c: Callable[[str], Column]) -> list[Column]:
     return [
         c("id").cast("bigint").alias("id"),
-        parse_python_literal(c("cast"), ArrayType(S.CAST_MEMBER)).alias("cast"),
-        parse_python_literal(c("crew"), ArrayType(S.CREW_MEMBER)).alias("crew"),
+        c("cast").alias("cast"),
+        c("crew").alias("crew"),
     ]
 
 
 def _typed_keywords(c: Callable[[str], Column]) -> list[Column]:
     return [
         c("id").cast("bigint").alias("id"),
-        parse_python_literal(c("keywords"), ArrayType(S.NAMED)).alias("keywords"),
+        c("keywords").alias("keywords"),
     ]
 
 
@@ -96,19 +96,25 @@ def _typed_links(c: Callable[[str], Column]) -> list[Column]:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """How one catalog input becomes a typed table."""
+    """How one catalog input becomes a typed table; ``nested`` maps each
+    Python-literal column to the schema it is parsed into."""
 
     name: str
     raw_columns: list[str]
     key: str | None
     checks: Callable[[Callable[[str], Column]], list[tuple[str, Column]]] | None
     typed: Callable[[Callable[[str], Column]], list[Column]]
+    nested: dict[str, DataType]
 
 
-MOVIES = TableSpec("movies_metadata", S.RAW_MOVIE_COLUMNS, "id", _checks_movies, _typed_movies)
-CREDITS = TableSpec("credits", S.RAW_CREDIT_COLUMNS, "id", _checks_id, _typed_credits)
-KEYWORDS = TableSpec("keywords", S.RAW_KEYWORD_COLUMNS, "id", _checks_id, _typed_keywords)
-LINKS = TableSpec("links", S.RAW_LINK_COLUMNS, "movieid", _checks_links, _typed_links)
+MOVIES = TableSpec("movies_metadata", S.RAW_MOVIE_COLUMNS, "id", _checks_movies, _typed_movies, {
+    "belongs_to_collection": S.NAMED, "genres": ArrayType(S.NAMED), "production_companies": ArrayType(S.NAMED),
+    "production_countries": ArrayType(S.COUNTRY), "spoken_languages": ArrayType(S.LANGUAGE)})
+CREDITS = TableSpec("credits", S.RAW_CREDIT_COLUMNS, "id", _checks_id, _typed_credits, {
+    "cast": ArrayType(S.CAST_MEMBER), "crew": ArrayType(S.CREW_MEMBER)})
+KEYWORDS = TableSpec("keywords", S.RAW_KEYWORD_COLUMNS, "id", _checks_id, _typed_keywords,
+                     {"keywords": ArrayType(S.NAMED)})
+LINKS = TableSpec("links", S.RAW_LINK_COLUMNS, "movieid", _checks_links, _typed_links, {})
 SPECS = {s.name: s for s in (MOVIES, CREDITS, KEYWORDS, LINKS)}
 
 
@@ -140,7 +146,7 @@ def typed_table(raw: DataFrame, spec: TableSpec) -> DataFrame:
     accepted = with_reason(raw, spec).filter(F.col("_reason").isNull())
     keyed = accepted.select(F.col(spec.key).cast("bigint").alias("_key"), *spec.raw_columns, *ORDINAL)
     first = dedupe_first(keyed, "_key", ORDINAL)
-    return first.select(*spec.typed(F.col))
+    return with_parsed_literals(first, spec.nested).select(*spec.typed(F.col))
 
 
 def typed_ratings(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ work folder (see ``reelscope.session``) and return what they stored.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,22 +19,36 @@ from reelscope.session import fresh_dir
 from reelscope.sources.raw import table_path
 
 
-@dataclass
 class Catalog:
-    """Typed catalog tables as lazy plans."""
+    """Typed catalog tables of one data folder, each planned on first use only."""
 
-    movies: DataFrame
-    credits: DataFrame
-    keywords: DataFrame
-    ratings: DataFrame
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark = spark
+        self._data_dir = data_dir
+
+    def _typed(self, name: str) -> DataFrame:
+        return L.typed_from_raw(self._spark, table_path(self._data_dir, name), name)
+
+    @cached_property
+    def movies(self) -> DataFrame:
+        return self._typed("movies_metadata")
+
+    @cached_property
+    def credits(self) -> DataFrame:
+        return self._typed("credits")
+
+    @cached_property
+    def keywords(self) -> DataFrame:
+        return self._typed("keywords")
+
+    @cached_property
+    def ratings(self) -> DataFrame:
+        return self._typed("ratings")
 
 
 def catalog(spark: SparkSession, data_dir: str) -> Catalog:
     """Typed tables derived from the raw inputs of ``data_dir``."""
-    def typed(name: str) -> DataFrame:
-        return L.typed_from_raw(spark, table_path(data_dir, name), name)
-
-    return Catalog(typed("movies_metadata"), typed("credits"), typed("keywords"), typed("ratings"))
+    return Catalog(spark, data_dir)
 
 
 # ---------------------------------------------------------------- loads

@@ -94,14 +94,12 @@ def host_memory_pct(samples: DataFrame, grid: T.Grid) -> DataFrame:
 
 
 def _idle_rate(samples: DataFrame, grid: T.Grid, range_s: int) -> DataFrame:
-    idle = _metrics(samples, "node_cpu_seconds_total").filter(label_value(F.col("labels"), "mode") == "idle")
-    return _with_label(T.rate(idle, SERIES, grid, range_s), "instance", "cpu")
+    return _with_label(T.rate(idle_cpu(samples), SERIES, grid, range_s), "instance", "cpu")
 
 
 def host_cpu_pct(samples: DataFrame, grid: T.Grid, range_s: int = 60) -> DataFrame:
     """CPU busy percent per host: 100 - 100 * mean idle rate over its cores."""
-    return _idle_rate(samples, grid, range_s).groupBy("instance", "t").agg(
-        (100 - 100 * F.avg("value")).alias("value"))
+    return cpu_busy(T.rate(idle_cpu(samples), SERIES, grid, range_s))
 
 
 def host_cpu_core_pct(samples: DataFrame, grid: T.Grid, range_s: int = 300) -> DataFrame:
@@ -221,27 +219,57 @@ def db_connections(samples: DataFrame, grid: T.Grid, datname: str = "Data") -> D
 
 
 # ---------------------------------------------------------------- alerts
+#
+# The rules take vectors (instant values or rates per series and grid time),
+# so the batch jobs and the streams evaluate them with the same code.
 
-def alert_high_cpu(samples: DataFrame, grid: T.Grid, above: float = 80.0) -> DataFrame:
-    cpu = host_cpu_pct(samples, grid)
+CPU_SECONDS, MEM_AVAILABLE = "node_cpu_seconds_total", "node_memory_MemAvailable_bytes"
+BACKENDS, MAX_CONNECTIONS = "pg_stat_database_numbackends", "pg_settings_max_connections"
+
+
+def cpu_busy(idle_rates: DataFrame) -> DataFrame:
+    """Per host and time: 100 - 100 * mean idle rate over the host's idle-CPU series."""
+    return _with_label(idle_rates, "instance").groupBy("instance", "t").agg(
+        (100 - 100 * F.avg("value")).alias("value"))
+
+
+def high_cpu_alerts(cpu: DataFrame, above: float = 80.0) -> DataFrame:
     return cpu.filter(F.col("value") > above).select(F.lit("high_cpu").alias("alert"), "instance", "t", "value")
 
 
-def alert_low_memory(samples: DataFrame, grid: T.Grid, below: float = LOW_MEMORY_BYTES) -> DataFrame:
-    avail = _single(samples, grid, "node_memory_MemAvailable_bytes")
+def low_memory_alerts(instants: DataFrame, below: float = LOW_MEMORY_BYTES) -> DataFrame:
+    """Instant values of available memory below ``below`` bytes."""
+    avail = _with_label(instants.filter(F.col("metric") == MEM_AVAILABLE), "instance")
     return avail.filter(F.col("value") < below).select(F.lit("low_memory").alias("alert"), "instance", "t", "value")
 
 
-def alert_db_connections(samples: DataFrame, grid: T.Grid, share: float = 0.9) -> DataFrame:
+def db_connection_alerts(instants: DataFrame, share: float = 0.9) -> DataFrame:
     """Open connections (all databases) above ``share`` of the server's connection limit."""
-    used, limit = "pg_stat_database_numbackends", "pg_settings_max_connections"
-    both = _instant(samples, grid, used, limit).groupBy("instance", "t").agg(
-        _of(used, F.sum).alias("_b"), _of(limit, F.sum).alias("_m"), _count_of(used).alias("_nb"),
-        _count_of(limit).alias("_nm"))
-    fired = both.filter((F.col("_nb") > 0) & (F.col("_nm") > 0) & (F.col("_b") > share * F.col("_m")))
+    both = _with_label(instants.filter(F.col("metric").isin(BACKENDS, MAX_CONNECTIONS)), "instance")
+    sums = both.groupBy("instance", "t").agg(
+        _of(BACKENDS, F.sum).alias("_b"), _of(MAX_CONNECTIONS, F.sum).alias("_m"), _count_of(BACKENDS).alias("_nb"),
+        _count_of(MAX_CONNECTIONS).alias("_nm"))
+    fired = sums.filter((F.col("_nb") > 0) & (F.col("_nm") > 0) & (F.col("_b") > share * F.col("_m")))
     return fired.select(F.lit("db_connections").alias("alert"), "instance", "t", F.col("_b").alias("value"))
 
 
+def idle_cpu(samples: DataFrame) -> DataFrame:
+    """Samples of the idle-mode CPU counters."""
+    return _metrics(samples, CPU_SECONDS).filter(label_value(F.col("labels"), "mode") == "idle")
+
+
+def alert_high_cpu(samples: DataFrame, grid: T.Grid, above: float = 80.0) -> DataFrame:
+    return high_cpu_alerts(host_cpu_pct(samples, grid), above)
+
+
+def alert_low_memory(samples: DataFrame, grid: T.Grid, below: float = LOW_MEMORY_BYTES) -> DataFrame:
+    return low_memory_alerts(T.instant(_metrics(samples, MEM_AVAILABLE), SERIES, grid), below)
+
+
+def alert_db_connections(samples: DataFrame, grid: T.Grid, share: float = 0.9) -> DataFrame:
+    return db_connection_alerts(T.instant(_metrics(samples, BACKENDS, MAX_CONNECTIONS), SERIES, grid), share)
+
+
 # ---------------------------------------------------------------- targets and panels
 
 def samples_with_target(samples: DataFrame, targets: DataFrame) -> DataFrame:

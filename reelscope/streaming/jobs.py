@@ -19,9 +19,24 @@ from reelscope.sources.raw import table_path
 from reelscope.streaming import changelog as C
 from reelscope.streaming import market as SM
 from reelscope.streaming import series as SS
+from reelscope.plans import monitoring as Q
 from reelscope.plans.monitoring_jobs import COUNTER_METRICS
 
 
+class _Both:
+    """Streaming queries run and awaited together."""
+
+    def __init__(self, *queries):
+        self.queries = queries
+
+    def awaitTermination(self):
+        for q in self.queries:
+            q.awaitTermination()
+
+    def exception(self):
+        return next((q.exception() for q in self.queries if q.exception() is not None), None)
+
+
 def _finish(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -81,16 +96,30 @@ def _counter_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return s.filter(F.col("metric").endswith("_total") | F.col("metric").isin(COUNTER_METRICS))
 
 
+def _start_clock(spark: SparkSession, source: str, log: str, checkpoint: str, trigger: dict | None,
+                 max_files_per_trigger: int | None):
+    """Keep the latest sample time of any metric: the end of the evaluation grid."""
+    samples = SS.samples_stream(spark, source, max_files_per_trigger)
+    latest = samples.groupBy(F.lit(0).alias("_k")).agg(F.max("ts").alias("_max_ts"))
+    return C.start_changelog(latest, f"{log}/clock", f"{checkpoint}/clock", trigger)
+
+
+def _latest_seen(spark: SparkSession, log: str):
+    return C.current(spark, f"{log}/clock", ["_k"]).agg(F.max(F.unix_micros("_max_ts"))).scalar()
+
+
 def run_rate(spark: SparkSession, source: str, log: str, checkpoint: str, trigger: dict | None = None,
              max_files_per_trigger: int | None = None):
-    """Keep the one-minute rate of every counter series in a changelog."""
-    return C.start_changelog(SS.rate_stream(_counter_stream(spark, source, max_files_per_trigger)), log, checkpoint,
-                             trigger)
+    """Keep the one-minute rate of every counter series in a changelog (and the grid clock)."""
+    rates = C.start_changelog(SS.rate_stream(_counter_stream(spark, source, max_files_per_trigger)),
+                              f"{log}/rate", f"{checkpoint}/rate", trigger)
+    return _Both(rates, _start_clock(spark, source, log, checkpoint, trigger, max_files_per_trigger))
 
 
 def read_rate(spark: SparkSession, log: str) -> DataFrame:
-    current = C.current(spark, log, ["metric", "labels", "t"])
-    return SS.within_grid(current).filter(F.col("value").isNotNull()).select("metric", "labels", "t", "value")
+    current = C.current(spark, f"{log}/rate", ["metric", "labels", "t"])
+    within = SS.within_grid(current, latest=_latest_seen(spark, log))
+    return within.filter(F.col("value").isNotNull()).select("metric", "labels", "t", "value")
 
 
 def stream_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,14 +131,28 @@ def stream_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_alerts(spark: SparkSession, source: str, log: str, checkpoint: str, trigger: dict | None = None,
                max_files_per_trigger: int | None = None):
-    """Evaluate the host and database alerts continuously into a changelog."""
-    return C.start_changelog(SS.alerts_stream(SS.samples_stream(spark, source, max_files_per_trigger)), log,
-                             checkpoint, trigger)
+    """Keep the vectors the host and database alerts read: instant values of memory
+    and connection gauges, and one-minute idle-CPU rates, plus the grid clock.
+    One streaming query per vector, each with its own changelog and checkpoint."""
+    samples = SS.samples_stream(spark, source, max_files_per_trigger)
+    gauges = samples.filter(F.col("metric").isin(Q.MEM_AVAILABLE, Q.BACKENDS, Q.MAX_CONNECTIONS))
+    instants = C.start_changelog(SS.instant_stream(gauges), f"{log}/instant", f"{checkpoint}/instant", trigger)
+    rates = C.start_changelog(SS.rate_stream(Q.idle_cpu(samples)), f"{log}/rate", f"{checkpoint}/rate", trigger)
+    return _Both(instants, rates, _start_clock(spark, source, log, checkpoint, trigger, max_files_per_trigger))
 
 
 def read_alerts(spark: SparkSession, log: str) -> DataFrame:
-    current = C.current(spark, log, ["alert", "instance", "t"])
-    return SS.within_grid(current).filter("fired").select("alert", "instance", "t", "value")
+    """Alerts firing on the current vectors, within the grid of the data seen so far."""
+    instants = C.current(spark, f"{log}/instant", ["metric", "labels", "t"])
+    rates = C.current(spark, f"{log}/rate", ["metric", "labels", "t"])
+    latest = _latest_seen(spark, log)
+    instants = SS.within_grid(instants, latest=latest)
+    rates = SS.within_grid(rates, latest=latest).filter(F.col("value").isNotNull())
+    return (
+        Q.high_cpu_alerts(Q.cpu_busy(rates))
+        .unionByName(Q.low_memory_alerts(instants))
+        .unionByName(Q.db_connection_alerts(instants))
+    )
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@
 Windows are ``(e - range, e]`` with ``e`` on the minute grid.  Spark's
 ``window`` is ``[start, end)``, so event time is shifted back by one
 microsecond before windowing; ``window.end`` is then the grid time ``e``.
-Each window's samples are kept as a set (repeated copies count once, late
-rows up to the watermark still join their window) and every statistic is
-computed from that set with array functions, so one stateful aggregate
-serves each query and no stream-stream join is needed.
+Statistics that need every sample keep each window's samples as a set
+(repeated copies count once, late rows up to the watermark still join their
+window) and compute from it with array functions; instant values keep only
+the newest sample.  Cross-series rules (alerts) are evaluated from these kept
+vectors, so no stream-stream join or chained aggregation is needed.
 """
 
 from __future__ import annotations
@@ -14,15 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.functions.labels import label_value
 from reelscope.operators.series import rate_of_points
 from reelscope.sources.tables import stream_source
 from reelscope.schemas import SAMPLES
 
 US = 1_000_000
 SERIES = ["metric", "labels"]
-CPU, MEM = "node_cpu_seconds_total", "node_memory_MemAvailable_bytes"
-BACKENDS, MAX_CONN = "pg_stat_database_numbackends", "pg_settings_max_connections"
 
 
 def samples_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -66,67 +64,28 @@ def rate_stream(samples: DataFrame, range_s: int = 60, step_s: int = 60, late: s
                       rate_of_points(points, F.unix_micros(F.col("_w.end")), range_s).alias("value"), "_max_ts")
 
 
-def _newest(points: Column) -> Column:
-    return F.array_max(F.transform(points, lambda x: F.struct(x["_ts"].alias("_ts"), x["value"].alias("value"))))
+def instant_stream(samples: DataFrame, lookback_s: int = 300, step_s: int = 60,
+                   late: str = "30 minutes") -> DataFrame:
+    """Newest value of every series in each window ``(t - lookback, t]``, kept current.
 
-
-def _sum_of_newest(points: Column) -> tuple[Column, Column]:
-    """Sum over series of each series' newest value, and the number of series."""
-    series = F.array_distinct(F.transform(points, lambda x: x["labels"]))
-    newest = F.transform(series, lambda l: _newest(F.filter(points, lambda x: x["labels"] == l))["value"])
-    return F.aggregate(newest, F.lit(0.0), lambda a, v: a + v), F.size(series)
-
-
-def alerts_stream(samples: DataFrame, cpu_above: float = 80.0, memory_below: float = 100.0 * 1024 * 1024,
-                  connections_share: float = 0.9, lookback_s: int = 300, cpu_range_s: int = 60,
-                  step_s: int = 60, late: str = "30 minutes") -> DataFrame:
-    """Host CPU, host memory and database connection alerts per host and minute, kept current.
-
-    Emits every evaluable (alert, instance, t) with its value and whether it
-    fires, so a later update can also withdraw a firing.
+    The state is two numbers per series and window (``max_by``), whatever the
+    number of samples.
     """
-    wanted = samples.filter(
-        ((F.col("metric") == CPU) & (label_value(F.col("labels"), "mode") == "idle"))
-        | F.col("metric").isin(MEM, BACKENDS, MAX_CONN)
-    ).withColumn("instance", label_value(F.col("labels"), "instance"))
-    payload = F.struct("metric", "labels", F.unix_micros("ts").alias("_ts"), "value")
-    agg = _windowed(wanted, ["instance"], lookback_s, step_s, late, payload)
-    end_us = F.unix_micros(F.col("_w.end"))
-    pts = F.col("_s")
-
-    cpu_pts = F.filter(pts, lambda x: (x["metric"] == CPU) & (x["_ts"] > end_us - cpu_range_s * US))
-    cpu_series = F.array_distinct(F.transform(cpu_pts, lambda x: x["labels"]))
-    rates = F.filter(F.transform(cpu_series, lambda l: rate_of_points(
-        F.array_sort(F.transform(F.filter(cpu_pts, lambda x: x["labels"] == l),
-                                 lambda x: F.struct(x["_ts"].alias("_ts"), x["value"].alias("value")))),
-        end_us, cpu_range_s)), lambda r: r.isNotNull())
-    cpu_value = F.when(F.size(rates) > 0, 100 - 100 * F.aggregate(rates, F.lit(0.0), lambda a, v: a + v) / F.size(rates))
-
-    mem_value = _newest(F.filter(pts, lambda x: x["metric"] == MEM))["value"]
-    used, n_used = _sum_of_newest(F.filter(pts, lambda x: x["metric"] == BACKENDS))
-    limit, n_limit = _sum_of_newest(F.filter(pts, lambda x: x["metric"] == MAX_CONN))
-    db_value = F.when((n_used > 0) & (n_limit > 0), used)
-
-    def alert(name: str, value: Column, fires: Column) -> Column:
-        return F.struct(F.lit(name).alias("alert"), value.alias("value"), F.coalesce(fires, F.lit(False)).alias("fired"))
-
-    alerts = F.array(
-        alert("high_cpu", cpu_value, cpu_value > cpu_above),
-        alert("low_memory", mem_value, mem_value < memory_below),
-        alert("db_connections", db_value, db_value > connections_share * limit),
-    )
-    rows = agg.select("instance", F.col("_w.end").alias("t"), F.explode(alerts).alias("_a"), "_max_ts")
-    return rows.filter(F.col("_a.value").isNotNull()).select(
-        F.col("_a.alert").alias("alert"), "instance", "t", F.col("_a.value").alias("value"),
-        F.col("_a.fired").alias("fired"), "_max_ts")
+    shifted = samples.withColumn("_et", F.timestamp_micros(F.unix_micros("ts") - 1))
+    w = F.window("_et", f"{lookback_s} seconds", f"{step_s} seconds")
+    agg = shifted.withWatermark("_et", late).groupBy(*SERIES, w.alias("_w")).agg(
+        F.max_by("value", "ts").alias("value"), F.max("ts").alias("_max_ts"))
+    return agg.select(*SERIES, F.col("_w.end").alias("t"), "value", "_max_ts")
 
 
-def within_grid(current: DataFrame, step_s: int = 60) -> DataFrame:
+def within_grid(current: DataFrame, step_s: int = 60, latest: Column | None = None) -> DataFrame:
     """Keep windows ending at or before the last complete grid time of the data seen.
 
     The latest sample time seen so far is the largest ``_max_ts`` of any
-    window; windows ending after it are still filling.
+    window (or ``latest``, in epoch microseconds); windows ending after it
+    are still filling.
     """
-    latest = current.agg(F.max(F.unix_micros("_max_ts"))).scalar()
+    if latest is None:
+        latest = current.agg(F.max(F.unix_micros("_max_ts"))).scalar()
     step_us = step_s * US
     return current.filter(F.unix_micros("t") <= F.floor(latest / step_us) * step_us)

@@ -314,29 +314,36 @@ def company_ratings(movies: DataFrame, credits: DataFrame, k: int = 15, min_movi
 
 def top_actors(movies: DataFrame, credits: DataFrame, k: int = 12, min_rating: float = 7.5,
                min_votes: int = 100, min_rows: int = 3) -> DataFrame:
-    """Actors appearing most often in highly rated movies, weighted by each movie's genres."""
-    rated = movies.filter((F.col("vote_average") >= min_rating) & (F.col("vote_count") >= min_votes)).select(
-        "id", "vote_average", "genres")
-    with_cast = rated.join(credits.select("id", "cast"), "id", "inner")
-    pairs = (
-        with_cast.select("id", "vote_average", F.explode("cast").alias("_c"), "genres")
-        .select("vote_average", F.col("_c.name").alias("actor_name"), F.explode("genres").alias("_g"))
+    """Actors appearing most often in highly rated movies, weighted by each movie's genres.
+
+    Each (cast member, genre) pair of a movie counts as one row.  Instead of
+    materialising the pairs, every cast row carries its movie's genre count as
+    a weight: rows = sum of weights, the mean rating is weighted the same way,
+    and the genre names come from the movies' genre lists.
+    """
+    rated = movies.filter(
+        (F.col("vote_average") >= min_rating) & (F.col("vote_count") >= min_votes) & (F.size("genres") > 0)
+    ).select("id", "vote_average", F.size("genres").alias("_n"),
+             F.filter(F.col("genres.name"), lambda g: g.isNotNull()).alias("_names"))
+    cast_rows = (
+        rated.join(credits.select("id", "cast"), "id", "inner")
+        .select("vote_average", "_n", "_names", F.explode("cast").alias("_c"))
+        .select(F.col("_c.name").alias("actor_name"), "vote_average", "_n", "_names")
         .filter(F.col("actor_name").isNotNull())
-        .select("actor_name", "vote_average", F.col("_g.name").alias("genre_name"))
     )
     return (
-        pairs.groupBy("actor_name")
+        cast_rows.groupBy("actor_name")
         .agg(
-            F.count(F.lit(1)).alias("high_rated_movies"),
-            F.avg("vote_average").alias("_mean"),
-            F.collect_set("genre_name").alias("_genres"),
+            F.sum("_n").alias("high_rated_movies"),
+            (F.sum(F.col("vote_average").cast("decimal(20,10)") * F.col("_n")) / F.sum("_n")).alias("_mean"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("_names")))).alias("_genres"),
         )
         .filter(F.col("high_rated_movies") >= min_rows)
         .orderBy(F.col("high_rated_movies").desc(), F.col("_mean").desc(), F.col("actor_name"))
         .limit(k)
-        .select("actor_name", "high_rated_movies",
+        .select("actor_name", F.col("high_rated_movies").cast("bigint").alias("high_rated_movies"),
                 round_half_away(F.col("_mean"), 2).alias("avg_movie_rating"),
-                F.array_join(F.array_sort("_genres"), ", ").alias("common_genres"))
+                F.array_join("_genres", ", ").alias("common_genres"))
     )
 
 

@@ -47,3 +47,26 @@ def test_last_not_null_skips_nulls_and_nan(spark):
     df = spark.createDataFrame(rows, "labels string, t int, value double")
     got = {r.labels: (r.t, r.value) for r in V.last_not_null(df, ["labels"]).collect()}
     assert got == {"a": (1, 1.0), "b": (5, 2.0)}
+
+
+def test_catalog_sql_views_answer_like_the_dataframe_query(spark, data_root):
+    from reelscope.plans import catalog_jobs
+    from reelscope.plans.catalog_sql import genre_ratings_sql
+
+    data_dir = f"{data_root}/sf0.1"
+    got = rows_of(genre_ratings_sql(spark, data_dir).toPandas())
+    want = rows_of(catalog_jobs.genre_ratings(spark, data_dir).toPandas())
+    assert len(want) > 0 and diff(got, want) is None
+
+
+def test_partitioned_sample_store_prunes_days(spark, data_root, tmp_path):
+    from reelscope.schemas import SAMPLES
+    from reelscope.sources.metrics import read_partitioned, write_partitioned
+
+    samples = read_samples(spark, f"{data_root}/sf0.001")
+    write_partitioned(samples, str(tmp_path / "store"))
+    back = read_partitioned(spark, str(tmp_path / "store"), SAMPLES, first_day="2026-11-02", last_day="2026-11-02")
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    assert back.count() == samples.count()
+    assert read_partitioned(spark, str(tmp_path / "store"), SAMPLES, first_day="2026-11-03").count() == 0

@@ -46,11 +46,28 @@ class Catalog:
         return self._typed("ratings")
 
 
+class StoredCatalog(Catalog):
+    """Typed tables already written by a load (``load_directory``), read as they are.
+
+    Use this when the catalog is loaded once and queried many times: queries
+    then scan typed Parquet (nested columns are real structs, so only the
+    fields a query reads are decoded) instead of re-parsing the raw text.
+    """
+
+    def _typed(self, name: str) -> DataFrame:
+        return self._spark.read.parquet(f"{self._data_dir.rstrip('/')}/{name}")
+
+
 def catalog(spark: SparkSession, data_dir: str) -> Catalog:
     """Typed tables derived from the raw inputs of ``data_dir``."""
     return Catalog(spark, data_dir)
 
 
+def stored_catalog(spark: SparkSession, tables_dir: str) -> Catalog:
+    """Typed tables stored under ``tables_dir`` by an earlier load."""
+    return StoredCatalog(spark, tables_dir)
+
+
 # ---------------------------------------------------------------- loads
 
 def ingest_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,3 +99,15 @@ def test_ingest_ratings_keeps_every_row(spark, data_root):
     data_dir = f"{data_root}/odd"
     assert catalog_jobs.ingest_ratings(spark, data_dir).count() == spark.read.parquet(
         f"{data_dir}/ratings.parquet").count()
+
+
+def test_queries_run_on_stored_tables(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.01"
+    loading.load_directory(spark, data_dir, str(tmp_path))
+    stored = catalog_jobs.stored_catalog(spark, str(tmp_path))
+    fresh = catalog_jobs.catalog(spark, data_dir)
+    from reelscope.plans import catalog as Q
+
+    for query in (lambda c: Q.top_user_rated(c.movies, c.ratings), lambda c: Q.top_actors(c.movies, c.credits),
+                  lambda c: Q.top_keywords(c.movies, c.keywords)):
+        assert sorted(query(stored).collect()) == sorted(query(fresh).collect())

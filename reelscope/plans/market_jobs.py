@@ -37,6 +37,14 @@ def market_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_partitioned(spark, out, MARKET_SAMPLES).select(*MARKET_SAMPLES.fieldNames())
 
 
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exporter's own health samples per poll: availability (1/0), request
+    duration in seconds (any HTTP answer) and the number of coins served."""
+    samples = M.samples(read_polls(spark, data_dir))
+    return samples.filter(F.col("metric").startswith(M.EXPORTER_PREFIX)).select(
+        "metric", "exporter", "endpoint", "ts", "value")
+
+
 def _run(query):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         samples, grid = _inputs(spark, data_dir)

@@ -45,11 +45,15 @@ def escape_label_value(value: Column) -> Column:
 
 def set_label(labels: Column, name: str, value: Column) -> Column:
     """Label text with ``name`` set to ``value``, replacing any earlier value and
-    keeping names sorted."""
+    keeping names sorted.
+
+    Pairs are sorted as ``(name, pair)`` structs, so the natural struct order
+    sorts by name without a comparator function.
+    """
     pairs = F.regexp_extract_all(labels, F.lit(_LABEL), 0)
     kept = F.filter(pairs, lambda p: ~p.startswith(name + "="))
     new_pair = F.concat(F.lit(name + '="'), escape_label_value(value), F.lit('"'))
-    merged = F.array_sort(F.array_union(kept, F.array(new_pair)),
-                          lambda a, b: F.when(F.split(a, "=", 2)[0] < F.split(b, "=", 2)[0], -1)
-                          .when(F.split(a, "=", 2)[0] > F.split(b, "=", 2)[0], 1).otherwise(0))
-    return F.concat(F.lit("{"), F.array_join(merged, ","), F.lit("}"))
+    keyed = F.transform(F.concat(kept, F.array(new_pair)),
+                        lambda p: F.struct(F.substring_index(p, "=", 1).alias("k"), p.alias("p")))
+    ordered = F.transform(F.array_sort(keyed), lambda x: x["p"])
+    return F.concat(F.lit("{"), F.array_join(ordered, ","), F.lit("}"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from reelscope.functions.numeric import exact_ratio, round_half_away
+from reelscope.sources.tables import write_counted
 
 
 def share_of_total(df: DataFrame, label: str, count: str, places: int = 1) -> DataFrame:
@@ -117,11 +118,7 @@ def timeline_frames(df: DataFrame) -> DataFrame:
 def export_report(spark: SparkSession, datasets: dict[str, DataFrame], out_dir: str,
                   fmt: str = "parquet") -> DataFrame:
     """Write every named dataset in full under ``out_dir/<name>`` plus a ``(name, rows)`` manifest."""
-    manifest = []
-    for name, df in datasets.items():
-        path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").format(fmt).option("header", True).save(path)
-        manifest.append((name, spark.read.format(fmt).option("header", True).load(path).count()))
+    manifest = [(name, write_counted(df, f"{out_dir}/{name}", fmt=fmt)) for name, df in datasets.items()]
     schema = StructType([StructField("name", StringType()), StructField("rows", LongType())])
     result = spark.createDataFrame(manifest, schema)
     result.write.mode("overwrite").parquet(f"{out_dir}/_manifest")

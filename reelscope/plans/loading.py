@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from reelscope import schemas as S
 from reelscope.operators import ingest as I
 from reelscope.sources.raw import read_raw, table_path
-from reelscope.sources.tables import append_new_keys, append_rows, ensure_table, path_exists, replace_table
+from reelscope.sources.tables import append_new_keys, append_rows, ensure_table, path_exists, write_counted
 
 CATALOG_TABLES = ["movies_metadata", "credits", "keywords", "links", "ratings"]
 
@@ -56,12 +56,10 @@ def load_table(spark: SparkSession, raw_path: str, table: str, out_dir: str, fmt
     target = f"{out_dir}/{table}"
     if table == "ratings":
         ensure_table(spark, target, S.RATINGS)
-        before = spark.read.parquet(target).count()
-        append_rows(typed_from_raw(spark, raw_path, table, fmt), target)
-        return LoadResult(table, "loaded", spark.read.parquet(target).count() - before, 0)
-    stored = replace_table(typed_from_raw(spark, raw_path, table, fmt), target)
-    quarantine = replace_table(rejects_from_raw(spark, raw_path, table, fmt), f"{out_dir}/_quarantine/{table}")
-    return LoadResult(table, "loaded", stored.count(), quarantine.count())
+        return LoadResult(table, "loaded", append_rows(typed_from_raw(spark, raw_path, table, fmt), target), 0)
+    rows = write_counted(typed_from_raw(spark, raw_path, table, fmt), target)
+    rejected = write_counted(rejects_from_raw(spark, raw_path, table, fmt), f"{out_dir}/_quarantine/{table}")
+    return LoadResult(table, "loaded", rows, rejected)
 
 
 def load_directory(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "parquet") -> DataFrame:

@@ -7,7 +7,8 @@ and a rerun never deletes the data it is reading.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -43,6 +44,17 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
+def write_counted(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> int:
+    """Write ``df`` to ``path`` and return how many rows were written.
+
+    The count is observed while the write runs, so it costs no second job.
+    """
+    observation = Observation()
+    counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode(mode).format(fmt).option("header", True).save(path)
+    return int(observation.get["rows"])
+
+
 def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path``, created empty with ``schema`` if it does not exist yet."""
     if not _exists(spark, path):
@@ -50,9 +62,9 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append every row of ``df`` to the table at ``path``."""
-    df.write.mode("append").parquet(path)
+def append_rows(df: DataFrame, path: str) -> int:
+    """Append every row of ``df`` to the table at ``path``; return how many were appended."""
+    return write_counted(df, path, mode="append")
 
 
 def append_new_keys(new: DataFrame, path: str, key: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reelscope.operators import series as T
-from reelscope.operators.market import COIN_PREFIX
+from reelscope.operators.market import COIN_PREFIX, EXPORTER_PREFIX
 
 SERIES = ["exporter", "coin", "symbol"]
 DEFAULT_PATTERN = "aur|bor|emb"
@@ -144,3 +144,9 @@ def alert_price_move(samples: DataFrame, grid: T.Grid, lag_s: int = 3600, thresh
     moved = joined.filter((F.col("_q") > 0) & (F.abs(F.col("value") - F.col("_q")) > threshold * F.col("_q")))
     return moved.select(F.lit("price_move").alias("alert"), *SERIES, "t",
                         (100 * (F.col("value") - F.col("_q")) / F.col("_q")).alias("value"))
+
+
+def feed_availability(samples: DataFrame, grid: T.Grid, range_s: int = 300) -> DataFrame:
+    """Share of each exporter's polls in ``(t - range, t]`` that succeeded (mean of its up gauge)."""
+    up = samples.filter(F.col("metric") == EXPORTER_PREFIX + "up")
+    return T.over_time(up, ["exporter"], grid, range_s, ("mean",))

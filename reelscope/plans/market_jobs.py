@@ -74,6 +74,7 @@ coins_cap_rank = _run(Q.coins_cap_rank)
 coins_cap_sum = _run(Q.coins_cap_sum)
 coins_gainers = _run(Q.coins_gainers)
 alert_price_move = _run(Q.alert_price_move)
+feed_availability = _run(Q.feed_availability)
 
 
 def gauge_resample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ bucket summaries of that window with array functions.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -94,6 +95,45 @@ def _finish(df: DataFrame, keys: list[str], value: Column) -> DataFrame:
     return df.select(*keys, F.timestamp_micros(F.col("_t")).alias("t"), value.alias("value"))
 
 
+_MERGE = {"sum": F.sum, "min": F.min, "max": F.max}
+BLOCKS_FROM_HOPS = 16
+
+
+def _steps(start: Column, stop: Column) -> Column:
+    """``start..stop`` as an array, empty when ``stop < start`` (``sequence`` would count down)."""
+    return F.when(stop >= start, F.sequence(start, stop)).otherwise(F.array().cast("array<bigint>"))
+
+
+def _merge_windows(per_bucket: DataFrame, keys: list[str], range_s: int, grid: Grid,
+                   stats: dict[str, str]) -> DataFrame:
+    """Combine per-bucket statistics into per-window ones (sum, min or max of each column).
+
+    Short windows fan every bucket out to the ``range / step`` grid times that
+    contain it.  Long windows first combine buckets into blocks of about
+    sqrt(range / step) buckets: a block fans out to the grid times whose window
+    holds it whole, and a bucket only to the few edge times where its block is
+    cut, which divides the fan-out by about four for one-hour windows on a
+    one-minute grid.
+    """
+    hops = range_s // grid.step_s
+    merge = [_MERGE[how](c).alias(c) for c, how in stats.items()]
+    if hops < BLOCKS_FROM_HOPS:
+        return _fan_out(per_bucket, range_s, grid).groupBy(*keys, "_t").agg(*merge)
+    step_us = grid.step_s * US
+    size = int(round(math.sqrt(hops)))
+    indexed = per_bucket.withColumn("_i", (F.col("_b") / F.lit(step_us)).cast("bigint")).withColumn(
+        "_k", F.ceil(F.col("_i") / F.lit(size)).cast("bigint"))
+    i, k = F.col("_i"), F.col("_k")
+    blocks = indexed.groupBy(*keys, "_k").agg(*merge).select(
+        *keys, F.explode(_steps(k * size, (k - 1) * size + hops)).alias("_slot"), *stats)
+    edges = indexed.select(
+        *keys, F.explode(F.concat(_steps(i, k * size - 1), _steps((k - 1) * size + hops + 1, i + hops - 1)))
+        .alias("_slot"), *stats)
+    contributions = blocks.unionByName(edges).withColumn("_t", F.col("_slot") * F.lit(step_us))
+    within = contributions.filter((F.col("_t") >= grid.start_us) & (F.col("_t") <= grid.end_us))
+    return within.groupBy(*keys, "_t").agg(*merge)
+
+
 def instant(samples: DataFrame, keys: list[str], grid: Grid, lookback_s: int = 300) -> DataFrame:
     """Newest sample value of each series within ``(t - lookback, t]`` at every grid time."""
     _check(lookback_s, grid)
@@ -125,8 +165,7 @@ def over_time(samples: DataFrame, keys: list[str], grid: Grid, range_s: int,
         # Repeated copies cannot change an extreme: plain hash aggregates suffice.
         per_bucket = s.groupBy(*keys, _bucket(grid.step_s).alias("_b")).agg(
             F.min("value").alias("_min"), F.max("value").alias("_max"))
-        merged = _fan_out(per_bucket, range_s, grid).groupBy(*keys, "_t").agg(
-            F.min("_min").alias("_min"), F.max("_max").alias("_max"))
+        merged = _merge_windows(per_bucket, keys, range_s, grid, {"_min": "min", "_max": "max"})
         stats = {"min": F.col("_min"), "max": F.col("_max")}
         return merged.select(*keys, F.timestamp_micros(F.col("_t")).alias("t"),
                              *[stats[a].alias("value" if len(aggs) == 1 else a) for a in aggs])
@@ -137,9 +176,8 @@ def over_time(samples: DataFrame, keys: list[str], grid: Grid, range_s: int,
         F.array_min(F.transform("_s", lambda x: x["value"])).alias("_min"),
         F.array_max(F.transform("_s", lambda x: x["value"])).alias("_max"),
     )
-    fanned = _fan_out(per_bucket, range_s, grid)
-    merged = fanned.groupBy(*keys, "_t").agg(
-        F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"), F.min("_min").alias("_min"), F.max("_max").alias("_max"))
+    merged = _merge_windows(per_bucket, keys, range_s, grid,
+                            {"_sum": "sum", "_n": "sum", "_min": "min", "_max": "max"})
     stats = {
         "mean": F.col("_sum") / F.col("_n"),
         "sum": F.col("_sum"),

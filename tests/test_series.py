@@ -69,7 +69,8 @@ def model(rows, start, end, step, rng_s, kind):
     return out
 
 
-@pytest.mark.parametrize("kind,rng_s", [("instant", 300), ("mean", 300), ("max", 3600), ("rate", 60), ("rate", 300)])
+@pytest.mark.parametrize("kind,rng_s", [("instant", 300), ("mean", 300), ("max", 3600), ("mean", 3600), ("mean", 1140),
+                                         ("rate", 60), ("rate", 300)])
 def test_grid_operator_matches_model(spark, kind, rng_s):
     rows = make_rows()
     df = spark.createDataFrame([(m, l, _ts(t), v) for m, l, t, v in rows], SCHEMA).repartition(5)

@@ -106,3 +106,40 @@ def test_window_bounds_are_left_open(spark):
     grid = T.fixed_grid((T0 + 60) * 1_000_000, (T0 + 180) * 1_000_000, 60)
     got = {int(r.t.timestamp()) - T0: r.value for r in T.over_time(df, ["metric", "labels"], grid, 60, ("max",)).collect()}
     assert got == {60: 1.0, 120: 2.0}
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+SAMPLE = st.tuples(
+    st.sampled_from(['{instance="a"}', '{instance="b"}']),
+    st.one_of(st.integers(0, 1800).map(lambda s: s * 1000),  # on whole seconds, grid boundaries included
+              st.integers(0, 1_800_000)),                    # anywhere, to the millisecond
+    st.one_of(st.floats(0, 1000, allow_nan=False), st.just(float("nan"))),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(SAMPLE, min_size=1, max_size=40))
+def test_grid_operators_on_random_samples(spark, samples):
+    # One value per series and time (rows equal there are copies), then some copies.
+    first = {}
+    for labels, ms, value in samples:
+        first.setdefault((labels, ms), ("m_total", labels, T0 + ms / 1000, value))
+    rows = list(first.values())
+    rows += rows[:3]
+    df = spark.createDataFrame([(m, l, _ts(t), v) for m, l, t, v in rows], SCHEMA)
+    start, end, step = T0, T0 + 1860, 60
+    grid = T.fixed_grid(start * 1_000_000, end * 1_000_000, step)
+    keys = ["metric", "labels"]
+    cases = [("instant", 300, T.instant(df, keys, grid, 300)),
+             ("mean", 300, T.over_time(df, keys, grid, 300, ("mean",))),
+             ("max", 1200, T.over_time(df, keys, grid, 1200, ("max",))),
+             ("rate", 60, T.rate(df, keys, grid, 60)),
+             ("rate", 300, T.rate(df, keys, grid, 300))]
+    for kind, rng_s, result in cases:
+        got = {(r.metric, r.labels, int(r.t.timestamp())): r.value for r in result.collect()}
+        want = model(rows, start, end, step, rng_s, kind)
+        assert set(got) == set(want), (kind, rng_s)
+        for k, v in want.items():
+            assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-9), (kind, rng_s, k)

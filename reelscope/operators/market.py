@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from reelscope.functions.timefmt import iso8601_to_epoch_seconds
 from reelscope.schemas import COIN
@@ -30,10 +30,16 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
 
 
 def parsed_coins(body: Column) -> Column:
-    """The coin array of a response body, or NULL unless the body is a whole JSON array."""
+    """The coin array of a response body, or NULL unless the body is a whole JSON array.
+
+    An array holding something other than coin objects still counts as an
+    answer: such elements are read one by one and simply carry no fields.
+    """
     text = F.trim(body)
-    is_array = text.startswith("[") & text.endswith("]")
-    return F.when(is_array, F.from_json(body, ArrayType(COIN), {"mode": "PERMISSIVE"}))
+    is_array = text.startswith("[") & text.endswith("]") & F.json_array_length(body).isNotNull()
+    whole = F.from_json(body, ArrayType(COIN), {"mode": "PERMISSIVE"})
+    one_by_one = F.transform(F.from_json(body, ArrayType(StringType())), lambda e: F.from_json(e, COIN))
+    return F.when(is_array, F.coalesce(whole, one_by_one))
 
 
 def with_coins(polls: DataFrame) -> DataFrame:

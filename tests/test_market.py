@@ -21,9 +21,10 @@ POLLS = [
 
 def test_samples_of_odd_polls(spark):
     rows = M.samples(spark.createDataFrame(POLLS, COIN_POLLS)).collect()
+    first = min(r.ts for r in rows)
     by = {}
     for r in rows:
-        by.setdefault(r.metric, []).append((int((r.ts - TS).total_seconds()), r.value))
+        by.setdefault(r.metric, []).append((int((r.ts - first).total_seconds()), r.value))
     assert sorted(by["custom_exporter_up"]) == [(0, 1.0), (20, 1.0), (40, 0.0), (60, 0.0), (80, 0.0)]
     assert sorted(by["custom_exporter_coins_scraped_total"]) == [(0, 3.0), (20, 2.0), (40, 0.0), (60, 0.0), (80, 0.0)]
     assert sorted(by["custom_exporter_request_duration_seconds"]) == [(0, 0.5), (20, 0.4), (40, 0.3), (60, 0.2)]

@@ -111,3 +111,17 @@ def test_queries_run_on_stored_tables(spark, data_root, tmp_path):
     for query in (lambda c: Q.top_user_rated(c.movies, c.ratings), lambda c: Q.top_actors(c.movies, c.credits),
                   lambda c: Q.top_keywords(c.movies, c.keywords)):
         assert sorted(query(stored).collect()) == sorted(query(fresh).collect())
+
+
+def test_directory_load_continues_past_a_failing_input(spark, data_root, tmp_path):
+    import shutil
+
+    landed = tmp_path / "landed"
+    landed.mkdir()
+    for name in ("credits", "keywords", "ratings"):
+        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", landed / f"{name}.parquet")
+    # A corrupt file made up for the test: not Parquet at all.
+    (landed / "movies_metadata.parquet").write_bytes(b"this is not a parquet file")
+    status = {r.table: r.status for r in loading.load_directory(spark, str(landed), str(tmp_path / "out")).collect()}
+    assert status == {"movies_metadata": "failed", "credits": "loaded", "keywords": "loaded", "links": "missing",
+                      "ratings": "loaded"}

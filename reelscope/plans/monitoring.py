@@ -324,16 +324,56 @@ PANEL_THRESHOLDS = {
 }
 
 
+_PANEL_GAUGES = [
+    "node_memory_SwapFree_bytes", "node_memory_SwapTotal_bytes", "node_procs_running", "node_load1",
+    "node_time_seconds", "node_boot_time_seconds", "node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes",
+    "node_filesystem_size_bytes", "node_filesystem_free_bytes",
+]
+
+
+def host_panel_values(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """Every host panel's value per host and time, as ``(panel, instance, t, value)``.
+
+    The gauge panels come from one instant-vector pass over their ten metrics
+    and one conditional aggregate per host and time; the CPU panel from one
+    rate pass.  A value is NULL where its panel has nothing to show.
+    """
+    inst = _with_label(T.instant(_metrics(samples, *_PANEL_GAUGES), SERIES, grid), "instance")
+    w = inst.groupBy("instance", "t").agg(
+        _of("node_memory_SwapFree_bytes").alias("sf"), _of("node_memory_SwapTotal_bytes").alias("st"),
+        _of("node_procs_running").alias("procs"), _of("node_load1").alias("load"),
+        _of("node_time_seconds").alias("now"), _of("node_boot_time_seconds").alias("boot"),
+        _of("node_memory_MemAvailable_bytes").alias("ma"), _of("node_memory_MemTotal_bytes").alias("mt"),
+        _of("node_filesystem_size_bytes", F.sum).alias("fs"), _of("node_filesystem_free_bytes", F.sum).alias("ff"),
+        _count_of("node_filesystem_size_bytes").alias("nfs"), _count_of("node_filesystem_free_bytes").alias("nff"),
+    )
+    c = F.col
+    gauges = F.array(
+        F.struct(F.lit("host_swap_pct").alias("panel"),
+                 F.when(c("sf").isNotNull() & (c("st") != 0), 100 * (1 - c("sf") / c("st"))).alias("value")),
+        F.struct(F.lit("host_running_procs").alias("panel"), c("procs").alias("value")),
+        F.struct(F.lit("host_load1").alias("panel"), c("load").alias("value")),
+        F.struct(F.lit("host_uptime_hours").alias("panel"), ((c("now") - c("boot")) / 3600).alias("value")),
+        F.struct(F.lit("host_memory_pct").alias("panel"),
+                 F.when(c("mt") > 0, 100 * (1 - c("ma") / c("mt"))).alias("value")),
+        F.struct(F.lit("host_disk_pct").alias("panel"),
+                 F.when((c("nfs") > 0) & (c("nff") > 0) & (c("fs") != 0), 100 * (c("fs") - c("ff")) / c("fs"))
+                 .alias("value")),
+    )
+    gauge_rows = w.select("instance", "t", F.explode(gauges).alias("_p")).select(
+        F.col("_p.panel").alias("panel"), "instance", "t", F.col("_p.value").alias("value"))
+    cpu = host_cpu_pct(samples, grid).select(F.lit("host_cpu_pct").alias("panel"), "instance", "t", "value")
+    return gauge_rows.unionByName(cpu)
+
+
 def panel_last_value(samples: DataFrame, grid: T.Grid, panels: list[str] | None = None) -> DataFrame:
     """What each single-stat host panel shows: the last non-NULL value over the range."""
-    chosen = panels or list(HOST_PANELS)
-    tagged = [HOST_PANELS[p](samples, grid).select(F.lit(p).alias("panel"), "instance", "t", "value") for p in chosen]
-    allp = tagged[0]
-    for more in tagged[1:]:
-        allp = allp.unionByName(more)
-    last = allp.filter(F.col("value").isNotNull() & ~F.isnan("value")).groupBy("panel", "instance").agg(
-        F.max(F.struct("t", "value")).alias("_l"))
-    return last.select("panel", "instance", F.col("_l.t").alias("t"), F.col("_l.value").alias("value"))
+    values = host_panel_values(samples, grid)
+    if panels:
+        values = values.filter(F.col("panel").isin(panels))
+    shown = values.filter(F.col("value").isNotNull() & ~F.isnan("value"))
+    last = shown.groupBy("panel", "instance").agg(F.max("t").alias("t"), F.max_by("value", "t").alias("value"))
+    return last.select("panel", "instance", "t", "value")
 
 
 def threshold_bands(panel_values: DataFrame, thresholds: dict[str, list[float]] = PANEL_THRESHOLDS) -> DataFrame:

@@ -32,3 +32,20 @@ def test_metric_filter_reaches_the_scan(spark, data_root):
 def test_projection_is_pruned(spark, data_root):
     plan = _plan(catalog_jobs.most_active_users(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<userid:bigint,rating:double>" in plan
+
+
+def test_dashboards_on_the_partitioned_store_prune_metrics(spark, data_root, tmp_path):
+    from compare import diff, rows_of
+    from reelscope.operators import series as T
+    from reelscope.plans import monitoring
+    from reelscope.schemas import SAMPLES
+    from reelscope.sources.metrics import read_partitioned, read_samples, write_partitioned
+
+    data_dir = f"{data_root}/sf0.001"
+    write_partitioned(read_samples(spark, data_dir), str(tmp_path / "store"))
+    stored = read_partitioned(spark, str(tmp_path / "store"), SAMPLES).drop("day")
+    got = monitoring.host_load1(stored, T.grid_over(stored, "ts", 60))
+    plan = _plan(got)
+    assert "PartitionFilters: [isnotnull(metric" in plan and "(metric" in plan
+    want = monitoring_jobs.host_load1(spark, data_dir)
+    assert diff(rows_of(got.toPandas()), rows_of(want.toPandas())) is None

@@ -253,3 +253,50 @@ def genre_timeline(m, credits):
             rows.append((v["id"], d.year, n, v["budget"], v["revenue"], v["vote_average"], v["vote_count"],
                          v["popularity"], v["title"], v["runtime"], _cast_size(cast)))
     return rows
+
+
+def genre_ratings(m):
+    groups = defaultdict(list)
+    for v in m.values():
+        if v["genres"] is not None and (v["vote_count"] or 0) >= 50:
+            for n in names(v["genres"]):
+                groups[n].append(v["vote_average"])
+    rows = []
+    for name, votes in groups.items():
+        if len(votes) >= 20:
+            known = [x for x in votes if x is not None]
+            rows.append((name, len(votes), r(sum(known) / len(known), 2) if known else None))
+    return rows
+
+
+def top_actors(m, credits):
+    rows = defaultdict(lambda: [0, Decimal(0), set()])
+    for v in _with_credits(m, credits).values():
+        if v["vote_average"] is None or v["vote_average"] < 7.5 or (v["vote_count"] or 0) < 100:
+            continue
+        genres = names(v["genres"])
+        for actor in names(credits[v["id"]]):
+            if actor is None:
+                continue
+            for g in genres:  # every (cast member, genre) pair is one row
+                acc = rows[actor]
+                acc[0] += 1
+                acc[1] += Decimal(repr(v["vote_average"]))
+                if g is not None:
+                    acc[2].add(g)
+    ranked = [(a, n, total / n, ", ".join(sorted(gs))) for a, (n, total, gs) in rows.items() if n >= 3]
+    best = top(ranked, lambda x: (-x[1], -x[2], x[0]), 12)
+    return [(a, n, float(mean.quantize(Decimal("0.01"), ROUND_HALF_UP)), gs) for a, n, mean, gs in best]
+
+
+def timeline_frames(timeline_rows):
+    frames = defaultdict(list)
+    for row in timeline_rows:
+        frames[(row[1], row[2])].append(row)
+    return [(year, genre, len(rows), tuple(sorted(x[8] for x in rows if x[8] is not None)), sum(x[4] for x in rows))
+            for (year, genre), rows in frames.items()]
+
+
+def share_of_total(genre_rows):
+    total = sum(c for _, c in genre_rows)
+    return [(g, c, float((Decimal(c) * 100 / total).quantize(Decimal("0.1"), ROUND_HALF_UP))) for g, c in genre_rows]

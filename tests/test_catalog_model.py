@@ -29,6 +29,10 @@ CASES = {
     "runtime_by_genre": lambda m, c, k: CM.runtime_by_genre(m, c),
     "budget_vs_revenue": lambda m, c, k: CM.budget_vs_revenue(m, c),
     "genre_timeline": lambda m, c, k: CM.genre_timeline(m, c),
+    "genre_ratings": lambda m, c, k: CM.genre_ratings(m),
+    "top_actors": lambda m, c, k: CM.top_actors(m, c),
+    "timeline_frames": lambda m, c, k: CM.timeline_frames(CM.genre_timeline(m, c)),
+    "share_of_total": lambda m, c, k: CM.share_of_total(CM.high_budget_genres(m, c)),
 }
 
 

@@ -49,3 +49,26 @@ def test_dashboards_on_the_partitioned_store_prune_metrics(spark, data_root, tmp
     assert "PartitionFilters: [isnotnull(metric" in plan and "(metric" in plan
     want = monitoring_jobs.host_load1(spark, data_dir)
     assert diff(rows_of(got.toPandas()), rows_of(want.toPandas())) is None
+
+
+def test_sample_store_round_trip_is_exact(spark, data_root):
+    from compare import diff, rows_of
+    from pyspark.sql import functions as F
+    from reelscope.sources.metrics import read_samples, utc_day
+
+    data_dir = f"{data_root}/odd"
+    got = monitoring_jobs.samples_roundtrip(spark, data_dir)
+    want = read_samples(spark, data_dir).withColumn("day", utc_day(F.col("ts")))
+    assert got.count() == want.count()
+    assert diff(rows_of(got.toPandas()), rows_of(want.toPandas())) is None
+    assert got.filter(F.isnan("value")).count() == want.filter(F.isnan("value")).count() > 0
+
+
+def test_report_manifest_counts_every_dataset(spark, data_root):
+    from reelscope.plans import catalog_jobs
+
+    data_dir = f"{data_root}/sf0.1"
+    manifest = {r.name: r.rows for r in catalog_jobs.catalog_report(spark, data_dir).collect()}
+    c = catalog_jobs.catalog(spark, data_dir)
+    expected = {name: build(c.movies, c.credits).count() for name, build in catalog_jobs.REPORT_DATASETS}
+    assert manifest == expected

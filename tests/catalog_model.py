@@ -300,3 +300,27 @@ def timeline_frames(timeline_rows):
 def share_of_total(genre_rows):
     total = sum(c for _, c in genre_rows)
     return [(g, c, float((Decimal(c) * 100 / total).quantize(Decimal("0.1"), ROUND_HALF_UP))) for g, c in genre_rows]
+
+
+def grouped_histogram(runtime_rows, bins=20):
+    groups = defaultdict(list)
+    for _, runtime, genre, _ in runtime_rows:
+        if runtime is not None:
+            groups[genre].append(runtime)
+    out = []
+    for genre, values in groups.items():
+        lo, hi = min(values), max(values)
+        if lo == hi:
+            lo, hi = lo - 0.5, hi + 0.5
+        width = (hi - lo) / bins
+        counts = [0] * bins
+        for v in values:
+            counts[min(int(math.floor((v - lo) / width)) + 1, bins) - 1] += 1
+        for k in range(1, bins + 1):
+            out.append((genre, k, lo + (k - 1) * width, lo + k * width, counts[k - 1]))
+    return out
+
+
+def break_even(scatter_rows):
+    extent = max(max(r[1] for r in scatter_rows), max(r[2] for r in scatter_rows)) if scatter_rows else None
+    return [(r[0], r[6], r[1], r[2], extent, (r[2] > r[1]) - (r[2] < r[1])) for r in scatter_rows]

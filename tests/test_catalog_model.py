@@ -33,6 +33,8 @@ CASES = {
     "top_actors": lambda m, c, k: CM.top_actors(m, c),
     "timeline_frames": lambda m, c, k: CM.timeline_frames(CM.genre_timeline(m, c)),
     "share_of_total": lambda m, c, k: CM.share_of_total(CM.high_budget_genres(m, c)),
+    "grouped_histogram": lambda m, c, k: CM.grouped_histogram(CM.runtime_by_genre(m, c)),
+    "break_even": lambda m, c, k: CM.break_even(CM.budget_vs_revenue(m, c)),
 }
 
 

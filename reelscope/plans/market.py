@@ -40,26 +40,32 @@ def coin_price(samples: DataFrame, grid: T.Grid) -> DataFrame:
 
 
 def coin_avg_price_5m(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """Five-minute trailing mean of each coin series' USD price."""
     return T.over_time(coin_metric(samples, "price_usd"), SERIES, grid, 300, ("mean",))
 
 
 def coin_min_price_1h(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """One-hour trailing minimum of each coin series' USD price."""
     return T.over_time(coin_metric(samples, "price_usd"), SERIES, grid, 3600, ("min",))
 
 
 def coin_max_price_1h(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """One-hour trailing maximum of each coin series' USD price."""
     return T.over_time(coin_metric(samples, "price_usd"), SERIES, grid, 3600, ("max",))
 
 
 def coin_change_24h(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """Five-minute trailing mean of each coin series' reported 24-hour price change."""
     return T.over_time(coin_metric(samples, "price_change_24h_percent"), SERIES, grid, 300, ("mean",))
 
 
 def coin_volume_to_cap(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """Ten-minute trailing mean of each coin series' volume-to-market-cap ratio."""
     return T.over_time(coin_metric(samples, "volume_to_market_cap_ratio"), SERIES, grid, 600, ("mean",))
 
 
 def coin_ath_change(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """Fifteen-minute trailing mean of each coin series' distance from its all-time high, in percent."""
     return T.over_time(coin_metric(samples, "ath_change_percent"), SERIES, grid, 900, ("mean",))
 
 
@@ -68,22 +74,27 @@ def _by_symbol(vector: DataFrame, agg) -> DataFrame:
 
 
 def coin_ath_price(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """Mean all-time-high price per symbol over the series with an instant value."""
     return _by_symbol(_current(samples, "ath_usd", grid), F.avg)
 
 
 def coin_rank(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """Best (lowest) market-cap rank per symbol."""
     return _by_symbol(_current(samples, "market_cap_rank", grid), F.min)
 
 
 def coin_supply(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """Mean circulating supply per symbol."""
     return _by_symbol(_current(samples, "circulating_supply", grid), F.avg)
 
 
 def coin_change_7d(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """Mean seven-day price change per symbol."""
     return _by_symbol(_current(samples, "price_change_7d_percent", grid), F.avg)
 
 
 def coin_market_cap_sum(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """Total market capitalisation of each symbol's series."""
     return _by_symbol(_current(samples, "market_cap_usd", grid), F.sum)
 
 

@@ -69,10 +69,12 @@ def host_swap_pct(samples: DataFrame, grid: T.Grid) -> DataFrame:
 
 
 def host_running_procs(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """Running processes per host."""
     return _single(samples, grid, "node_procs_running")
 
 
 def host_load1(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """One-minute load average per host."""
     return _single(samples, grid, "node_load1")
 
 
@@ -124,24 +126,29 @@ def _throughput(samples: DataFrame, grid: T.Grid, metric: str, range_s: int = 60
 
 
 def host_net_tx_mb(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """Network transmit throughput in MiB per second per host and device."""
     return _throughput(samples, grid, "node_network_transmit_bytes_total")
 
 
 def host_net_rx_mb(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """Network receive throughput in MiB per second per host and device."""
     return _throughput(samples, grid, "node_network_receive_bytes_total")
 
 
 def host_disk_read_mb(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """Disk read throughput in MiB per second per host and device."""
     return _throughput(samples, grid, "node_disk_read_bytes_total")
 
 
 def host_disk_write_mb(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """Disk write throughput in MiB per second per host and device."""
     return _throughput(samples, grid, "node_disk_written_bytes_total")
 
 
 # ---------------------------------------------------------------- database panels
 
 def db_shared_buffers_gb(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """Configured shared buffer size in GiB per database server."""
     return _single(samples, grid, "pg_settings_shared_buffers_bytes", scale=float(GIB))
 
 
@@ -159,10 +166,12 @@ def db_lock_series(samples: DataFrame, grid: T.Grid) -> DataFrame:
 
 
 def db_table_count(samples: DataFrame, grid: T.Grid, datname: str = "Data") -> DataFrame:
+    """Number of user-table series of one database per server."""
     return _series_count(samples, grid, "pg_stat_user_tables_n_live_tup", datname=datname)
 
 
 def db_autovacuum(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """Autovacuum setting (1 on, 0 off) per database server."""
     return _single(samples, grid, "pg_settings_autovacuum")
 
 
@@ -194,10 +203,12 @@ def _summed(samples: DataFrame, grid: T.Grid, metric: str, scale: float = 1.0) -
 
 
 def db_max_connections(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """Configured connection limit per database server (sum over its series)."""
     return _summed(samples, grid, "pg_settings_max_connections")
 
 
 def db_size_gb(samples: DataFrame, grid: T.Grid) -> DataFrame:
+    """Total size of all databases in GiB per server."""
     return _summed(samples, grid, "pg_database_size_bytes", float(GIB))
 
 
@@ -207,14 +218,17 @@ def _db_rate(samples: DataFrame, grid: T.Grid, metric: str, datname: str, range_
 
 
 def db_insert_rate(samples: DataFrame, grid: T.Grid, datname: str = "Data", range_s: int = 300) -> DataFrame:
+    """Rows inserted per second in one database per server."""
     return _db_rate(samples, grid, "pg_stat_database_tup_inserted", datname, range_s)
 
 
 def db_block_read_rate(samples: DataFrame, grid: T.Grid, datname: str = "Data", range_s: int = 300) -> DataFrame:
+    """Disk blocks read per second in one database per server."""
     return _db_rate(samples, grid, "pg_stat_database_blks_read", datname, range_s)
 
 
 def db_connections(samples: DataFrame, grid: T.Grid, datname: str = "Data") -> DataFrame:
+    """Open connections to one database per server."""
     return _single(samples, grid, "pg_stat_database_numbackends", datname=datname)
 
 
@@ -234,6 +248,7 @@ def cpu_busy(idle_rates: DataFrame) -> DataFrame:
 
 
 def high_cpu_alerts(cpu: DataFrame, above: float = 80.0) -> DataFrame:
+    """Firings where a host's CPU busy percentage exceeds ``above``."""
     return cpu.filter(F.col("value") > above).select(F.lit("high_cpu").alias("alert"), "instance", "t", "value")
 
 
@@ -259,14 +274,17 @@ def idle_cpu(samples: DataFrame) -> DataFrame:
 
 
 def alert_high_cpu(samples: DataFrame, grid: T.Grid, above: float = 80.0) -> DataFrame:
+    """Alert on every host and minute where CPU use exceeds ``above`` percent."""
     return high_cpu_alerts(host_cpu_pct(samples, grid), above)
 
 
 def alert_low_memory(samples: DataFrame, grid: T.Grid, below: float = LOW_MEMORY_BYTES) -> DataFrame:
+    """Alert on every host and minute where available memory is below ``below`` bytes."""
     return low_memory_alerts(T.instant(_metrics(samples, MEM_AVAILABLE), SERIES, grid), below)
 
 
 def alert_db_connections(samples: DataFrame, grid: T.Grid, share: float = 0.9) -> DataFrame:
+    """Alert when a server's open connections exceed ``share`` of its connection limit."""
     return db_connection_alerts(T.instant(_metrics(samples, BACKENDS, MAX_CONNECTIONS), SERIES, grid), share)
 
 

@@ -52,6 +52,7 @@ def run_market_samples(spark: SparkSession, source: str, out: str, checkpoint: s
 
 
 def read_market_samples(spark: SparkSession, out: str) -> DataFrame:
+    """The samples a market-sample stream has appended so far."""
     return read_partitioned(spark, out, MARKET_SAMPLES).select(*MARKET_SAMPLES.fieldNames())
 
 
@@ -117,6 +118,7 @@ def run_rate(spark: SparkSession, source: str, log: str, checkpoint: str, trigge
 
 
 def read_rate(spark: SparkSession, log: str) -> DataFrame:
+    """Current counter rates of a rate stream, within the grid of the data seen so far."""
     current = C.current(spark, f"{log}/rate", ["metric", "labels", "t"])
     within = SS.within_grid(current, latest=_latest_seen(spark, log))
     return within.filter(F.col("value").isNotNull()).select("metric", "labels", "t", "value")

@@ -117,9 +117,10 @@ def timeline_frames(df: DataFrame) -> DataFrame:
 
 def export_report(spark: SparkSession, datasets: dict[str, DataFrame], out_dir: str,
                   fmt: str = "parquet") -> DataFrame:
-    """Write every named dataset in full under ``out_dir/<name>`` plus a ``(name, rows)`` manifest."""
+    """Write every named dataset in full under ``out_dir/<name>`` (a new folder) plus a
+    ``(name, rows)`` manifest."""
     manifest = [(name, write_counted(df, f"{out_dir}/{name}", fmt=fmt)) for name, df in datasets.items()]
     schema = StructType([StructField("name", StringType()), StructField("rows", LongType())])
     result = spark.createDataFrame(manifest, schema)
-    result.write.mode("overwrite").parquet(f"{out_dir}/_manifest")
+    result.write.mode("errorifexists").parquet(f"{out_dir}/_manifest")
     return spark.read.parquet(f"{out_dir}/_manifest")

@@ -48,8 +48,9 @@ def rejects_from_raw(spark: SparkSession, raw_path: str, table: str, fmt: str =
 
 
 def load_table(spark: SparkSession, raw_path: str, table: str, out_dir: str, fmt: str = "parquet") -> LoadResult:
-    """Load one raw input into ``out_dir/<table>`` (replaced) and quarantine its rejects.
+    """Load one raw input into a new table ``out_dir/<table>`` and quarantine its rejects.
 
+    A reload goes to a new ``out_dir``; existing tables are never replaced.
     Ratings have no key: the table is created if absent and every row is
     appended, repeats included.
     """

@@ -33,8 +33,8 @@ def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in COIN_POLLS.fields])
 
 
-def write_partitioned(df: DataFrame, path: str, ts_col: str = "ts", mode: str = "overwrite") -> None:
-    """Store samples partitioned by UTC day and metric.
+def write_partitioned(df: DataFrame, path: str, ts_col: str = "ts", mode: str = "errorifexists") -> None:
+    """Store samples partitioned by UTC day and metric (a new store, or ``mode="append"``).
 
     Rows are clustered by the partition columns first, so each task writes a
     few large files per (day, metric) instead of one small file per task and

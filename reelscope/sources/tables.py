@@ -1,8 +1,8 @@
-"""Typed table storage: replace, ensure, append-new-keys and read back.
+"""Typed table storage: write, ensure, append, append-new-keys and read back.
 
-Tables are Parquet folders.  ``replace`` writes the new table into a fresh
-folder and reads it from there, so a reader never sees a half-written table
-and a rerun never deletes the data it is reading.
+Tables are Parquet folders.  Writes never delete: a new table goes to a new
+folder (the write fails on an existing one), appends add files, and a table
+is created only where none exists.
 """
 
 from __future__ import annotations
@@ -35,17 +35,23 @@ def stream_source(spark: SparkSession, path: str) -> str:
     return path
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the table at ``path`` (replacing it) and return the stored table."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new table at ``path`` and return the stored table.
+
+    Nothing is ever replaced: the write fails if ``path`` already holds data.
+    A reload goes to a new folder, so readers of the old table are never cut
+    off and no data is deleted.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> int:
-    """Write ``df`` to ``path`` and return how many rows were written.
+def write_counted(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet") -> int:
+    """Write ``df`` to ``path`` (a new table unless ``mode`` is ``append``) and
+    return how many rows were written.
 
     The count is observed while the write runs, so it costs no second job.
     """

@@ -4,12 +4,15 @@ Plain Parquet has no upsert, and append mode holds a window back until the
 watermark passes it, so a finite stream never shows its last windows.  The
 aggregates here therefore run in update mode and every micro-batch writes its
 changed rows into its own folder ``batch=<id>`` of a changelog.  A batch that
-is re-run after a failure overwrites exactly its own folder, so restarts add
-nothing twice.  The current result is the newest version of each key.
+is re-run after a failure writes a second attempt beside the first, and the
+reader takes one attempt per batch, so restarts add nothing twice and nothing
+is ever overwritten.  The current result is the newest version of each key.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that stores batch ``id`` under ``path/batch=<id>``."""
+    """A ``foreachBatch`` function that stores each attempt at batch ``id`` in its own
+    folder ``path/batch=<id>/attempt=a<time><random>``; nothing is overwritten."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        attempt = f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+        batch.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/attempt={attempt}")
 
     return write
 
@@ -41,8 +46,13 @@ def current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     Each key has at most one row per batch, so the groups are bounded by the
     number of batches that touched the key.
     """
-    log = spark.read.parquet(path)
-    others = [c for c in log.columns if c not in keys and c != "batch"]
+    log = spark.read.option("basePath", path).parquet(path)
+    log = log.withColumn("attempt", F.col("attempt").cast("string"))
+    # A batch re-run after a failure may leave several committed attempts with the
+    # same rows; one attempt per batch (the last that wrote rows) is read.
+    chosen = log.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    log = log.join(chosen, ["batch", "attempt"], "left_semi")
+    others = [c for c in log.columns if c not in keys and c not in ("batch", "attempt")]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch")).alias("_v"))
     return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in others])
 

@@ -2,6 +2,8 @@
 
 import csv
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from reelscope import schemas as S
@@ -66,8 +68,12 @@ def test_load_is_repeatable_and_append_adds_only_new_keys(spark, tmp_path):
     _write_csv(path, S.RAW_MOVIE_COLUMNS, MOVIE_ROWS[:2])
     out = str(tmp_path / "tables")
     first = loading.load_table(spark, path, "movies_metadata", out, fmt="csv")
-    again = loading.load_table(spark, path, "movies_metadata", out, fmt="csv")
+    again = loading.load_table(spark, path, "movies_metadata", str(tmp_path / "reload"), fmt="csv")
     assert (first.rows, first.rejected) == (again.rows, again.rejected) == (2, 0)
+    assert sorted(spark.read.parquet(f"{out}/movies_metadata").collect()) == sorted(
+        spark.read.parquet(str(tmp_path / "reload" / "movies_metadata")).collect())
+    with pytest.raises(Exception):  # an existing table is never replaced
+        loading.load_table(spark, path, "movies_metadata", out, fmt="csv")
     more = str(tmp_path / "more.csv")
     _write_csv(more, S.RAW_MOVIE_COLUMNS, MOVIE_ROWS[2:])
     target = f"{out}/movies_metadata"

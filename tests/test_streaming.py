@@ -93,3 +93,15 @@ def test_stream_over_time_equals_batch(spark, data_root, tmp_path):
     grid = T.fixed_grid(-(-lo // step) * step, -(-hi // step) * step + 4 * step, 60)
     want = T.over_time(samples, ["metric", "labels"], grid, 300, ("mean", "min", "max", "count"))
     assert diff(rows_of(got.toPandas()), rows_of(want.toPandas())) is None
+
+
+def test_changelog_reads_one_attempt_per_batch(spark, tmp_path):
+    from reelscope.streaming.changelog import changelog_writer
+
+    write = changelog_writer(str(tmp_path / "log"))
+    first = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "k string, v double")
+    write(first, 0)
+    write(first, 0)  # the same batch run again after a failure
+    write(spark.createDataFrame([("a", 5.0)], "k string, v double"), 1)
+    got = sorted((r.k, r.v) for r in current(spark, str(tmp_path / "log"), ["k"]).collect())
+    assert got == [("a", 5.0), ("b", 2.0)]

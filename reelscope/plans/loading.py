@@ -91,13 +91,6 @@ _TYPED_SCHEMAS = {"movies_metadata": S.MOVIES, "credits": S.CREDITS, "keywords":
                   "ratings": S.RATINGS}
 
 
-def append_ratings(spark: SparkSession, raw_path: str, target: str) -> DataFrame:
-    """Append every rating row to the ratings table, creating it if absent."""
-    ensure_table(spark, target, S.RATINGS)
-    append_rows(typed_from_raw(spark, raw_path, "ratings"), target)
-    return spark.read.parquet(target)
-
-
 def raw_position(raw: DataFrame) -> DataFrame:
     """Add ``_pos``, the row's 0-based place in file order across all Parquet files.
 

@@ -35,10 +35,6 @@ def _instant(samples: DataFrame, grid: T.Grid, *names: str) -> DataFrame:
     return _with_label(T.instant(_metrics(samples, *names), SERIES, grid), "instance")
 
 
-def _rate(samples: DataFrame, grid: T.Grid, range_s: int, *names: str) -> DataFrame:
-    return _with_label(T.rate(_metrics(samples, *names), SERIES, grid, range_s), "instance")
-
-
 def _of(metric: str, agg=F.max) -> Column:
     """Aggregate of ``value`` over the rows of one metric (NULL when it has none)."""
     return agg(F.when(F.col("metric") == metric, F.col("value")))

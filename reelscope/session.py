@@ -66,11 +66,6 @@ def work_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark) + "/reelscope"
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """Stable folder for one named job's outputs (reruns replace them)."""
-    return f"{work_root(spark)}/{name}"
-
-
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job (never reused, never deleted here)."""
     return f"{work_root(spark)}/{name}/run-{os.getpid()}-{uuid.uuid4().hex[:12]}"

@@ -20,11 +20,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A named Parquet table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def read_raw_parquet(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Raw text rows from Parquet with their file-order position.
 

@@ -1,10 +1,13 @@
 """Catalog SQL: the typed tables as temporary views, for analysts who write SQL.
 
-``register_catalog`` builds the typed tables from a data folder (lazily) and
-registers them as ``movies``, ``credits``, ``keywords``, ``links`` and
-``ratings``; any Spark SQL over them is then planned by Catalyst like the
-DataFrame queries.  Nested columns are real arrays and structs, so lateral
-unnesting is ``LATERAL VIEW explode(...)``.
+``catalog_sql`` runs Spark SQL in which ``{movies}``, ``{credits}``,
+``{keywords}``, ``{links}`` and ``{ratings}`` stand for the typed tables of a
+data folder.  The tables are bound to the statement itself (no shared
+temporary views), so concurrent calls on different folders cannot see each
+other's data, and only the tables a statement names are planned.
+``register_catalog`` registers plain temporary views for interactive use.
+Nested columns are real arrays and structs, so lateral unnesting is
+``LATERAL VIEW explode(...)``.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ GENRE_RATINGS_SQL = """
 SELECT g.name AS genre_name,
        count(*) AS movie_count,
        CAST(round(CAST(avg(m.vote_average) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_rating
-FROM movies m LATERAL VIEW explode(m.genres) x AS g
+FROM {movies} m LATERAL VIEW explode(m.genres) x AS g
 WHERE m.genres IS NOT NULL AND m.vote_count >= 50
 GROUP BY g.name
 HAVING count(*) >= 20
@@ -37,9 +40,10 @@ def register_catalog(spark: SparkSession, data_dir: str, prefix: str = "") -> No
 
 
 def catalog_sql(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
-    """Run Spark SQL over the typed catalog tables of ``data_dir``."""
-    register_catalog(spark, data_dir)
-    return spark.sql(sql)
+    """Run Spark SQL over the typed catalog tables of ``data_dir`` (``{movies}`` etc.)."""
+    tables = {view: typed_from_raw(spark, table_path(data_dir, table), table)
+              for view, table in VIEWS.items() if "{" + view + "}" in sql}
+    return spark.sql(sql, **tables)
 
 
 def genre_ratings_sql(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,32 @@ def _cuts(drawn: DataFrame, id_col: str) -> DataFrame:
         F.col("s").alias("of_source"), "cut", F.col("found.id").alias("extra"))
 
 
+def _plan(documents: DataFrame, weights: list[float], share: float, most: float, seed: int, id_col: str, text_col: str,
+          source_col: str, weight: Column | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sizes of all documents, and per source its rate and where its sample ends."""
+    sized = stored(documents.select(
+        F.col(id_col), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), _weight(weight)), "sizes")
+    sums = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("weight")).alias("weighed"))
+    targets = source_targets(sums, weights, share, most)
+    again = sums.select(F.col("source").alias("of_source"), "weighed")
+    rates = stored(targets.join(again, F.col("source").eqNullSafe(F.col("of_source"))).select(
+        "of_source", "source_size", "target",
+        F.coalesce(F.try_divide("target", "weighed"), F.lit(0.0)).alias("rate")), "mix-rates")
+    return sized, rates, stored(_cuts(_drawn(sized, rates, most, seed, id_col), id_col), "mix-extras")
+
+
+def _weight(weight: Column | None) -> Column:
+    return (F.lit(1.0) if weight is None else F.greatest(weight.cast("double"), F.lit(1e-9))).alias("weight")
+
+
+def _with_copies(rows: DataFrame, rates: DataFrame, cuts: DataFrame, most: float, seed: int, id_col: str) -> DataFrame:
+    """Adds ``copies`` to rows that have an id, a ``source`` and a ``weight``."""
+    more = F.coalesce(F.col("draw") <= F.col("cut"), F.lit(False)) | F.coalesce(F.col(id_col) == F.col("extra"), F.lit(False))
+    return (_drawn(rows, rates, most, seed, id_col)
+            .join(cuts, F.col("source").eqNullSafe(F.col("of_source")), "left")
+            .withColumn("copies", F.col("copies") + more.cast("long")))
+
+
 def mix(documents: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, seed: int = 17,
         id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weight: Column | None = None) -> DataFrame:
     """One row per document: ``id_col``, ``size``, ``source_size``, ``target``, ``taken``, ``copies``.
@@ -99,21 +125,18 @@ def mix(documents: DataFrame, weights: list[float], share: float = 1.5, most: fl
     share one draw.  A null text has size 0, a null source is a source of its own,
     and an empty table gives an empty result.
     """
-    sized = stored(documents.select(
-        F.col(id_col), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
-        (F.lit(1.0) if weight is None else F.greatest(weight.cast("double"), F.lit(1e-9))).alias("weight")), "sizes")
-    sums = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("weight")).alias("weighed"))
-    targets = source_targets(sums, weights, share, most)
-    again = sums.select(F.col("source").alias("of_source"), "weighed")
-    rates = stored(targets.join(again, F.col("source").eqNullSafe(F.col("of_source"))).select(
-        "of_source", "source_size", "target",
-        F.coalesce(F.try_divide("target", "weighed"), F.lit(0.0)).alias("rate")), "mix-rates")
-    drawn = _drawn(sized, rates, most, seed, id_col)
-    cuts = stored(_cuts(drawn, id_col), "mix-extras")
-    more = (F.coalesce(F.col("draw") <= F.col("cut"), F.lit(False)) | F.coalesce(F.col(id_col) == F.col("extra"), F.lit(False))).cast("long")
-    return (drawn.join(cuts, F.col("source").eqNullSafe(F.col("of_source")), "left")
-            .withColumn("copies", F.col("copies") + more)
-            .select(id_col, "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"))
+    sized, rates, cuts = _plan(documents, weights, share, most, seed, id_col, text_col, source_col, weight)
+    return _with_copies(sized, rates, cuts, most, seed, id_col).select(
+        id_col, "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def resample(documents: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, seed: int = 17,
+             id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weight: Column | None = None) -> DataFrame:
+    """The rows of ``documents``, each as often as :func:`mix` takes it.  Texts are not shuffled."""
+    _, rates, cuts = _plan(documents, weights, share, most, seed, id_col, text_col, source_col, weight)
+    rows = documents.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"), _weight(weight))
+    repeated = _with_copies(rows, rates, cuts, most, seed, "id").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies"))))
+    return repeated.where("copy > 0").select("row.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

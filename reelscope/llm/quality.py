@@ -146,18 +146,15 @@ def train(documents: DataFrame, labels: DataFrame, most: int = MOST_LABELS, id_c
     return fit(sorted(found, key=lambda row: (row[1], row[0].tobytes())))
 
 
-def score(documents: DataFrame, model: FactorisationMachine, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``score`` of every row, from its whole text; a null text is scored as an empty one."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def score_column(spark: SparkSession, model: FactorisationMachine, text: Column) -> Column:
+    """The score of a whole text; a null is scored as an empty one."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine = shared.value
-        for batch in batches:
-            found = [machine.score(*_read(text.as_py())) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], [id_col, "score"])
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        return pa.array([shared.value.score(*_read(one.as_py())) for one in texts], pa.float64())
 
-    kind = documents.schema[id_col].dataType.simpleString()
-    return documents.select(id_col, text_col).mapInArrow(scored, f"`{id_col}` {kind}, score double")
+    return scored(text)
 
 
 def held_out(id_col: str) -> Column:
@@ -169,5 +166,6 @@ def scored_documents(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     """The quality score of every document and the verdict at ``threshold``."""
     documents, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     model = train(documents, labels.where(~held_out("doc_id")))
-    return score(documents, model).select(
+    found = documents.select("doc_id", score_column(spark, model, F.col("text")).alias("score"))
+    return found.select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -59,7 +59,8 @@ def _token_to_json(tok: Column) -> Column:
     bare = F.regexp_replace(tok, r"\bNone\b", "null")
     bare = F.regexp_replace(bare, r"\bTrue\b", "true")
     bare = F.regexp_replace(bare, r"\bFalse\b", "false")
-    has_word = tok.contains("None") | tok.contains("True") | tok.contains("False")
+    bare = F.regexp_replace(bare, r",(\s*[\]}])", "$1")
+    has_word = tok.rlike(r",\s*[\]}]") | tok.contains("None") | tok.contains("True") | tok.contains("False")
     return (
         F.when(tok.startswith("'") & plain, F.concat(F.lit('"'), inner, F.lit('"')))
         .when(tok.startswith("'"), F.concat(F.lit('"'), _string_body_to_json(inner, True), F.lit('"')))
@@ -95,11 +96,12 @@ def parse_json_shape(as_json: Column, schema: DataType) -> Column:
     A list is required for an array schema and a dict for a struct schema;
     ``from_json`` would otherwise wrap a lone object into a one-element array.
     """
-    head = F.substring(F.ltrim(as_json), 1, 1)
+    space = F.lit(" \t\r\n")
+    head, tail = F.substring(F.ltrim(as_json, space), 1, 1), F.substring(F.rtrim(as_json, space), -1, 1)
     if isinstance(schema, ArrayType):
-        shape_ok = head == "["
+        shape_ok = (head == "[") & (tail == "]")
     elif isinstance(schema, StructType):
-        shape_ok = head == "{"
+        shape_ok = (head == "{") & (tail == "}")
     else:
         raise TypeError("schema must be an ArrayType or a StructType")
     return F.when(shape_ok, F.from_json(as_json, schema, {"mode": "PERMISSIVE"}))

@@ -20,6 +20,11 @@ def exact_ratio(numerator: Column, denominator: Column, scale: int = 18) -> Colu
     return F.try_divide(numerator.cast(f"decimal(38,{scale})"), denominator.cast(f"decimal(38,{scale})"))
 
 
+def whole_ratio(numerator: Column, denominator: Column) -> Column:
+    """Ratio of two whole numbers to 18 decimals or more, so that close ratios still rank apart."""
+    return F.try_divide(numerator.cast("decimal(20,0)"), denominator.cast("decimal(20,0)"))
+
+
 def ieee_divide(numerator: Column, denominator: Column) -> Column:
     """Floating-point division with IEEE results: x/0 is +-Inf and 0/0 is NaN.
 

@@ -49,8 +49,9 @@ def with_coins(polls: DataFrame) -> DataFrame:
 
 
 def _num(field: Column) -> Column:
-    """A coin field as a number; absent or non-numeric gives NULL."""
-    return field.try_cast("double")
+    """A coin field as a finite number; absent, non-numeric, NaN or infinite gives NULL."""
+    number = field.try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def snapshots(polls: DataFrame, coins: list[str] = TRACKED_COINS) -> DataFrame:

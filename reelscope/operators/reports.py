@@ -39,12 +39,11 @@ def grouped_histogram(df: DataFrame, group: str, value: str, bins: int = 20) ->
         )
         .withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
     )
-    # Bounds hold one row per group: small next to the rows being binned.
     keyed = bounds.withColumnRenamed(group, "_g")
     binned = (
         df.filter(F.col(value).isNotNull())
-        .join(F.broadcast(keyed), F.col(group).eqNullSafe(F.col("_g")))
-        .select(group, F.least(F.floor((F.col(value) - F.col("_lo")) / F.col("_w")) + 1, F.lit(bins))
+        .join(keyed, F.col(group).eqNullSafe(F.col("_g")))
+        .select(group, F.least(F.floor((F.col(value) - F.col("_lo")) * bins / (F.col("_hi") - F.col("_lo"))) + 1, F.lit(bins))
                 .cast("int").alias("bin"))
         .groupBy(group, "bin")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -80,7 +79,7 @@ def column_scale(df: DataFrame, row_key: str, columns: list[str]) -> DataFrame:
     lower = F.when(mid - lo == 0, F.lit(0.5)).otherwise(0.5 * (v - lo) / (mid - lo))
     upper = F.when(hi - mid == 0, F.lit(0.5)).otherwise(0.5 + 0.5 * (v - mid) / (hi - mid))
     return (
-        cells.join(F.broadcast(stats), "column")
+        cells.join(stats, "column")
         .select(row_key, "column", "value", "lo", "mid", "hi", F.when(v <= mid, lower).otherwise(upper).alias("position"))
     )
 
@@ -89,7 +88,7 @@ def column_extremes(df: DataFrame, row_key: str, columns: list[str]) -> DataFram
     """Flag each numeric cell equal to its column's minimum or maximum, ties included."""
     cells = _cells(df, row_key, columns)
     stats = cells.groupBy("column").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
-    return cells.join(F.broadcast(stats), "column").select(
+    return cells.join(stats, "column").select(
         row_key, "column", "value", (F.col("value") == F.col("_lo")).alias("is_min"),
         (F.col("value") == F.col("_hi")).alias("is_max"))
 

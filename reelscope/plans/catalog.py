@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.functions.numeric import decade_label, exact_ratio, month_name_padded, round_half_away
+from reelscope.functions.numeric import decade_label, exact_ratio, month_name_padded, round_half_away, whole_ratio
 
 MONEY = "decimal(38,0)"
 
@@ -109,7 +109,7 @@ def top_grossing(movies: DataFrame, k: int = 10) -> DataFrame:
 
 def top_roi(movies: DataFrame, k: int = 15, min_budget: int = 1_000_000) -> DataFrame:
     """Highest revenue/budget ratios among budgets above ``min_budget``."""
-    ratio = exact_ratio(F.col("revenue"), F.col("budget"))
+    ratio = whole_ratio(F.col("revenue"), F.col("budget"))
     return (
         movies.filter((F.col("budget") > min_budget) & (F.col("revenue") > F.col("budget")))
         .orderBy(ratio.desc(), F.col("id"))
@@ -300,7 +300,7 @@ def company_ratings(movies: DataFrame, credits: DataFrame, k: int = 15, min_movi
         .groupBy("company_name")
         .agg(
             F.count(F.lit(1)).alias("movie_count"),
-            F.avg("vote_average").alias("_mean"),
+            F.avg(F.col("vote_average").cast("decimal(20,10)")).alias("_mean"),
             _money_mean(F.col("revenue")).alias("_revenue"),
         )
         .filter((F.col("movie_count") >= min_movies) & (F.col("_mean") > 0))

@@ -100,4 +100,4 @@ def raw_position(raw: DataFrame) -> DataFrame:
     counts = raw.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_file", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    return raw.join(F.broadcast(offsets), "_file").withColumn("_pos", F.col("_offset") + F.col("_row")).drop("_offset")
+    return raw.join(offsets, "_file").withColumn("_pos", F.col("_offset") + F.col("_row")).drop("_offset")

@@ -302,7 +302,7 @@ def target_health(samples: DataFrame, targets: DataFrame, lookback_s: int = 300)
     """Per configured target: time of its last sample and whether its ``up`` series is 1 now."""
     now = samples.agg(F.max("ts")).scalar()
     tagged = samples.withColumn("instance", label_value(F.col("labels"), "instance"))
-    last = tagged.filter(F.col("metric") != "up").groupBy("instance").agg(F.max("ts").alias("last_sample"))
+    last = tagged.filter((F.col("metric") != "up") & ~F.isnan("value")).groupBy("instance").agg(F.max("ts").alias("last_sample"))
     window_start = now - F.expr(f"INTERVAL {lookback_s} SECONDS")
     up = (
         tagged.filter((F.col("metric") == "up") & ~F.isnan("value") & (F.col("ts") > window_start)

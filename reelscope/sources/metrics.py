@@ -36,12 +36,11 @@ def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, ts_col: str = "ts", mode: str = "errorifexists") -> None:
     """Store samples partitioned by UTC day and metric (a new store, or ``mode="append"``).
 
-    Rows are clustered by the partition columns first, so each task writes a
-    few large files per (day, metric) instead of one small file per task and
-    partition.
+    Rows are clustered by the partition columns first, so that a day of a metric
+    lies in a few large files.  A metric with very many rows is split over tasks.
     """
     out = df.withColumn("day", utc_day(F.col(ts_col)))
-    (out.repartition("day", "metric").write.mode(mode).partitionBy("day", "metric").parquet(path))
+    (out.hint("rebalance", F.col("day"), F.col("metric")).write.mode(mode).partitionBy("day", "metric").parquet(path))
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType, first_day: str | None = None,

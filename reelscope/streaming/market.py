@@ -20,17 +20,14 @@ def poll_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(stream_source(spark, source))
 
 
-def sample_stream(polls: DataFrame, copies_within: str = "7 days") -> DataFrame:
-    """Samples of a poll stream, each poll converted once.
-
-    A re-landed copy of a poll is dropped when it arrives within
-    ``copies_within`` (event time) of the newest poll seen; the watermark lets
-    the de-duplication state forget older polls.  The state is one poll id
-    per poll, so a wide window is cheap, and an original that lands late
-    within it is still converted.
+def sample_stream(polls: DataFrame) -> DataFrame:
+    """Samples of a poll stream, each poll converted once, however late it or a copy of it lands.
+
+    The stream remembers the id of every poll it has converted: one number per
+    poll, which grows with the feed.  A watermark would bound that state, but it
+    would also drop late polls without a trace.
     """
-    distinct = polls.withWatermark("polled_at", copies_within).dropDuplicates(["poll_id", "polled_at"])
-    return M.samples(distinct, dedupe=False)
+    return M.samples(polls.dropDuplicates(["poll_id"]), dedupe=False)
 
 
 def latest_gauges(polls: DataFrame) -> DataFrame:

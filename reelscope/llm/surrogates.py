@@ -27,6 +27,8 @@ KINDS = {
     "woman": rf"\b(?:{WOMEN})\.? \p{{Lu}}\p{{Ll}}{{1,20}}(?: \p{{Lu}}\p{{Ll}}{{1,20}})?\b",
 }
 ENTITY = "|".join(KINDS.values())
+#: What every entity has part of; a text without it need not be searched.
+HINT = rf"[0-9@]|\b(?:{MEN}|{WOMEN})\b"
 #: Made-up given names by kind and script.
 GIVEN = {
     "man": {"latin": "Alden Bruno Carlo Dorian Edgar Felix Gavin Hugo Ivo Jonas", "cyrillic": "Антон Борис Вадим Глеб Денис Егор Захар Илья",
@@ -141,23 +143,26 @@ def pseudonymise(documents: DataFrame, key: str, id_col: str = "doc_id", text_co
     cannot be traced back.  A null text stays null.  Rows may repeat.
     """
     text, pattern = F.col(text_col), F.lit(ENTITY)
-    found = documents.select(text_col).where(text.rlike(ENTITY)).select(
+    has_entity = F.coalesce(text.rlike(HINT) & text.rlike(ENTITY), F.lit(False))
+    found = documents.select(text_col).where(has_entity).select(
         F.explode(F.regexp_extract_all(text, pattern, F.lit(0))).alias("mention")).groupBy("mention").count().drop("count")
     kinds = found.withColumn("kind", kind_of(F.col("mention")))
     mentions = stored(kinds.withColumn("identity", identity(F.col("kind"), F.col("mention"))), "mentions")
     replacements = stored(_distinct_surrogates(mentions, key), "replacements")
 
-    hit = documents.where(text.rlike(ENTITY)).select(F.col(id_col).alias("i"), F.xxhash64(text_col).alias("h"), text.alias("t"))
-    spots = hit.select("i", "h", F.posexplode(F.regexp_extract_all("t", pattern, F.lit(0))).alias("at", "mention"))
+    hit = documents.where(has_entity)
+    spots = hit.select(F.col(id_col).alias("i"), F.xxhash64(text_col).alias("h"),
+                       F.posexplode(F.regexp_extract_all(text, pattern, F.lit(0))).alias("at", "mention"))
     spots = spots.distinct().join(replacements, "mention")
     by_text = stored(spots.groupBy("i", "h").agg(F.transform(
         F.sort_array(F.collect_list(F.struct("at", "replacement"))), lambda s: s["replacement"]).alias("new")), "replaced")
-    joined = documents.join(by_text, F.col(id_col).eqNullSafe(F.col("i")) & (F.xxhash64(text_col) == F.col("h")), "left")
+    joined = hit.join(by_text, F.col(id_col).eqNullSafe(F.col("i")) & (F.xxhash64(text_col) == F.col("h")))
     between = F.split(text, ENTITY, -1)
     rebuilt = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.try_element_at("new", i + 1), F.lit("")))), "")
-    changed = F.when(F.col("new").isNull(), text).otherwise(rebuilt).alias(text_col)
-    return joined.select(*(changed if c == text_col else F.col(f"`{c}`") for c in documents.columns),
-                         F.coalesce(F.size("new"), F.lit(0)).cast("long").alias("n_entities"))
+    # Only texts with entities are shuffled to meet their surrogates.
+    changed = joined.select(*(rebuilt.alias(c) if c == text_col else F.col(f"`{c}`") for c in documents.columns),
+                            F.size("new").cast("long").alias("n_entities"))
+    return changed.unionByName(documents.where(~has_entity).withColumn("n_entities", F.lit(0).cast("long")))
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:

@@ -110,7 +110,7 @@ def ngram_counts(documents: DataFrame, text_col: str = "text", lang_col: str = "
 
         def flush() -> Iterator[pa.RecordBatch]:
             for language, (grams, n) in found.items():
-                yield pa.RecordBatch.from_arrays([pa.array([language] * len(grams)), pa.array(grams.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array([language] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
             found.clear()
 
         for batch in (part for whole in batches for part in _slices(whole, 0)):
@@ -172,13 +172,13 @@ class NgramModel:
     """Log probabilities in sorted arrays of n-gram addresses."""
 
     def __init__(self, rows: DataFrame):
-        found = rows.toPandas().sort_values(["order", "slot"])
         self._known, self._rest = {}, {}
         for order in range(1, ORDER + 1):
-            part = found[found["order"] == order]
             for into, name in ((self._known, "log_p"), (self._rest, "log_rest")):
-                own = part[part[name].notna()]
-                into[order] = own["slot"].to_numpy(np.uint32), own[name].to_numpy(np.float32)
+                part = rows.where((F.col("order") == order) & F.col(name).isNotNull()).select("slot", F.col(name).cast("float")).toArrow()
+                slots = part["slot"].to_numpy()
+                place = np.argsort(slots)
+                into[order] = slots[place].astype(np.uint32), part[name].to_numpy()[place]
 
     @staticmethod
     def _look_up(arrays: tuple[np.ndarray, np.ndarray], slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -268,7 +268,7 @@ def judge(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     (the median distance from the median).  A null text has no words.
     """
     counts = stored(ngram_counts(documents, text_col, lang_col), "ngram-counts")
-    model = NgramModel(model_table(counts))
+    model = NgramModel(stored(model_table(counts), "ngram-model"))
     found = measures(documents, model, id_col, text_col, lang_col)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     found = stored(found.withColumn("base_failed", failed), "text-measures")

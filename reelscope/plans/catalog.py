@@ -10,6 +10,8 @@ chosen for scale:
 * a join used only to require a credits row is a left-semi join;
 * distinct cast names are counted with array functions inside each row, so
   the cast is never exploded and re-grouped;
+* no filter tests a parsed column: Catalyst would copy the whole parser below
+  the filter and parse twice.  Such tests happen while unnesting or aggregating;
 * top-k ends in ``orderBy().limit()``, which Spark runs as a per-task top-k
   followed by one small merge, always with a unique tie-breaker.
 
@@ -119,15 +121,25 @@ def top_roi(movies: DataFrame, k: int = 15, min_budget: int = 1_000_000) -> Data
     )
 
 
+def _unnest(df: DataFrame, array: Column, *keep: str | Column) -> DataFrame:
+    """One row per element of ``array``, as ``_e`` (NULL or empty arrays give none).
+
+    A plain ``explode`` makes Catalyst test the array in a filter of its own,
+    with a second copy of the parser; the outer form leaves the test to the
+    element's position.
+    """
+    return df.select(*keep, F.posexplode_outer(array).alias("_pos", "_e")).filter("_pos IS NOT NULL").drop("_pos")
+
+
 def _explode_names(movies: DataFrame, array_col: str, out: str, *keep: str) -> DataFrame:
-    """One row per element of ``array_col`` (NULL or empty arrays give none)."""
-    return movies.select(*keep, F.explode(array_col).alias("_e")).select(*keep, F.col("_e.name").alias(out))
+    """One row per element of ``array_col``, with the element's name as ``out``."""
+    return _unnest(movies, F.col(array_col), *keep).select(*keep, F.col("_e.name").alias(out))
 
 
 def genre_ratings(movies: DataFrame, min_votes: int = 50, min_movies: int = 20) -> DataFrame:
     """Mean critic rating per genre over well-voted movies, for common genres."""
     rows = _explode_names(
-        movies.filter(F.col("genres").isNotNull() & (F.col("vote_count") >= min_votes)),
+        movies.filter(F.col("vote_count") >= min_votes),
         "genres", "genre_name", "id", "vote_average")
     return (
         rows.groupBy("genre_name")
@@ -167,7 +179,7 @@ def monthly_releases(movies: DataFrame) -> DataFrame:
 def company_revenue(movies: DataFrame, k: int = 15, min_movies: int = 5) -> DataFrame:
     """Top production companies by total revenue over companies with enough earning movies."""
     rows = _explode_names(
-        movies.filter((F.col("revenue") > 0) & F.col("production_companies").isNotNull()),
+        movies.filter(F.col("revenue") > 0),
         "production_companies", "company_name", "revenue", "vote_average")
     return (
         rows.groupBy("company_name")
@@ -264,13 +276,15 @@ def top_keywords(movies: DataFrame, keywords: DataFrame, k: int = 20) -> DataFra
 
 def collection_stats(movies: DataFrame, min_movies: int = 2) -> DataFrame:
     """Movie series with ``min_movies`` or more movies: count, mean rating, total revenue."""
+    in_series = F.col("_in_series")
     return (
-        movies.filter(F.col("belongs_to_collection").isNotNull())
-        .groupBy(F.col("belongs_to_collection.name").alias("collection_name"))
+        movies.select(F.col("belongs_to_collection").isNotNull().alias("_in_series"),
+                      F.col("belongs_to_collection.name").alias("collection_name"), "vote_average", "revenue")
+        .groupBy("collection_name")
         .agg(
-            F.count(F.lit(1)).alias("movies_in_collection"),
-            round_half_away(F.avg("vote_average"), 2).alias("avg_collection_rating"),
-            _money_sum(F.col("revenue")).alias("total_collection_revenue"),
+            F.count_if(in_series).alias("movies_in_collection"),
+            round_half_away(F.avg(F.when(in_series, F.col("vote_average"))), 2).alias("avg_collection_rating"),
+            _money_sum(F.when(in_series, F.col("revenue"))).alias("total_collection_revenue"),
         )
         .filter(F.col("movies_in_collection") >= min_movies)
         .orderBy(F.col("total_collection_revenue").desc_nulls_first(), F.col("collection_name").asc_nulls_last())
@@ -280,7 +294,7 @@ def collection_stats(movies: DataFrame, min_movies: int = 2) -> DataFrame:
 def high_budget_genres(movies: DataFrame, credits: DataFrame, k: int = 8, min_budget: int = 50_000_000,
                        min_movies: int = 5) -> DataFrame:
     """Genre mix of high-budget movies with credits: the ``k`` most common genres."""
-    base = _with_credits(movies.filter((F.col("budget") > min_budget) & F.col("genres").isNotNull()), credits)
+    base = _with_credits(movies.filter(F.col("budget") > min_budget), credits)
     return (
         _explode_names(base, "genres", "genre_name", "id")
         .groupBy("genre_name")
@@ -293,8 +307,7 @@ def high_budget_genres(movies: DataFrame, credits: DataFrame, k: int = 8, min_bu
 
 def company_ratings(movies: DataFrame, credits: DataFrame, k: int = 15, min_movies: int = 3) -> DataFrame:
     """Top production companies by mean critic rating over companies with enough rated movies."""
-    base = _with_credits(
-        movies.filter((F.col("vote_average") > 0) & F.col("production_companies").isNotNull()), credits)
+    base = _with_credits(movies.filter(F.col("vote_average") > 0), credits)
     return (
         _explode_names(base, "production_companies", "company_name", "vote_average", "revenue")
         .groupBy("company_name")
@@ -321,21 +334,20 @@ def top_actors(movies: DataFrame, credits: DataFrame, k: int = 12, min_rating: f
     a weight: rows = sum of weights, the mean rating is weighted the same way,
     and the genre names come from the movies' genre lists.
     """
-    rated = movies.filter(
-        (F.col("vote_average") >= min_rating) & (F.col("vote_count") >= min_votes) & (F.size("genres") > 0)
-    ).select("id", "vote_average", F.size("genres").alias("_n"),
-             F.filter(F.col("genres.name"), lambda g: g.isNotNull()).alias("_names"))
+    # Movies without genres weigh nothing, so they need no filter.
+    rated = movies.filter((F.col("vote_average") >= min_rating) & (F.col("vote_count") >= min_votes)).select(
+        "id", "vote_average", F.greatest(F.size("genres"), F.lit(0)).alias("_n"),
+        F.filter(F.col("genres.name"), lambda g: g.isNotNull()).alias("_names"))
     cast_rows = (
-        rated.join(credits.select("id", "cast"), "id", "inner")
-        .select("vote_average", "_n", "_names", F.explode("cast").alias("_c"))
-        .select(F.col("_c.name").alias("actor_name"), "vote_average", "_n", "_names")
+        _unnest(rated.join(credits.select("id", "cast"), "id", "inner"), F.col("cast"), "vote_average", "_n", "_names")
+        .select(F.col("_e.name").alias("actor_name"), "vote_average", "_n", "_names")
         .filter(F.col("actor_name").isNotNull())
     )
     return (
         cast_rows.groupBy("actor_name")
         .agg(
             F.sum("_n").alias("high_rated_movies"),
-            (F.sum(F.col("vote_average").cast("decimal(20,10)") * F.col("_n")) / F.sum("_n")).alias("_mean"),
+            F.try_divide(F.sum(F.col("vote_average").cast("decimal(20,10)") * F.col("_n")), F.sum("_n")).alias("_mean"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_set("_names")))).alias("_genres"),
         )
         .filter(F.col("high_rated_movies") >= min_rows)
@@ -392,11 +404,11 @@ def budget_vs_revenue(movies: DataFrame, credits: DataFrame, k: int = 200, min_m
         & (F.col("vote_count") >= min_votes) & (F.col("vote_average") > 0)
     ).select("id", "budget", "revenue", "vote_average", "title", "genres")
     sized = base.join(credits.select("id", _distinct_cast_names(F.col("cast")).alias("cast_size")), "id", "inner")
+    shown = ["id", "budget", "revenue", "vote_average", "title", "cast_size"]
     return (
-        sized.filter(F.col("cast_size") >= min_cast)
-        .select("id", "budget", "revenue", "vote_average", "title", "cast_size", F.explode("genres").alias("_g"))
+        _unnest(sized, F.when(F.col("cast_size") >= min_cast, F.col("genres")), *shown)
         .select("id", "budget", "revenue", "vote_average", "title",
-                F.col("cast_size").cast("bigint").alias("cast_size"), F.col("_g.name").alias("primary_genre"))
+                F.col("cast_size").cast("bigint").alias("cast_size"), F.col("_e.name").alias("primary_genre"))
         .orderBy(F.col("revenue").desc(), F.col("id"), F.col("primary_genre").asc_nulls_first())
         .limit(k)
     )
@@ -411,13 +423,15 @@ def genre_timeline(movies: DataFrame, credits: DataFrame, genres: list[str] = TI
         year.between(first_year, last_year) & (F.col("budget") > min_money) & (F.col("revenue") > min_money)
         & (F.col("vote_count") >= min_votes)
     )
-    cast = credits.filter(F.size("cast") > 0).select("id", _distinct_cast_names(F.col("cast")).alias("cast_size"))
+    cast = credits.select("id", (F.size("cast") > 0).alias("_has_cast"),
+                          _distinct_cast_names(F.col("cast")).alias("cast_size"))
     wanted = F.array(*[F.lit(g) for g in genres])
     distinct_genres = F.array_intersect(F.array_distinct(F.col("genres.name")), wanted)
+    shown = ["budget", "revenue", "vote_average", "vote_count", "popularity", "title", "runtime"]
     return (
-        base.join(cast, "id", "inner")
-        .select("id", year.alias("release_year"), F.explode(distinct_genres).alias("genre_name"), "budget",
-                "revenue", "vote_average", "vote_count", "popularity", "title", "runtime",
+        _unnest(base.join(cast, "id", "inner"), F.when(F.col("_has_cast"), distinct_genres),
+                "id", year.alias("release_year"), *shown, "cast_size")
+        .select("id", "release_year", F.col("_e").alias("genre_name"), *shown,
                 F.col("cast_size").cast("bigint").alias("cast_size"))
         .orderBy("release_year", "id", "genre_name")
     )

@@ -25,8 +25,8 @@ GENRE_RATINGS_SQL = """
 SELECT g.name AS genre_name,
        count(*) AS movie_count,
        CAST(round(CAST(avg(m.vote_average) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_rating
-FROM {movies} m LATERAL VIEW explode(m.genres) x AS g
-WHERE m.genres IS NOT NULL AND m.vote_count >= 50
+FROM {movies} m LATERAL VIEW OUTER posexplode(m.genres) x AS pos, g
+WHERE x.pos IS NOT NULL AND m.vote_count >= 50
 GROUP BY g.name
 HAVING count(*) >= 20
 ORDER BY avg_rating DESC, genre_name

@@ -72,3 +72,12 @@ def test_report_manifest_counts_every_dataset(spark, data_root):
     c = catalog_jobs.catalog(spark, data_dir)
     expected = {name: build(c.movies, c.credits).count() for name, build in catalog_jobs.REPORT_DATASETS}
     assert manifest == expected
+
+
+@pytest.mark.parametrize("name", [
+    "genre_ratings", "company_revenue", "top_keywords", "collection_stats", "high_budget_genres", "company_ratings",
+    "top_actors", "runtime_by_genre", "budget_vs_revenue", "genre_timeline", "timeline_frames", "grouped_histogram"])
+def test_nested_text_is_parsed_once(spark, data_root, name):
+    plan = getattr(catalog_jobs, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+    assert filters and not any("from_json" in f or "regexp_extract_all" in f or "__j_" in f for f in filters)

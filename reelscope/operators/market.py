@@ -4,8 +4,9 @@ A poll row holds one HTTP exchange with the market API.  Bodies are parsed
 once with ``from_json`` against a schema whose fields are all text, so a
 number, a quoted number or junk in any field is handled by one ``try_cast``;
 a truncated or non-array body parses to NULL and simply yields no coins.
-Re-landed copies of a poll (same ``poll_id``) are dropped with an aggregate
-that has a map-side partial step, so copies collapse before any shuffle.
+Re-landed copies of a poll (same ``poll_id``) are dropped after parsing, with
+an aggregate that has a map-side partial step: copies collapse before the
+shuffle, which carries the parsed values in use and no response bodies.
 """
 
 from __future__ import annotations
@@ -56,8 +57,8 @@ def _num(field: Column) -> Column:
 
 def snapshots(polls: DataFrame, coins: list[str] = TRACKED_COINS) -> DataFrame:
     """One row per successful poll and chosen coin, with its 1-based place in the response."""
-    ok = with_coins(distinct_polls(polls)).filter("_up")
-    rows = ok.select("poll_id", "exporter", "polled_at", F.posexplode("_coins").alias("_pos", "_c"))
+    parsed = distinct_polls(with_coins(polls).select("poll_id", "exporter", "polled_at", "_coins"))
+    rows = parsed.select("poll_id", "exporter", "polled_at", F.posexplode_outer("_coins").alias("_pos", "_c"))
     return rows.filter(F.col("_c.id").isin(coins)).select(
         "poll_id", "exporter", "polled_at",
         (F.col("_pos") + 1).cast("int").alias("position"),
@@ -97,7 +98,7 @@ def coin_gauges(c: Column) -> list[tuple[str, Column]]:
     ]
 
 
-def samples(polls: DataFrame, dedupe: bool = True) -> DataFrame:
+def samples(polls: DataFrame, dedupe: bool = True, gauges: list[str] | None = None) -> DataFrame:
     """Metric samples of every poll: exporter health plus fifteen gauges per coin.
 
     Columns ``metric, exporter, coin, symbol, endpoint, ts, value``; label
@@ -105,10 +106,11 @@ def samples(polls: DataFrame, dedupe: bool = True) -> DataFrame:
     emits no sample.  Health and coin gauges are unpivoted with one
     ``explode`` of an array of ``(metric, labels, value)`` structs, so every
     poll is read and de-duplicated once.  ``dedupe=False`` skips the copy
-    removal for callers that de-duplicate themselves (streams do it with a
-    watermark so their state stays bounded).
+    removal for callers that de-duplicate themselves, or that count equal
+    samples of a series once anyway, as the grid operators do.  With ``gauges``
+    (names without the prefix) only those coin gauges are built.
     """
-    p = with_coins(distinct_polls(polls) if dedupe else polls)
+    p = with_coins(polls)
     null = F.lit(None).cast("string")
     health = F.array(
         F.struct(F.lit(EXPORTER_PREFIX + "up").alias("metric"), null.alias("coin"), null.alias("symbol"),
@@ -125,12 +127,14 @@ def samples(polls: DataFrame, dedupe: bool = True) -> DataFrame:
         return F.array(*[
             F.struct(F.lit(COIN_PREFIX + name).alias("metric"), c["id"].alias("coin"),
                      F.coalesce(c["symbol"], F.lit("")).alias("symbol"), null.alias("endpoint"), value.alias("value"))
-            for name, value in coin_gauges(c)
+            for name, value in coin_gauges(c) if gauges is None or name in gauges
         ])
 
-    no_coins = F.slice(health, 1, 0)
-    coin_rows = F.coalesce(F.flatten(F.transform("_coins", per_coin)), no_coins)
-    rows = p.select("exporter", F.col("polled_at").alias("ts"), F.explode(F.concat(health, coin_rows)).alias("_s"))
+    coin_rows = F.flatten(F.transform("_coins", per_coin))
+    if gauges is None:
+        coin_rows = F.concat(health, F.coalesce(coin_rows, F.slice(health, 1, 0)))
+    read = p.select("poll_id", "exporter", F.col("polled_at").alias("ts"), coin_rows.alias("_all"))
+    rows = (distinct_polls(read) if dedupe else read).select("exporter", "ts", F.explode_outer("_all").alias("_s"))
     return rows.filter(F.col("_s.value").isNotNull()).select(
         F.col("_s.metric").alias("metric"), "exporter", F.col("_s.coin").alias("coin"),
         F.col("_s.symbol").alias("symbol"), F.col("_s.endpoint").alias("endpoint"), "ts",

@@ -37,12 +37,14 @@ class Grid:
     """Evaluation times ``start, start + step, ..., end`` in epoch microseconds.
 
     ``start`` and ``end`` are columns (usually scalar subqueries over the
-    input's time range) or literals.
+    input's time range) or literals.  ``span_us`` holds literal bounds, which
+    the operators turn into a time filter on the scan.
     """
 
     start_us: Column
     end_us: Column
     step_s: int
+    span_us: tuple[int, int] | None = None
 
 
 def grid_over(df: DataFrame, ts_col: str, step_s: int) -> Grid:
@@ -60,11 +62,24 @@ def grid_over(df: DataFrame, ts_col: str, step_s: int) -> Grid:
 
 def fixed_grid(start_us: int, end_us: int, step_s: int) -> Grid:
     """Grid with literal bounds (already aligned to the step)."""
-    return Grid(F.lit(start_us).cast("bigint"), F.lit(end_us).cast("bigint"), step_s)
+    return Grid(F.lit(start_us).cast("bigint"), F.lit(end_us).cast("bigint"), step_s, (start_us, end_us))
 
 
-def prepare(samples: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep the key columns, epoch micros ``_ts`` and ``value``; drop NaN and NULL values."""
+def grid_between(start_us: int, end_us: int, step_s: int) -> Grid:
+    """Grid of every multiple of the step within two literal times, ends included."""
+    step_us = step_s * US
+    return fixed_grid(-(-start_us // step_us) * step_us, end_us // step_us * step_us, step_s)
+
+
+def prepare(samples: DataFrame, keys: list[str], grid: Grid, range_s: int) -> DataFrame:
+    """Keep the key columns, epoch micros ``_ts`` and ``value``; drop NaN and NULL values.
+
+    With literal grid bounds, only samples that some window can hold are read.
+    """
+    if grid.span_us is not None:
+        first, last = grid.span_us
+        samples = samples.filter((F.col("ts") > F.timestamp_micros(F.lit(first - range_s * US)))
+                                 & (F.col("ts") <= F.timestamp_micros(F.lit(last))))
     return samples.select(*keys, F.unix_micros(F.col("ts")).alias("_ts"), F.col("value").cast("double").alias("value")) \
         .filter(F.col("value").isNotNull() & ~F.isnan("value"))
 
@@ -137,7 +152,7 @@ def _merge_windows(per_bucket: DataFrame, keys: list[str], range_s: int, grid: G
 def instant(samples: DataFrame, keys: list[str], grid: Grid, lookback_s: int = 300) -> DataFrame:
     """Newest sample value of each series within ``(t - lookback, t]`` at every grid time."""
     _check(lookback_s, grid)
-    s = prepare(samples, keys)
+    s = prepare(samples, keys, grid, lookback_s)
     # max_by keeps fixed-width buffers, so both steps run as hash aggregates.
     newest = s.groupBy(*keys, _bucket(grid.step_s).alias("_b")).agg(
         F.max("_ts").alias("_nt"), F.max_by("value", "_ts").alias("_nv"))
@@ -160,7 +175,7 @@ def over_time(samples: DataFrame, keys: list[str], grid: Grid, range_s: int,
     one column per requested statistic (``value`` when only one is asked for).
     """
     _check(range_s, grid)
-    s = prepare(samples, keys)
+    s = prepare(samples, keys, grid, range_s)
     if set(aggs) <= {"min", "max"}:
         # Repeated copies cannot change an extreme: plain hash aggregates suffice.
         per_bucket = s.groupBy(*keys, _bucket(grid.step_s).alias("_b")).agg(
@@ -217,7 +232,7 @@ def rate(samples: DataFrame, keys: list[str], grid: Grid, range_s: int) -> DataF
     range.
     """
     _check(range_s, grid)
-    s = prepare(samples, keys)
+    s = prepare(samples, keys, grid, range_s)
     buckets = _distinct_bucket_samples(s, keys, grid.step_s).select(
         *keys, "_b",
         F.struct(
@@ -254,25 +269,47 @@ def extrapolated_rate(range_s: int) -> Column:
 
 
 def rate_expression(t_us: Column, t0_us: Column, v0: Column, t1_us: Column, v1: Column, n: Column, resets: Column,
-                    range_s: int) -> Column:
+                    range_s: int | Column) -> Column:
     """Extrapolated per-second rate of a window ending at ``t_us`` from its first and
-    last samples, sample count and reset correction (NULL when it cannot be computed)."""
-    t_end = t_us / F.lit(float(US))
-    t0 = t0_us / F.lit(float(US))
-    t1 = t1_us / F.lit(float(US))
+    last samples, sample count and reset correction (NULL when it cannot be computed).
+
+    Times are subtracted as whole microseconds, so a window's rate does not
+    depend on its date.
+    """
+    micros = F.lit(float(US))
+    length = (range_s if isinstance(range_s, Column) else F.lit(range_s)).cast("double")
     delta = v1 - v0 + resets
-    span = t1 - t0
-    gap = span / (n - 1)
-    head = t0 - (t_end - F.lit(float(range_s)))
+    span = (t1_us - t0_us) / micros
+    gap = span / F.nullif(n - 1, F.lit(0))
+    head = length - (t_us - t0_us) / micros
     head = F.when(head >= gap * 1.1, gap / 2).otherwise(head)
     head = F.when((delta > 0) & (v0 >= 0), F.least(head, span * v0 / delta)).otherwise(head)
-    tail = t_end - t1
+    tail = (t_us - t1_us) / micros
     tail = F.when(tail >= gap * 1.1, gap / 2).otherwise(tail)
-    return F.when((n >= 2) & (span > 0), delta * (span + head + tail) / (span * F.lit(float(range_s))))
+    return F.when((n >= 2) & (span > 0), delta * (span + head + tail) / (span * length))
 
 
-def rate_of_points(points: Column, t_us: Column, range_s: int) -> Column:
+def rate_of_points(points: Column, t_us: Column, range_s: int | Column) -> Column:
     """Rate of a window from its samples as a time-sorted array of ``(_ts, value)`` structs."""
     first, last = _first(points), _last(points)
     return rate_expression(t_us, first["_ts"], first["value"], last["_ts"], last["value"],
                            F.size(points), _resets(points, lambda a: a["value"], lambda b: b["value"]), range_s)
+
+
+def window_rates(windows: DataFrame) -> DataFrame:
+    """Rate of every row of ``(window_id, ends_at, range_seconds, samples)``, each one window of a counter.
+
+    ``samples`` is a list of ``(ts, value)`` in any order.  Elements outside
+    ``(ends_at - range, ends_at]``, without a time or without a number are
+    ignored, and copies with one time count once.  Fewer than two samples, or
+    no list, give a NULL rate.
+    """
+    end, length = F.unix_micros("ends_at"), F.col("range_seconds") * US
+    points = F.transform("samples", lambda x: F.struct(F.unix_micros(x["ts"]).alias("_ts"), x["value"].alias("value")))
+    inside = F.filter(points, lambda x: (x["_ts"] > end - length) & (x["_ts"] <= end) & x["value"].isNotNull()
+                      & ~F.isnan(x["value"]))
+    ordered = windows.select("window_id", end.alias("_end"), "range_seconds", F.array_sort(inside).alias("_all"))
+    once = ordered.withColumn("_points", F.filter(
+        "_all", lambda x, i: (i == 0) | (F.get("_all", i - 1)["_ts"] != x["_ts"])))
+    rate_value = rate_of_points(F.col("_points"), F.col("_end"), F.col("range_seconds"))
+    return once.select("window_id", F.when(F.size("_points") >= 2, rate_value).alias("rate"))

@@ -17,6 +17,7 @@ from reelscope.plans import catalog as Q
 from reelscope.plans import loading as L
 from reelscope.session import fresh_dir
 from reelscope.sources.raw import table_path
+from reelscope.sources.tables import read_table
 
 
 class Catalog:
@@ -55,7 +56,7 @@ class StoredCatalog(Catalog):
     """
 
     def _typed(self, name: str) -> DataFrame:
-        return self._spark.read.parquet(f"{self._data_dir.rstrip('/')}/{name}")
+        return read_table(self._spark, f"{self._data_dir.rstrip('/')}/{name}")
 
 
 def catalog(spark: SparkSession, data_dir: str) -> Catalog:
@@ -74,28 +75,28 @@ def ingest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw movie rows into a typed movie table keyed by id; rejects go to quarantine."""
     out = fresh_dir(spark, "ingest")
     L.load_table(spark, table_path(data_dir, "movies_metadata"), "movies_metadata", out)
-    return spark.read.parquet(f"{out}/movies_metadata")
+    return read_table(spark, f"{out}/movies_metadata")
 
 
 def ingest_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw credit rows into a typed table of cast and crew lists per movie id."""
     out = fresh_dir(spark, "ingest")
     L.load_table(spark, table_path(data_dir, "credits"), "credits", out)
-    return spark.read.parquet(f"{out}/credits")
+    return read_table(spark, f"{out}/credits")
 
 
 def ingest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw keyword rows into a typed table of keyword lists per movie id."""
     out = fresh_dir(spark, "ingest")
     L.load_table(spark, table_path(data_dir, "keywords"), "keywords", out)
-    return spark.read.parquet(f"{out}/keywords")
+    return read_table(spark, f"{out}/keywords")
 
 
 def ingest_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw link rows into a typed table mapping rating-site ids to catalog ids."""
     out = fresh_dir(spark, "ingest")
     L.load_table(spark, table_path(data_dir, "links"), "links", out)
-    return spark.read.parquet(f"{out}/links")
+    return read_table(spark, f"{out}/links")
 
 
 def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +301,7 @@ def catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "catalog_report")
     for table in ("movies_metadata", "credits"):
         L.load_table(spark, table_path(data_dir, table), table, f"{out}/tables")
-    movies = spark.read.parquet(f"{out}/tables/movies_metadata")
-    credits = spark.read.parquet(f"{out}/tables/credits")
+    movies = read_table(spark, f"{out}/tables/movies_metadata")
+    credits = read_table(spark, f"{out}/tables/credits")
     datasets = {name: build(movies, credits) for name, build in REPORT_DATASETS}
     return R.export_report(spark, datasets, f"{out}/datasets")

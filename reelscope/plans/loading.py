@@ -8,6 +8,7 @@ a status row per table.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from reelscope import schemas as S
 from reelscope.operators import ingest as I
 from reelscope.sources.raw import read_raw, table_path
-from reelscope.sources.tables import append_new_keys, append_rows, ensure_table, path_exists, write_counted
+from reelscope.sources.tables import append_new_keys, append_rows, ensure_table, path_exists, replace_table
 
+log = logging.getLogger(__name__)
 CATALOG_TABLES = ["movies_metadata", "credits", "keywords", "links", "ratings"]
 
 
@@ -48,19 +50,25 @@ def rejects_from_raw(spark: SparkSession, raw_path: str, table: str, fmt: str =
 
 
 def load_table(spark: SparkSession, raw_path: str, table: str, out_dir: str, fmt: str = "parquet") -> LoadResult:
-    """Load one raw input into a new table ``out_dir/<table>`` and quarantine its rejects.
+    """Load one raw input into the table ``out_dir/<table>`` and quarantine its rejects.
 
-    A reload goes to a new ``out_dir``; existing tables are never replaced.
-    Ratings have no key: the table is created if absent and every row is
-    appended, repeats included.
+    A reload replaces what readers see (``sources.tables.read_table``) once it
+    has succeeded.  Ratings have no key: the table is created if absent and
+    every row is appended, repeats included.
     """
     target = f"{out_dir}/{table}"
     if table == "ratings":
         ensure_table(spark, target, S.RATINGS)
         return LoadResult(table, "loaded", append_rows(typed_from_raw(spark, raw_path, table, fmt), target), 0)
-    rows = write_counted(typed_from_raw(spark, raw_path, table, fmt), target)
-    rejected = write_counted(rejects_from_raw(spark, raw_path, table, fmt), f"{out_dir}/_quarantine/{table}")
-    return LoadResult(table, "loaded", rows, rejected)
+    spec = I.SPECS[table]
+    return load_rows(read_raw(spark, raw_path, spec.raw_columns, fmt), table, out_dir)
+
+
+def load_rows(raw: DataFrame, table: str, out_dir: str) -> LoadResult:
+    """Replace the keyed table ``out_dir/<table>`` by raw rows (see ``sources.raw``), rejects quarantined first."""
+    spec = I.SPECS[table]
+    rejected = replace_table(I.rejected_rows(raw, spec), f"{out_dir}/_quarantine/{table}")
+    return LoadResult(table, "loaded", replace_table(I.typed_table(raw, spec), f"{out_dir}/{table}"), rejected)
 
 
 def load_directory(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -74,6 +82,7 @@ def load_directory(spark: SparkSession, data_dir: str, out_dir: str, fmt: str =
         try:
             results.append(load_table(spark, raw_path, table, out_dir, fmt))
         except Exception:  # one failing input must not stop the others
+            log.exception("load of %s failed", table)
             results.append(LoadResult(table, "failed", 0, 0))
     schema = StructType([StructField("table", StringType()), StructField("status", StringType()),
                          StructField("rows", LongType()), StructField("rejected", LongType())])

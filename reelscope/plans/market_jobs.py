@@ -20,11 +20,6 @@ from reelscope.sources.metrics import read_partitioned, read_polls, write_partit
 STEP_S = 60
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, T.Grid]:
-    polls = read_polls(spark, data_dir)
-    return M.samples(polls), T.grid_over(polls, "polled_at", STEP_S)
-
-
 def market_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per successful poll and tracked coin, in the order the API served them."""
     return M.snapshots(read_polls(spark, data_dir))
@@ -45,35 +40,37 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
         "metric", "exporter", "endpoint", "ts", "value")
 
 
-def _run(query):
+def _run(query, *gauges: str):
+    """The job of one dashboard query, which builds only the coin gauges it reads (all samples if none is named)."""
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        samples, grid = _inputs(spark, data_dir)
-        return query(samples, grid)
+        polls = read_polls(spark, data_dir)
+        samples = M.samples(polls, dedupe=False, gauges=list(gauges) or None)
+        return query(samples, T.grid_over(polls, "polled_at", STEP_S))
 
     job.__doc__ = query.__doc__
     job.__name__ = query.__name__
     return job
 
 
-coin_price = _run(Q.coin_price)
-coin_avg_price_5m = _run(Q.coin_avg_price_5m)
-coin_min_price_1h = _run(Q.coin_min_price_1h)
-coin_max_price_1h = _run(Q.coin_max_price_1h)
-coin_change_24h = _run(Q.coin_change_24h)
-coin_volume_to_cap = _run(Q.coin_volume_to_cap)
-coin_ath_change = _run(Q.coin_ath_change)
-coin_ath_price = _run(Q.coin_ath_price)
-coin_rank = _run(Q.coin_rank)
-coin_supply = _run(Q.coin_supply)
-coin_change_7d = _run(Q.coin_change_7d)
-coin_market_cap_sum = _run(Q.coin_market_cap_sum)
-coin_volume_rate = _run(Q.coin_volume_rate)
-coins_price = _run(Q.coins_price)
-coins_avg_price = _run(Q.coins_avg_price)
-coins_cap_rank = _run(Q.coins_cap_rank)
-coins_cap_sum = _run(Q.coins_cap_sum)
-coins_gainers = _run(Q.coins_gainers)
-alert_price_move = _run(Q.alert_price_move)
+coin_price = _run(Q.coin_price, "price_usd")
+coin_avg_price_5m = _run(Q.coin_avg_price_5m, "price_usd")
+coin_min_price_1h = _run(Q.coin_min_price_1h, "price_usd")
+coin_max_price_1h = _run(Q.coin_max_price_1h, "price_usd")
+coin_change_24h = _run(Q.coin_change_24h, "price_change_24h_percent")
+coin_volume_to_cap = _run(Q.coin_volume_to_cap, "volume_to_market_cap_ratio")
+coin_ath_change = _run(Q.coin_ath_change, "ath_change_percent")
+coin_ath_price = _run(Q.coin_ath_price, "ath_usd")
+coin_rank = _run(Q.coin_rank, "market_cap_rank")
+coin_supply = _run(Q.coin_supply, "circulating_supply")
+coin_change_7d = _run(Q.coin_change_7d, "price_change_7d_percent")
+coin_market_cap_sum = _run(Q.coin_market_cap_sum, "market_cap_usd")
+coin_volume_rate = _run(Q.coin_volume_rate, "total_volume_usd")
+coins_price = _run(Q.coins_price, "price_usd")
+coins_avg_price = _run(Q.coins_avg_price, "price_usd")
+coins_cap_rank = _run(Q.coins_cap_rank, "market_cap_usd")
+coins_cap_sum = _run(Q.coins_cap_sum, "market_cap_usd")
+coins_gainers = _run(Q.coins_gainers, "price_change_24h_percent")
+alert_price_move = _run(Q.alert_price_move, "price_usd")
 feed_availability = _run(Q.feed_availability)
 
 

@@ -14,6 +14,7 @@ from reelscope.plans import monitoring as Q
 from reelscope.schemas import SAMPLES
 from reelscope.session import fresh_dir
 from reelscope.sources.metrics import read_partitioned, read_samples, read_targets, retain, write_partitioned
+from reelscope.sources.raw import table_path
 
 STEP_S = 60
 
@@ -139,3 +140,8 @@ def over_time_stats(spark: SparkSession, data_dir: str, range_s: int = 300) -> D
     end = bounds.select(F.ceil(F.col("hi") / step_us) * step_us + (range_s - STEP_S) * T.US).scalar().cast("bigint")
     grid = T.Grid(start, end, STEP_S)
     return T.over_time(samples, ["metric", "labels"], grid, range_s, ("mean", "min", "max", "count"))
+
+
+def rate_extrapolation_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-second rate of every stored counter window, to pin the rules for resets, gaps and window edges."""
+    return T.window_rates(spark.read.parquet(table_path(data_dir, "counter_windows")))

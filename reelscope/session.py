@@ -44,13 +44,15 @@ def build_session(master: str = "local[*]", app_name: str = "reelscope", shuffle
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a laptop or a test), the session's own
-    warehouse folder is used and registered as the checkpoint folder, so
-    lineage cuts and written tables land on storage the session already owns.
+    When a local session has none (a laptop or a test), its own warehouse
+    folder is used and registered as the checkpoint folder.  On a cluster that
+    folder may exist on one machine only, so a missing setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     path = warehouse.rstrip("/") + "/_reelscope_checkpoints"
     spark.sparkContext.setCheckpointDir(path)

@@ -3,10 +3,17 @@
 Tables are Parquet folders.  Writes never delete: a new table goes to a new
 folder (the write fails on an existing one), appends add files, and a table
 is created only where none exists.
+
+A *replaceable* table is a folder with one sub-folder per load under
+``versions`` and one empty file per finished load under ``current``.  Readers
+open the version that the newest of these files names, so a load shows all at
+once when it has succeeded, and a failed one never does.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -61,11 +68,49 @@ def write_counted(df: DataFrame, path: str, mode: str = "errorifexists", fmt: st
     return int(observation.get["rows"])
 
 
+def _published(spark: SparkSession, table: str) -> list[str]:
+    """Names ``<number>-<version>`` of the finished loads of a replaceable table, oldest first."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/current")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
+def replace_table(df: DataFrame, table: str) -> int:
+    """Make ``df`` the content that readers of the replaceable ``table`` see; return its row count.
+
+    The rows go to a new version folder first.  Only after that write has
+    succeeded does one new file make it current; its name carries the version,
+    so nobody can read half of it.  Assumes one load of a table at a time.
+    """
+    spark = df.sparkSession
+    version = uuid.uuid4().hex
+    rows = write_counted(df, f"{table}/versions/{version}")
+    done = _published(spark, table)
+    number = int(done[-1].split("-")[0]) + 1 if done else 1
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/current/{number:010d}-{version}")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
+    return rows
+
+
+def current_folder(spark: SparkSession, table: str) -> str:
+    """Folder of a replaceable table's current version; any other table's own path."""
+    done = _published(spark, table)
+    return f"{table}/versions/{done[-1].split('-')[1]}" if done else table
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current content of a replaceable table, or the plain Parquet table at that path.
+
+    The result stays readable when a later load replaces the table.
+    """
+    return spark.read.parquet(current_folder(spark, table))
+
+
 def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path``, created empty with ``schema`` if it does not exist yet."""
     if not _exists(spark, path):
         spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(current_folder(spark, path))
 
 
 def append_rows(df: DataFrame, path: str) -> int:
@@ -82,6 +127,7 @@ def append_new_keys(new: DataFrame, path: str, key: str) -> DataFrame:
     are skipped.  Assumes a single writer (plain Parquet has no transactions).
     """
     spark = new.sparkSession
+    path = current_folder(spark, path)
     stored_keys = spark.read.parquet(path).select(key)
     fresh = new.join(stored_keys, key, "left_anti")
     fresh.write.mode("append").parquet(path)

@@ -9,7 +9,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["movies_metadata", "credits", "keywords", "links", "ratings", "coin_polls", "samples", "targets"]
+TABLES = ["movies_metadata", "credits", "keywords", "links", "ratings", "coin_polls", "samples", "targets",
+          "rating_links", "counter_windows"]
 
 
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:

@@ -10,6 +10,7 @@ from reelscope import schemas as S
 from reelscope.operators import ingest as I
 from reelscope.plans import catalog_jobs, loading
 from reelscope.sources.raw import read_raw_csv
+from reelscope.sources.tables import read_table, replace_table
 
 # Rows made up for the test: quoting, embedded newlines, junk values, a repeated
 # key with a conflicting title, a date in the id column and over-long text.
@@ -70,10 +71,8 @@ def test_load_is_repeatable_and_append_adds_only_new_keys(spark, tmp_path):
     first = loading.load_table(spark, path, "movies_metadata", out, fmt="csv")
     again = loading.load_table(spark, path, "movies_metadata", str(tmp_path / "reload"), fmt="csv")
     assert (first.rows, first.rejected) == (again.rows, again.rejected) == (2, 0)
-    assert sorted(spark.read.parquet(f"{out}/movies_metadata").collect()) == sorted(
-        spark.read.parquet(str(tmp_path / "reload" / "movies_metadata")).collect())
-    with pytest.raises(Exception):  # an existing table is never replaced
-        loading.load_table(spark, path, "movies_metadata", out, fmt="csv")
+    assert sorted(read_table(spark, f"{out}/movies_metadata").collect()) == sorted(
+        read_table(spark, str(tmp_path / "reload" / "movies_metadata")).collect())
     more = str(tmp_path / "more.csv")
     _write_csv(more, S.RAW_MOVIE_COLUMNS, MOVIE_ROWS[2:])
     target = f"{out}/movies_metadata"
@@ -83,6 +82,23 @@ def test_load_is_repeatable_and_append_adds_only_new_keys(spark, tmp_path):
     assert rows == {10: "First, with comma", 11: "Second"}
 
 
+def test_a_reload_replaces_what_readers_see_and_a_failed_one_does_not(spark, tmp_path):
+    table = str(tmp_path / "movies_metadata")
+    path, newer = str(tmp_path / "old.csv"), str(tmp_path / "new.csv")
+    _write_csv(path, S.RAW_MOVIE_COLUMNS, MOVIE_ROWS[:1])
+    _write_csv(newer, S.RAW_MOVIE_COLUMNS, MOVIE_ROWS[1:2])
+    loading.load_table(spark, path, "movies_metadata", str(tmp_path), fmt="csv")
+    earlier = read_table(spark, table)
+    ids = {r.id for r in earlier.collect()}
+    loading.load_table(spark, newer, "movies_metadata", str(tmp_path), fmt="csv")
+    now = {r.id for r in read_table(spark, table).collect()}
+    assert now and ids and not (now & ids)
+    assert {r.id for r in earlier.collect()} == ids  # a reader that has the old table open goes on
+    with pytest.raises(Exception):
+        replace_table(read_table(spark, table).withColumn("title", F.raise_error(F.lit("stopped"))), table)
+    assert {r.id for r in read_table(spark, table).collect()} == now
+
+
 def test_directory_load_reports_each_table(spark, data_root, tmp_path):
     status = {r.table: r for r in loading.load_directory(spark, f"{data_root}/sf0.001", str(tmp_path)).collect()}
     assert set(status) == set(loading.CATALOG_TABLES)

@@ -42,6 +42,8 @@ FURNITURE_NAMES = set(
 ARTICLE = {"article", "main"}
 #: Longest run of tokens that is looked for as a repeated group.
 RUN = 12
+#: What stands between two blocks of an extracted text.
+BETWEEN = "\n\n"
 #: Streams that one task aligns at once.
 FAN_IN = 64
 
@@ -265,7 +267,7 @@ def _article_of(wrapper: str, template: str) -> frozenset[str]:
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", body_col: str = "html") -> DataFrame:
     """``id_col``, ``url_col``, ``text`` and ``n_chars`` of every page.
 
-    The text is that of the article slots of the page's wrapper, one line per block.
+    The text is that of the article slots of the page's wrapper, an empty line between blocks.
     A null or empty page has an empty text.  Rows may repeat.
     """
     wrappers = stored(judged_wrappers(pages, url_col, body_col), "judged-wrappers")
@@ -277,7 +279,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", bod
             texts = []
             for source, wrapper, template in zip(batch.column(2), batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True):
                 article = _article_of(wrapper, template) if wrapper else frozenset()
-                texts.append("\n".join(text for slot, text, _ in read_page(source.as_py()).blocks if slot in article))
+                texts.append(BETWEEN.join(text for slot, text, _ in read_page(source.as_py()).blocks if slot in article))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                              [id_col, url_col, "text", "n_chars"])
 

@@ -223,7 +223,7 @@ def test_main_text(spark):
     rows += [(7, "http://h.example.org/b", PAGE[:-200]), (8, None, None), (9, "x", ""), (10, "http://k.example.org", "<div><p>Just text</div>"), (10, "http://k.example.org", "<div><p>Just text</div>")]
     got = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).toPandas()
     text = dict(zip(got["page_id"], got["text"], strict=True))
-    assert text[3] == "Big & small 3\nOne bold word 3\nTwo\ni\nj 3" and text[8] == text[9] == "" and text[10] == "Just text" and len(got) == 10
+    assert text[3] == "Big & small 3\n\nOne bold word 3\n\nTwo\n\ni\n\nj 3" and text[8] == text[9] == "" and text[10] == "Just text" and len(got) == 10
     assert (got["n_chars"] == got["text"].str.len()).all()
 
 

@@ -26,9 +26,9 @@ START, STOP = 2, 3
 SLOTS = 1 << 22
 FACTORS = (2654435, 1640531, 3266489, 668265)
 #: How far from its language's median a document's perplexity may lie, in spreads.
-LOWER, UPPER = 8.0, 8.0
-#: The least spread of a language's bands, in nats per character.
-LEAST_SPREAD = 0.02
+LOWER, UPPER = 6.0, 6.0
+#: The least spread of a language's bands, in nats per word.
+LEAST_SPREAD = 0.25
 #: Text bytes that a task takes at once.
 TAKEN = 16 << 20
 #: Distinct n-grams that a task gathers before it hands its counts on.
@@ -235,7 +235,10 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
 
 def measures(documents: DataFrame, model: NgramModel, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Per row: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, and ``log_perplexity``
-    (nats per character under the model of its language; null without words)."""
+    (nats per word under the model of its language; null without words).
+
+    A run of characters without a letter or digit costs nats but is no word, so marks
+    strewn between or behind words raise the perplexity."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -250,7 +253,8 @@ def measures(documents: DataFrame, model: NgramModel, id_col: str = "doc_id", te
                 part = Words.of(texts.take(pa.array(own)))
                 nats[own] = -part.sums(shared.value.word_scores(part.distinct, one))
             columns = [words.counts, chars, pc.count_substring_regex(texts, r"[#*$%&|<>]").to_numpy(zero_copy_only=False), _repeated_lines(texts), _repeats(words)]
-            perplexity = pa.array(nats / np.maximum(1, chars + words.counts), mask=words.counts == 0)
+            spelt = words.sums(pc.match_substring_regex(words.distinct, r"[\p{L}\p{N}]").to_numpy(zero_copy_only=False).astype(np.int64))
+            perplexity = pa.array(nats / np.maximum(1, spelt), mask=words.counts == 0)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *(pa.array(c, pa.int64()) for c in columns), perplexity],
                                              [id_col, "language", *names, "log_perplexity"])
 

@@ -206,6 +206,17 @@ def test_quality_rules(documents, nothing):
     assert got.loc[9, "n_dup_lines"] == 2 and perplexity.judge(nothing).count() == 0
 
 
+def test_marked_up_texts_are_rejected(spark):
+    """Prose made up for the test, and the same kind of prose with marks behind or between its words."""
+    rng = random.Random(6)
+    prose = [["".join(rng.choices("an be ri to lu ed sho mi".split(), k=rng.randint(2, 4))) for _ in range(150)] for _ in range(80)]
+    rows = [(i, " ".join(words), "en") for i, words in enumerate(prose[:70])]
+    rows += [(100 + i, " ".join(w + rng.choice(["###", "&&&", "$$$"]) for w in words), "en") for i, words in enumerate(prose[70:75])]
+    rows += [(200 + i, " | ".join(words), "en") for i, words in enumerate(prose[75:])]
+    got = perplexity.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).toPandas()
+    assert not got["base_failed"].any() and (got["kept"] == (got["doc_id"] < 100)).all()
+
+
 def test_model_is_a_distribution(spark):
     rows = spark.createDataFrame([("ab abc b " * 5 + "ca cab", "x")], "text string, lang string")
     model = perplexity.NgramModel(stored(perplexity.model_table(stored(perplexity.ngram_counts(rows), "counts")), "model"))

@@ -50,6 +50,9 @@ def carry_forward(samples: DataFrame, keys: list[str], ends: DataFrame, end_key:
                 F.least(F.coalesce(F.col("_next"), F.col("_next_blk"), F.col("_stop") + step_us) - step_us,
                         F.col("_stop")).alias("_last"))
     )
-    return spans.select(
-        *keys, F.explode(F.sequence("_b", "_last", F.lit(step_us))).alias("_t"), "value"
-    ).select(*keys, F.timestamp_micros("_t").alias("ts"), "value")
+    # Block by block, so that a value held for a year makes no array of all its scrapes.
+    chunk_us = max(1, block_s // step_s) * step_us
+    chunks = spans.select(*keys, F.explode(F.sequence("_b", "_last", F.lit(chunk_us))).alias("_from"), "_last", "value")
+    times = F.sequence("_from", F.least(F.col("_from") + chunk_us - step_us, F.col("_last")), F.lit(step_us))
+    return chunks.select(*keys, F.explode(times).alias("_t"), "value").select(
+        *keys, F.timestamp_micros("_t").alias("ts"), "value")

@@ -57,6 +57,16 @@ def current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in others])
 
 
+def late_rows(query: StreamingQuery) -> int:
+    """How many rows came behind the watermark and were left out, over the query's recent batches.
+
+    Spark counts them after its partial aggregation, so late rows of one group and
+    task count once.  ``spark.sql.streaming.numRecentProgressUpdates`` sets how many
+    batches are kept.
+    """
+    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+
+
 def start_append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                  partition_by: list[str] | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table; the file sink's log makes it exactly-once."""

@@ -9,6 +9,8 @@ restarting with the same checkpoint resumes without loss or duplicates.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from reelscope.streaming import series as SS
 from reelscope.plans import monitoring as Q
 from reelscope.plans.monitoring_jobs import COUNTER_METRICS
 
+logger = logging.getLogger(__name__)
+
 
 class _Both:
     """Streaming queries run and awaited together."""
@@ -41,6 +45,9 @@ def _finish(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    for one in getattr(query, "queries", [query]):
+        if late := C.late_rows(one):
+            logger.warning("%d rows came too late for their window and were left out", late)
 
 
 def run_market_samples(spark: SparkSession, source: str, out: str, checkpoint: str, trigger: dict | None = None,

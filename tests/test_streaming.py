@@ -10,7 +10,7 @@ from reelscope.operators import series as T
 from reelscope.plans import market_jobs, monitoring_jobs
 from reelscope.sources.metrics import read_polls, read_samples
 from reelscope.streaming import jobs as S
-from reelscope.streaming.changelog import current
+from reelscope.streaming.changelog import current, late_rows
 
 
 def _land(df, folder, parts):
@@ -95,6 +95,21 @@ def test_stream_over_time_equals_batch(spark, data_root, tmp_path):
     assert diff(rows_of(got.toPandas()), rows_of(want.toPandas())) is None
 
 
+def test_rows_behind_the_watermark_are_counted(spark, tmp_path):
+    """Samples made up for the test: the third file is hours older than the first two."""
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for k, hour in enumerate([12, 13, 3]):
+        one = spark.sql(f"select 'm' metric, '{{}}' labels, timestamp'2026-11-02 {hour:02d}:00:10' ts, {k}.0D value")
+        one.coalesce(1).write.parquet(str(tmp_path / f"part{k}"))
+        for f in (tmp_path / f"part{k}").glob("*.parquet"):
+            f.rename(inbox / f"{k}.parquet")
+    query = S.run_over_time(spark, str(inbox), str(tmp_path / "log"), str(tmp_path / "ckpt"), max_files_per_trigger=1)
+    query.awaitTermination()
+    assert query.exception() is None and late_rows(query) == 5
+    assert current(spark, str(tmp_path / "log"), ["metric", "labels", "t"]).count() == 10
+
+
 def test_changelog_reads_one_attempt_per_batch(spark, tmp_path):
     from reelscope.streaming.changelog import changelog_writer
 

@@ -18,16 +18,26 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return docs.where(quality.score_column(spark, model, F.col("text")) >= 0.3)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Adds ``row_key``, which no two rows share even if they repeat an id; it sorts by id first.
+
+    Stored, because numbers drawn anew on each read could name other rows.
+    """
+    return stored(docs.withColumn("row_key", F.struct("doc_id", F.monotonically_increasing_id().alias("row"))), "keyed-rows")
+
+
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one of all documents with the same text."""
-    copies = exact_dedup.deduplicate(docs).where("not kept").select("doc_id")
-    return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
+    """Keeps one of all rows with the same text."""
+    rows = with_row_key(docs)
+    copies = exact_dedup.deduplicate(rows, id_col="row_key").where("not kept").select("row_key")
+    return rows.join(stored(copies, "copies"), "row_key", "left_anti").select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each near-duplicate group."""
-    copies = simhash.near_duplicates(docs, shingle=3).where("doc_id <> component_id").select("doc_id")
-    return docs.join(stored(copies, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each near-duplicate group."""
+    rows = with_row_key(docs)
+    copies = simhash.near_duplicates(rows, shingle=3, id_col="row_key").where("row_key <> component_id").select("row_key")
+    return rows.join(stored(copies, "near-copies"), "row_key", "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reelscope.llm import chat_format, exact_dedup, html_text, mixing, packing, perplexity, quality, simhash, surrogates, warc
 from reelscope.llm.common import stored
 from reelscope.llm.components import components
@@ -86,6 +87,13 @@ def test_exact_duplicates(documents, nothing):
     assert exact_dedup.deduplicate(nothing).count() == 0
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.without_copies, corpus_pipeline.without_near_copies])
+def test_repeated_ids_lose_only_copies(spark, stage):
+    rows = [(1, "alder birch cedar"), (1, "alder birch cedar"), (2, "alder birch cedar"), (2, "elm fir ginkgo"), (None, "hazel ivy"), (None, "hazel ivy")]
+    got = stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r["text"] for r in got.collect()) == ["alder birch cedar", "elm fir ginkgo", "hazel ivy"]
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 7, 5000])
 def test_filter_holds_its_keys(n):
     keys = np.unique(np.random.default_rng(n).integers(0, 2**62, n)).astype(np.uint64)

@@ -178,15 +178,15 @@ def _in_article(slot: str) -> bool:
     return any(block.partition(".")[0] in ARTICLE or block.endswith(".main") for block in slot[1:].split("/"))
 
 
-def article_slots(groups: list[Group], template: set[str]) -> set[str]:
-    """The text slots of a wrapper that hold the article.
+def article_blocks(page: Page, template: frozenset[str]) -> list[str]:
+    """The texts of a page that are its article.
 
-    Where the wrapper has slots inside an article block, only those count.  Elsewhere
+    Where the page has text inside an article block, only that counts.  Elsewhere
     ``template`` slots are out: those with the same text on every page, or mostly links.
     """
-    slots = {token for group in groups for token in group.tokens if token.startswith("#") and not is_furniture(token)}
-    inside = {slot for slot in slots if _in_article(slot)}
-    return inside or slots - template
+    own = [(slot, text) for slot, text, _ in page.blocks if not is_furniture(slot)]
+    inside = [text for slot, text in own if _in_article(slot)]
+    return inside or [text for slot, text in own if slot not in template]
 
 
 def host_of(url: Column) -> Column:
@@ -260,14 +260,14 @@ def judged_wrappers(pages: DataFrame, url_col: str = "url", body_col: str = "htm
 
 
 @lru_cache(maxsize=2_000)
-def _article_of(wrapper: str, template: str) -> frozenset[str]:
-    return frozenset(article_slots(loaded(wrapper), set(json.loads(template))))
+def _template_of(template: str) -> frozenset[str]:
+    return frozenset(json.loads(template))
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", body_col: str = "html") -> DataFrame:
     """``id_col``, ``url_col``, ``text`` and ``n_chars`` of every page.
 
-    The text is that of the article slots of the page's wrapper, an empty line between blocks.
+    The text is that of the page's article blocks, an empty line between blocks.
     A null or empty page has an empty text.  Rows may repeat.
     """
     wrappers = stored(judged_wrappers(pages, url_col, body_col), "judged-wrappers")
@@ -278,8 +278,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", bod
         for batch in batches:
             texts = []
             for source, wrapper, template in zip(batch.column(2), batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True):
-                article = _article_of(wrapper, template) if wrapper else frozenset()
-                texts.append(BETWEEN.join(text for slot, text, _ in read_page(source.as_py()).blocks if slot in article))
+                texts.append(BETWEEN.join(article_blocks(read_page(source.as_py()), _template_of(template)) if wrapper else []))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                              [id_col, url_col, "text", "n_chars"])
 

@@ -246,6 +246,15 @@ def test_main_text(spark):
     assert (got["n_chars"] == got["text"].str.len()).all()
 
 
+def _main_texts(spark, *pages, urls=None):
+    rows = [(i, urls[i] if urls else f"http://h.example.org/{i}", page) for i, page in enumerate(pages)]
+    return [r["text"] for r in html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_each_page_has_its_own_layout(spark):
+    assert _main_texts(spark, "<article><p>One</article>", "<div><p>Two</div>") == ["One", "Two"]
+
+
 def test_alignment_finds_repeats_and_options():
     one = html_text.folded("ul li #a li #a li #a p".split())
     two = html_text.folded("ul li #a h2 p".split())

@@ -163,19 +163,47 @@ def loaded(wrapper: str) -> list[Group]:
     return [Group(tuple(tokens.split(" ")), bool(repeats), bool(optional)) for tokens, repeats, optional in json.loads(wrapper)]
 
 
-def is_furniture(slot: str) -> bool:
-    """Whether the blocks around a text say that it isn't article text."""
-    inside = False
-    for block in slot[1:].split("/"):
+@dataclass(frozen=True)
+class Around:
+    """What the blocks around a text say: whether one is never the article, which ones are named like
+    page furniture, and whether the text is in an article or a main heading."""
+
+    furniture: bool
+    named: tuple[str, ...]
+    inside: bool
+    heading: bool
+
+
+@lru_cache(maxsize=50_000)
+def around(slot: str) -> Around:
+    blocks, furniture, named, inside = slot[1:].split("/"), False, [], False
+    for depth, block in enumerate(blocks, 1):
         name, *words = block.split(".")
-        if name in FURNITURE or name == "header" and not inside or not FURNITURE_NAMES.isdisjoint(words) and name not in ARTICLE | {"body", "html"}:
-            return True
-        inside = inside or name in ARTICLE
-    return False
+        furniture = furniture or name in FURNITURE or name == "header" and not inside
+        if not FURNITURE_NAMES.isdisjoint(words) and name not in ARTICLE | {"body", "html"}:
+            named.append("/".join(blocks[:depth]))
+        inside = inside or name in ARTICLE or block.endswith(".main")
+    return Around(furniture, tuple(named), inside, blocks[-1].partition(".")[0] == "h1")
 
 
-def _in_article(slot: str) -> bool:
-    return any(block.partition(".")[0] in ARTICLE or block.endswith(".main") for block in slot[1:].split("/"))
+def own_blocks(page: Page) -> list[bool]:
+    """Whether each text of a page is its own and not page furniture.
+
+    A name such as ``sidebar`` rules a block out, unless the block is the page's main
+    container: it holds most of the article text (of all text, without an article) and
+    the first main heading.
+    """
+    places = [around(slot) for slot, _, _ in page.blocks]
+    open_ = [(len(text), place) for (_, text, _), place in zip(page.blocks, places, strict=True) if not place.furniture]
+    counted = [(size, place) for size, place in open_ if place.inside] or open_
+    heading = next((place.named for _, place in open_ if place.heading), None)
+    held: dict[str, int] = {}
+    for size, place in counted:
+        for block in place.named:
+            held[block] = held.get(block, 0) + size
+    total = sum(size for size, _ in counted)
+    main = {block for block, size in held.items() if 2 * size > total and (heading is None or block in heading)}
+    return [not place.furniture and main.issuperset(place.named) for place in places]
 
 
 def article_blocks(page: Page, template: frozenset[str]) -> list[str]:
@@ -184,8 +212,8 @@ def article_blocks(page: Page, template: frozenset[str]) -> list[str]:
     Where the page has text inside an article block, only that counts.  Elsewhere
     ``template`` slots are out: those with the same text on every page, or mostly links.
     """
-    own = [(slot, text) for slot, text, _ in page.blocks if not is_furniture(slot)]
-    inside = [text for slot, text in own if _in_article(slot)]
+    own = [(slot, text) for (slot, text, _), is_own in zip(page.blocks, own_blocks(page), strict=True) if is_own]
+    inside = [text for slot, text in own if around(slot).inside]
     return inside or [text for slot, text in own if slot not in template]
 
 

@@ -255,6 +255,13 @@ def test_each_page_has_its_own_layout(spark):
     assert _main_texts(spark, "<article><p>One</article>", "<div><p>Two</div>") == ["One", "Two"]
 
 
+def test_names_of_page_containers(spark):
+    side = '<div class="sidebar"><p>Aside</div>'
+    got = _main_texts(spark, f'<div class="layout with-sidebar"><article><p>One text</article>{side}</div>', f'<div class="has-header"><h1>Two</h1><p>More text</p>{side}</div>',
+                      '<main><h1>Three</h1><p>Short</p><div class="comments"><p>A comment that is longer</div></main>')
+    assert got == ["One text", "Two\n\nMore text", "Three\n\nShort"]
+
+
 def test_alignment_finds_repeats_and_options():
     one = html_text.folded("ul li #a li #a li #a p".split())
     two = html_text.folded("ul li #a h2 p".split())

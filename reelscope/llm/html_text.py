@@ -3,8 +3,8 @@
 A page is a stream of tokens: opened blocks, and text slots named by the blocks
 around them.  The streams of one host are aligned one after the other into a
 union-free regular expression: runs that repeat become repeated groups, and what only
-some pages have becomes optional.  Each text slot of that wrapper is then judged
-once, as article or as page furniture, and every page is read through its wrapper.
+some pages have becomes optional.  Every page is then matched against its host's
+wrapper.  A text that most pages show at the same position is template, wherever it stands.
 """
 
 from __future__ import annotations
@@ -12,14 +12,15 @@ from __future__ import annotations
 import html
 import json
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from functools import lru_cache
-from zlib import crc32
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,6 +156,34 @@ def aligned(first: list[Group], second: list[Group]) -> list[Group]:
     return merged
 
 
+class Layout:
+    """The positions of a wrapper, and where the tokens of a page stand among them."""
+
+    def __init__(self, groups: list[Group]):
+        self.tokens: list[str] = []
+        self.again: dict[int, int] = {}
+        self.spots: dict[str, list[int]] = {}
+        for group in groups:
+            if group.repeats:
+                self.again[len(self.tokens) + len(group.tokens) - 1] = len(self.tokens)
+            self.tokens += group.tokens
+        for at, token in enumerate(self.tokens):
+            self.spots.setdefault(token, []).append(at)
+
+    def places(self, page: Page) -> list[int]:
+        """The position of each text of a page: a repeated group starts again, and what the page lacks is passed over."""
+        at, found = -1, []
+        for token in page.tokens:
+            start = self.again.get(at)
+            if start is not None and self.tokens[start] == token:
+                at = start
+            elif spots := self.spots.get(token):
+                at = spots[min(bisect_right(spots, at), len(spots) - 1)]
+            if token.startswith("#"):
+                found.append(at)
+        return found
+
+
 def dumped(groups: list[Group]) -> str:
     return json.dumps([[" ".join(g.tokens), int(g.repeats), int(g.optional)] for g in groups], ensure_ascii=False)
 
@@ -206,15 +235,30 @@ def own_blocks(page: Page) -> list[bool]:
     return [not place.furniture and main.issuperset(place.named) for place in places]
 
 
-def article_blocks(page: Page, template: frozenset[str]) -> list[str]:
+def text_code(text: str) -> int:
+    """63 bits that stand for a text."""
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) >> 1
+
+
+@dataclass(frozen=True)
+class Template:
+    """What the pages of a host share: texts at their positions, and positions that hold mostly links."""
+
+    texts: frozenset[tuple[int, int]]
+    links: frozenset[int]
+
+
+def article_blocks(page: Page, layout: Layout, template: Template) -> list[str]:
     """The texts of a page that are its article.
 
-    Where the page has text inside an article block, only that counts.  Elsewhere
-    ``template`` slots are out: those with the same text on every page, or mostly links.
+    Where the page has text inside an article block, only that counts; elsewhere
+    positions with mostly links are out.  Template texts are left out of both, unless
+    the page has nothing else: then it is itself what the other pages repeat.
     """
-    own = [(slot, text) for (slot, text, _), is_own in zip(page.blocks, own_blocks(page), strict=True) if is_own]
-    inside = [text for slot, text in own if around(slot).inside]
-    return inside or [text for slot, text in own if slot not in template]
+    own = [(around(slot).inside, at, text) for (slot, text, _), at, is_own in zip(page.blocks, layout.places(page), own_blocks(page), strict=True) if is_own]
+    article = [block for block in own if block[0]] or [block for block in own if block[1] not in template.links]
+    fresh = [text for _, at, text in article if (at, text_code(text)) not in template.texts]
+    return fresh or [text for _, _, text in article]
 
 
 def host_of(url: Column) -> Column:
@@ -228,29 +272,20 @@ def _stream(tokens: str) -> str:
 
 
 def streams(pages: DataFrame, url_col: str = "url", body_col: str = "html") -> DataFrame:
-    """What the pages of each host show, counted: its distinct token streams, and for each text slot
-    how often it occurs, the range of its texts' checksums, its characters and those in links."""
+    """The distinct token streams of each host's pages, and how many pages have each: ``host``, ``wrapper``, ``n``."""
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[tuple[str, str], list[int]] = {}
+            found: dict[tuple[str, str], int] = {}
             for host, source in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                page = read_page(source.as_py())
-                if page.tokens:
-                    found.setdefault((host, _stream(" ".join(page.tokens))), [0, 0, 0, 0, 0])[0] += 1
-                for slot, text, linked in page.blocks:
-                    code = crc32(text.encode("utf-8", "surrogatepass"))
-                    old = found.setdefault((host, slot), [0, code, code, 0, 0])
-                    old[:] = old[0] + 1, min(old[1], code), max(old[2], code), old[3] + len(text), old[4] + linked
-            rows = [(*key, *value) for key, value in found.items()]
-            yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in rows], schema=kinds)
-
-    names = ["host", "shown", "n", "low", "high", "chars", "linked"]
-    kinds = pa.schema([(name, pa.string() if name in ("host", "shown") else pa.int64()) for name in names])
-    rows = pages.select(host_of(F.col(url_col)).alias("host"), F.col(body_col)).mapInArrow(
-        seen, "host string, shown string, n long, low long, high long, chars long, linked long")
-    return rows.groupBy("host", "shown").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"),
-                                             F.sum("chars").alias("chars"), F.sum("linked").alias("linked"))
+                if tokens := read_page(source.as_py()).tokens:
+                    key = host, _stream(" ".join(tokens))
+                    found[key] = found.get(key, 0) + 1
+            yield pa.RecordBatch.from_arrays([pa.array([host for host, _ in found], pa.string()), pa.array([shown for _, shown in found], pa.string()),
+                                              pa.array(found.values(), pa.int64())], ["host", "wrapper", "n"])
+
+    rows = pages.select(host_of(F.col(url_col)).alias("host"), F.col(body_col)).mapInArrow(seen, "host string, wrapper string, n long")
+    return rows.groupBy("host", "wrapper").agg(F.sum("n").alias("n"))
 
 
 def infer_wrappers(seen: DataFrame) -> DataFrame:
@@ -267,7 +302,7 @@ def infer_wrappers(seen: DataFrame) -> DataFrame:
             merged = aligned(merged, loaded(wrapper))
         return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [dumped(merged)], "n": [int(rows["n"].sum())]})
 
-    wrappers = seen.where(F.col("shown").startswith("[")).select("host", F.col("shown").alias("wrapper"), "n")
+    wrappers = seen
     most = wrappers.groupBy("host").count().agg(F.max("count")).first()[0] or 1
     while True:
         groups = -(-most // FAN_IN)
@@ -278,18 +313,62 @@ def infer_wrappers(seen: DataFrame) -> DataFrame:
         most = groups
 
 
-def judged_wrappers(pages: DataFrame, url_col: str = "url", body_col: str = "html") -> DataFrame:
-    """Per host its ``wrapper`` and ``template``, the slots that look the same on all pages or are mostly links."""
-    seen = stored(streams(pages, url_col, body_col), "page-streams")
-    same = (F.col("low") == F.col("high")) & (F.col("n") > 2) | (2 * F.col("linked") > F.col("chars"))
-    template = seen.where(F.col("shown").startswith("#") & same).groupBy("host").agg(F.sort_array(F.collect_list("shown")).alias("template"))
-    return infer_wrappers(seen).join(template, "host", "left").select(
-        F.col("host").alias("of_host"), "wrapper", F.to_json(F.coalesce("template", F.array().cast("array<string>"))).alias("template"))
+@lru_cache(maxsize=2_000)
+def _layout(wrapper: str) -> Layout:
+    return Layout(loaded(wrapper))
 
 
 @lru_cache(maxsize=2_000)
-def _template_of(template: str) -> frozenset[str]:
-    return frozenset(json.loads(template))
+def _template(texts: str, links: str) -> Template:
+    return Template(frozenset((t["at"], t["code"]) for t in json.loads(texts)), frozenset(json.loads(links)))
+
+
+def shown_texts(pages: DataFrame, wrappers: DataFrame, url_col: str = "url", body_col: str = "html") -> DataFrame:
+    """One row per page with text: ``host``, ``address`` and ``body`` (codes of its URL and of its own texts), and
+    ``texts``, each distinct text at its position, with its characters, those in links, and whether it is the position's first."""
+
+    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for host, address, source, wrapper in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
+                page = read_page(source)
+                if not page.blocks:
+                    continue
+                texts, met = {}, set()
+                for at, (_, text, linked) in zip(_layout(wrapper).places(page), page.blocks, strict=True):
+                    key = at, text_code(text)
+                    if key not in texts:
+                        texts[key] = {"at": at, "code": key[1], "chars": len(text), "linked": linked, "first": int(at not in met)}
+                        met.add(at)
+                own = "\n".join(text for (_, text, _), is_own in zip(page.blocks, own_blocks(page), strict=True) if is_own)
+                body = text_code(own)
+                rows.append({"host": host, "address": text_code(address) if address else body, "body": body, "texts": list(texts.values())})
+            yield pa.RecordBatch.from_pylist(rows, schema=kinds)
+
+    names = ["at", "code", "chars", "linked", "first"]
+    kinds = pa.schema([("host", pa.string()), ("address", pa.int64()), ("body", pa.int64()),
+                       ("texts", pa.list_(pa.struct([(name, pa.int64()) for name in names])))])
+    joined = pages.withColumn("of_host", host_of(F.col(url_col))).join(wrappers.select("host", "wrapper"), F.col("of_host") == F.col("host"))
+    return joined.select("host", url_col, body_col, "wrapper").mapInArrow(
+        seen, f"host string, address long, body long, texts array<struct<{', '.join(f'{name}: long' for name in names)}>>")
+
+
+def judged_wrappers(pages: DataFrame, url_col: str = "url", body_col: str = "html") -> DataFrame:
+    """Per host its ``wrapper``, ``texts`` (those that three or more pages, and most that have the position, show there)
+    and ``links`` (the positions with mostly links)."""
+    wrappers = infer_wrappers(stored(streams(pages, url_col, body_col), "page-streams"))
+    shown = shown_texts(pages, wrappers, url_col, body_col)
+    # Later captures of an address are no further evidence.
+    shown = shown.groupBy("host", "address").agg(F.min(F.struct("body", "texts")).alias("page")).select("host", "address", "page.*")
+    texts = shown.select("host", F.inline("texts"))
+    counted = stored(texts.groupBy("host", "at", "code").agg(
+        F.count(F.lit(1)).alias("n"), *(F.sum(name).alias(name) for name in ("chars", "linked", "first"))), "page-texts")
+    positions = stored(counted.groupBy("host", "at").agg(*(F.sum(name).alias(name) for name in ("chars", "linked", "first"))), "page-positions")
+    same = counted.where("n > 2").select("host", "at", "code", "n").join(positions, ["host", "at"]).where(2 * F.col("n") > F.col("first"))
+    same = same.groupBy("host").agg(F.to_json(F.sort_array(F.collect_list(F.struct("at", "code")))).alias("texts"))
+    links = positions.where("2 * linked > chars").groupBy("host").agg(F.to_json(F.sort_array(F.collect_list("at"))).alias("links"))
+    return wrappers.join(same, "host", "left").join(links, "host", "left").select(
+        F.col("host").alias("of_host"), "wrapper", F.coalesce("texts", F.lit("[]")).alias("texts"), F.coalesce("links", F.lit("[]")).alias("links"))
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", body_col: str = "html") -> DataFrame:
@@ -305,13 +384,13 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", bod
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for source, wrapper, template in zip(batch.column(2), batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True):
-                texts.append(BETWEEN.join(article_blocks(read_page(source.as_py()), _template_of(template)) if wrapper else []))
+            for source, wrapper, same, links in zip(batch.column(2), *(batch.column(i).to_pylist() for i in (3, 4, 5)), strict=True):
+                texts.append(BETWEEN.join(article_blocks(read_page(source.as_py()), _layout(wrapper), _template(same, links)) if wrapper else []))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                              [id_col, url_col, "text", "n_chars"])
 
     kinds = dict(pages.dtypes)
-    return joined.select(id_col, url_col, body_col, "wrapper", "template").mapInArrow(
+    return joined.select(id_col, url_col, body_col, "wrapper", "texts", "links").mapInArrow(
         read, f"`{id_col}` {kinds[id_col]}, `{url_col}` {kinds[url_col]}, text string, n_chars long")
 
 

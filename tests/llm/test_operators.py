@@ -262,6 +262,11 @@ def test_names_of_page_containers(spark):
     assert got == ["One text", "Two\n\nMore text", "Three\n\nShort"]
 
 
+def test_repeated_text_inside_articles(spark):
+    pages = [f"<article><h1>Title {i}</h1>{''.join(f'<p>Text {i} {j}' for j in range(i + 1))}<p>Read more on our site</article>" for i in range(4)]
+    assert _main_texts(spark, *pages)[1] == "Title 1\n\nText 1 0\n\nText 1 1"
+
+
 def test_alignment_finds_repeats_and_options():
     one = html_text.folded("ul li #a li #a li #a p".split())
     two = html_text.folded("ul li #a h2 p".split())

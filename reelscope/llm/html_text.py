@@ -354,12 +354,13 @@ def shown_texts(pages: DataFrame, wrappers: DataFrame, url_col: str = "url", bod
 
 
 def judged_wrappers(pages: DataFrame, url_col: str = "url", body_col: str = "html") -> DataFrame:
-    """Per host its ``wrapper``, ``texts`` (those that three or more pages, and most that have the position, show there)
+    """Per host its ``wrapper``, ``texts`` (those that three or more different pages, and most that have the position, show there)
     and ``links`` (the positions with mostly links)."""
     wrappers = infer_wrappers(stored(streams(pages, url_col, body_col), "page-streams"))
     shown = shown_texts(pages, wrappers, url_col, body_col)
-    # Later captures of an address are no further evidence.
-    shown = shown.groupBy("host", "address").agg(F.min(F.struct("body", "texts")).alias("page")).select("host", "address", "page.*")
+    # Copies of a page, and later captures of its address, are no further evidence.
+    for copies, other in (("body", "address"), ("address", "body")):
+        shown = shown.groupBy("host", copies).agg(F.min(F.struct(other, "texts")).alias("page")).select("host", copies, "page.*")
     texts = shown.select("host", F.inline("texts"))
     counted = stored(texts.groupBy("host", "at", "code").agg(
         F.count(F.lit(1)).alias("n"), *(F.sum(name).alias(name) for name in ("chars", "linked", "first"))), "page-texts")

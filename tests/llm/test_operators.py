@@ -267,6 +267,12 @@ def test_repeated_text_inside_articles(spark):
     assert _main_texts(spark, *pages)[1] == "Title 1\n\nText 1 0\n\nText 1 1"
 
 
+def test_copies_of_one_page_are_no_template(spark):
+    page = "<div><h1>Title</h1><p>Only text</div>"
+    captures = [page] * 3 + ["<div><h1>Title</h1><p>More text</div>"]
+    assert _main_texts(spark, *captures)[2:] == ["Title\n\nOnly text", "Title\n\nMore text"]
+
+
 def test_alignment_finds_repeats_and_options():
     one = html_text.folded("ul li #a li #a li #a p".split())
     two = html_text.folded("ul li #a h2 p".split())

@@ -23,13 +23,14 @@ KINDS = {
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\d-])(?:\d{4}[ -]?){3}\d{1,7}(?![\d-])",
     "phone": r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\d-])",
-    "man": rf"\b(?:{MEN})\.? \p{{Lu}}\p{{Ll}}{{1,20}}(?: \p{{Lu}}\p{{Ll}}{{1,20}})?\b",
-    "woman": rf"\b(?:{WOMEN})\.? \p{{Lu}}\p{{Ll}}{{1,20}}(?: \p{{Lu}}\p{{Ll}}{{1,20}})?\b",
+    "person": rf"\b(?:{MEN}|{WOMEN})\.? \p{{Lu}}\p{{Ll}}{{1,20}}(?: \p{{Lu}}\p{{Ll}}{{1,20}})?\b",
 }
 ENTITY = "|".join(KINDS.values())
 #: What every entity has part of; a text without it need not be searched.
 HINT = rf"[0-9@]|\b(?:{MEN}|{WOMEN})\b"
-#: Made-up given names by kind and script.
+#: What some spellings of a phone number lack: the country code and the zeros dialled in its place.
+DIALLED = r"^(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})[ .-]?)?\(?0*"
+#: Made-up given names by gender and script; those of a list start with different letters.
 GIVEN = {
     "man": {"latin": "Alden Bruno Carlo Dorian Edgar Felix Gavin Hugo Ivo Jonas", "cyrillic": "Антон Борис Вадим Глеб Денис Егор Захар Илья",
             "greek": "Άρης Βασίλης Γιώργος Δημήτρης Ηλίας Κώστας"},
@@ -51,8 +52,10 @@ def kind_of(mention: Column) -> Column:
 
 
 def identity(kind: Column, mention: Column) -> Column:
-    """What all spellings of one entity have in common: an address in lower case, a number's digits."""
-    return (F.when(kind == "email", F.lower(mention)).when(kind.isin("card", "phone", "ssn"), F.regexp_replace(mention, r"\D", ""))
+    """What all spellings of one entity have in common: an address in lower case, a number's digits, a family name."""
+    return (F.when(kind == "email", F.lower(mention)).when(kind.isin("card", "ssn"), F.regexp_replace(mention, r"\D", ""))
+            .when(kind == "phone", F.regexp_replace(F.regexp_replace(F.regexp_replace(mention, DIALLED, ""), r"\D", ""), "^0+", ""))
+            .when(kind == "person", F.lower(F.substring_index(mention, " ", -1)))
             .when(kind == "iban", F.replace(mention, F.lit(" "), F.lit(""))).otherwise(mention))
 
 
@@ -81,23 +84,34 @@ def _same_shape(text: Column, seed: Column, letters: str = "") -> Column:
     return F.array_join(F.transform(characters, draw), "")
 
 
-def _person(kind: str, mention: Column, seed: Column) -> Column:
-    """Keeps the title; draws a given name of the same gender and a family name, both in the name's script."""
-    title, names = F.substring_index(mention, " ", 1), F.split(F.regexp_replace(mention, r"^\S+ ", ""), " ")
-    family = F.concat(_same_shape(F.element_at(names, -1), seed), F.lit(""))
-
-    def given(script: str) -> Column:
-        listed = F.array(*map(F.lit, GIVEN[kind][script].split()))
-        return F.element_at(listed, _random(seed, F.element_at(names, 1), len(GIVEN[kind][script].split())) + 1)
+def _person(mention: Column, seed: Column, given_rank: Column) -> Column:
+    """Keeps the title; draws a family name, and a given name of the same gender, both in the name's script.
 
-    first = given("latin")
-    for script, pattern in SCRIPTS.items():
-        first = F.when(mention.rlike(rf"{pattern}+$"), given(script)).otherwise(first)
+    ``given_rank`` numbers the given names of a family.  Its digits pick from the list, so
+    that two members never share a name; a large family has names of several parts.
+    """
+    title, names = F.substring_index(mention, " ", 1), F.split(F.regexp_replace(mention, r"^\S+ ", ""), " ")
+    family = _same_shape(F.element_at(names, -1), seed)
+
+    def given(gender: str, script: str) -> Column:
+        listed = GIVEN[gender][script].split()
+        pick = lambda place: F.element_at(F.array(*map(F.lit, listed)), F.pmod(
+            F.floor(given_rank / F.lit(len(listed) ** place)) + _random(seed, F.lit(place), len(listed)), F.lit(len(listed))).cast("int") + 1)
+        more = [F.when(given_rank >= len(listed) ** place, F.lower(pick(place))).otherwise("") for place in range(1, 6)]
+        return F.concat(pick(0), *more)
+
+    def of_gender(gender: str) -> Column:
+        first = given(gender, "latin")
+        for script, pattern in SCRIPTS.items():
+            first = F.when(mention.rlike(rf"{pattern}+$"), given(gender, script)).otherwise(first)
+        return first
+
+    first = F.when(mention.rlike(rf"^(?:{WOMEN})\.? "), of_gender("woman")).otherwise(of_gender("man"))
     return F.when(F.size(names) > 1, F.concat_ws(" ", title, first, family)).otherwise(F.concat_ws(" ", title, family))
 
 
-def surrogate(kind: Column, mention: Column, seed: Column) -> Column:
-    """The replacement of one spelling of an entity; ``seed`` stands for its identity."""
+def surrogate(kind: Column, mention: Column, seed: Column, given_rank: Column) -> Column:
+    """The replacement of one spelling of an entity; ``seed`` stands for its identity, ``given_rank`` for a person's given name."""
     number = _same_shape(mention, seed)
     octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (_random(seed, i, 223) + 1).cast("string")), ".")
     domain = F.concat(F.lit("@"), _same_shape(F.regexp_extract(mention, r"@([^.]+)", 1), seed), F.lit(".example.org"))
@@ -106,9 +120,8 @@ def surrogate(kind: Column, mention: Column, seed: Column) -> Column:
             .when(kind == "key", F.concat(F.substring(mention, 1, 4), _same_shape(F.substring(mention, 5, 16), seed)))
             .when(kind == "token", _same_shape(mention, seed, "abcdef"))
             .when(kind == "iban", F.concat(F.substring(mention, 1, 2), _same_shape(F.substring(mention, 3, 40), seed)))
-            .when(kind == "phone", F.concat(F.regexp_extract(mention, r"^(\+\d{1,3}[ .-]?)?", 0),
-                                            _same_shape(F.regexp_replace(mention, r"^\+\d{1,3}[ .-]?", ""), seed)))
-            .when(kind == "man", _person("man", mention, seed)).when(kind == "woman", _person("woman", mention, seed))
+            .when(kind == "phone", F.concat(F.regexp_extract(mention, DIALLED, 0), _same_shape(F.regexp_replace(mention, DIALLED, ""), seed)))
+            .when(kind == "person", _person(mention, seed, given_rank))
             .otherwise(number))
 
 
@@ -119,7 +132,7 @@ def _distinct_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     todo, done = mentions.withColumn("attempt", F.lit(0)), None
     real = mentions.select(F.col("kind").alias("k"), F.col("identity").alias("made")).distinct()
     for _ in range(PASSES):
-        drawn = todo.withColumn("replacement", surrogate(F.col("kind"), F.col("mention"), seed))
+        drawn = todo.withColumn("replacement", surrogate(F.col("kind"), F.col("mention"), seed, F.col("given_rank")))
         drawn = drawn.withColumn("made", identity(F.col("kind"), F.col("replacement"))).withColumn("old", F.lit(False))
         drawn = stored(drawn if done is None else drawn.unionByName(done), "surrogates")
         meeting = Window.partitionBy("kind", "made")
@@ -147,7 +160,11 @@ def pseudonymise(documents: DataFrame, key: str, id_col: str = "doc_id", text_co
     found = documents.select(text_col).where(has_entity).select(
         F.explode(F.regexp_extract_all(text, pattern, F.lit(0))).alias("mention")).groupBy("mention").count().drop("count")
     kinds = found.withColumn("kind", kind_of(F.col("mention")))
-    mentions = stored(kinds.withColumn("identity", identity(F.col("kind"), F.col("mention"))), "mentions")
+    named = kinds.withColumn("identity", identity(F.col("kind"), F.col("mention")))
+    is_person, given_name = F.col("kind") == "person", F.regexp_extract("mention", r" (\S+) \S+$", 1)
+    family = Window.partitionBy("identity").orderBy(F.sha2(F.concat_ws("\n", F.lit(key), given_name), 256))
+    people = named.where(is_person).withColumn("given_rank", F.dense_rank().over(family) - 1)
+    mentions = stored(people.unionByName(named.where(~is_person).withColumn("given_rank", F.lit(0))), "mentions")
     replacements = stored(_distinct_surrogates(mentions, key), "replacements")
 
     hit = documents.where(has_entity)

@@ -179,6 +179,18 @@ def test_surrogates(spark, documents, nothing):
     assert surrogates.pseudonymise(nothing, "k").count() == 0 and surrogates.pseudonymise(documents, "k").count() == documents.count()
 
 
+def test_surrogates_of_one_person_agree(spark):
+    """Personal data made up for the test."""
+    given = "Adam Brad Carl Dean Eric Fred Glen Hank Ivan Jack Kurt Liam".split()
+    people = ["Mr. John Smith", "Mr. Smith", "Mr Smith", "Mrs. Smith", *(f"Mr. {name} Smith" for name in given)]
+    phones = ["+1 (415) 555-0134", "415-555-0134", "+44 20 7946 0958", "020 7946 0958"]
+    rows = spark.createDataFrame(list(enumerate(people + phones)), "doc_id long, text string")
+    got = [r["text"] for r in surrogates.pseudonymise(rows, "k").orderBy("doc_id").collect()]
+    names, numbers = got[:len(people)], ["".join(filter(str.isdigit, n)) for n in got[len(people):]]
+    assert len({n.split()[-1] for n in names}) == 1 and "Smith" not in names[0] and len(set(names)) == len(names)
+    assert numbers[0] == "1" + numbers[1] and numbers[2][2:] == numbers[3][1:] and numbers[1] != "4155550134"
+
+
 def test_quality_is_learnt(spark, nothing):
     rng = random.Random(4)
     good = [(i, " ".join(rng.choice(WORDS) for _ in range(rng.randint(5, 80))) + ".") for i in range(0, 400, 2)]

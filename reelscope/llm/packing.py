@@ -24,7 +24,7 @@ EPOCHS = 2
 GENERATIONS = 12
 POPULATION = 4
 #: Text bytes that a task encodes at once.
-ENCODED = 16 << 20
+ENCODED = 1 << 20
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

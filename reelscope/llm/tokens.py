@@ -29,18 +29,19 @@ class BatchEncoder:
     """Encodes texts with the vocabulary of a byte-level BPE ``tokenizer.json`` file.
 
     No piece reaches over a single space or line feed between two words, so the ids
-    of a text are those of its words.  Strings of special tokens are ordinary text.
+    of a text are those of its words.  The string of a special token, such as a mark
+    of a text's end, has that token's id wherever it stands, as the tokenizer itself gives it.
     """
 
     def __init__(self, definition: str):
         model, symbols = json.loads(definition), _byte_symbols()
-        special = {token["content"] for token in model.get("added_tokens", [])}
+        special = {token["content"]: token["id"] for token in model.get("added_tokens", [])}
         ranks = {bytes(symbols[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
-        self._encoding = tiktoken.Encoding("words", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
-        self._line = self._encoding.encode_ordinary("\n")[0]
+        self._encoding = tiktoken.Encoding("words", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
+        self._line = self._encoding.encode_single_token(b"\n")
 
     def _ids(self, text: str) -> np.ndarray:
-        return self._encoding.encode_to_numpy(text).astype(np.uint32)
+        return self._encoding.encode_to_numpy(text, allowed_special="all").astype(np.uint32)
 
     def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and how many each has.  One text holds them all, a line feed behind each."""

@@ -46,8 +46,8 @@ def tokenizer():
 
 def test_tokens_equal_the_tokenizer(tokenizer):
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
-    texts = [*_texts(), " a", "a ", "a  b", "a\n\nb", "a\n b", "\r\nx", "don't it's", "a b", "\x01 x", "1 2 33"]
+    ends = ["<|endoftext|>", "a<|endoftext|>b", "a <|endoftext|> b\n<|endoftext|>", "<|endoftext|><|endoftext|>", "<|endoftext"]
+    texts = [*_texts(), *ends, " a", "a ", "a  b", "a\n\nb", "a\n b", "\r\nx", "don't it's", "a b", "\x01 x", "1 2 33"]
     ids, sizes = encoder(definition(tokenizer)).encode(pa.array(texts))
     want = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
     assert sizes.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]

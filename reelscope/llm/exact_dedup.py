@@ -134,7 +134,8 @@ def deduplicate(documents: DataFrame, snapshots: int = 2, id_col: str = "doc_id"
     """One row per document: ``id_col``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
     Texts are equal when they are the same after lower-casing A-Z; a null is an empty
-    text.  Of equal texts the largest id stays; if rows repeat that id, each is kept.
+    text.  Of equal texts the largest id stays; if rows repeat that id, each is kept, as
+    is each row of a group whose ids are all null.
 
     The table is taken in as ``snapshots`` batches, dealt by a hash of the id.  A
     batch's own duplicates are grouped first.  Its distinct digests then pass the
@@ -180,7 +181,8 @@ def _same_bytes(documents: DataFrame, marked: DataFrame, repeated: DataFrame, id
             found = [hashlib.sha256(t).digest() for t in texts]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(texts, pa.binary())], ["digest", "body"])
 
-    texts = documents.select(id_col, text_col).join(members, id_col, "left_semi").select(text_col).mapInArrow(bodies, schema)
+    members = members.withColumnRenamed(id_col, "member")
+    texts = documents.join(members, documents[id_col].eqNullSafe(members["member"]), "left_semi").select(text_col).mapInArrow(bodies, schema)
     differing = texts.distinct().groupBy("digest").agg(F.count(F.lit(1)).alias("texts"))
     checked = differing.select("digest", F.when(F.col("texts") == 1, True).otherwise(
         F.raise_error(F.lit("two texts share a digest"))).alias("same"))

@@ -21,8 +21,10 @@ BLOCK = 20_000
 ISLANDS = 2
 #: Times that islands evolve; between two, each sends its best packing to the next island.
 EPOCHS = 2
-GENERATIONS = 12
-POPULATION = 4
+GENERATIONS = 80
+POPULATION = 8
+#: Chance that a crossover also takes apart a bin that is not full.
+LOOSENED = 0.7
 #: Text bytes that a task encodes at once.
 ENCODED = 1 << 20
 
@@ -109,13 +111,13 @@ def fitness(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> tuple[int,
 def crossover(lengths: np.ndarray, giver: np.ndarray, taker: np.ndarray, capacity: int, rng: np.random.Generator) -> np.ndarray:
     """Inject whole well-filled bins of ``giver`` into ``taker``.
 
-    Bins of the taker that hold one of the injected documents are dissolved, and
-    their other documents are put back by best fit, the longest first.
+    Bins of the taker that hold one of the injected documents are dissolved, as are
+    most that are not full.  Their other documents are put back by best fit, the longest first.
     """
-    fill = np.bincount(giver, lengths)
+    fill, held = np.bincount(giver, lengths), np.bincount(taker, lengths)
     chosen = (fill >= np.quantile(fill, 0.5)) & (rng.random(len(fill)) < 0.5)
     injected = chosen[giver]
-    dissolved = np.zeros(taker.max() + 1, bool)
+    dissolved = (held < capacity) & (rng.random(len(held)) < LOOSENED)
     dissolved[taker[injected]] = True
     displaced = np.flatnonzero(dissolved[taker] & ~injected)
     child = np.where(injected, giver + len(dissolved), taker)
@@ -128,7 +130,11 @@ def crossover(lengths: np.ndarray, giver: np.ndarray, taker: np.ndarray, capacit
 
 
 def evolve(lengths: np.ndarray, capacity: int, seeds: list[np.ndarray], rng: np.random.Generator) -> np.ndarray:
-    """The best packing found from ``seeds`` and fresh ones: the bin of every item."""
+    """The best packing found from ``seeds`` and fresh ones: the bin of every item.
+
+    Fresh packings take the items in random orders, so their bins differ; crossing them
+    brings the number of bins down.
+    """
     least = math.ceil(lengths.sum() / capacity)
 
     def packed(order: np.ndarray) -> np.ndarray:
@@ -139,9 +145,9 @@ def evolve(lengths: np.ndarray, capacity: int, seeds: list[np.ndarray], rng: np.
     def rated(bins: np.ndarray) -> tuple[tuple[int, float], np.ndarray]:
         return fitness(lengths, bins, capacity), bins
 
-    people = [rated(bins) for bins in seeds] or [rated(packed(np.argsort(-lengths, kind="stable")))]
-    while len(people) < POPULATION and min(p[0] for p in people)[0] > least:
-        people.append(rated(packed(np.argsort(-lengths * rng.uniform(0.8, 1, len(lengths)), kind="stable"))))
+    people = [rated(bins) for bins in seeds]
+    while len(people) < POPULATION:
+        people.append(rated(packed(rng.permutation(len(lengths)))))
     for _ in range(GENERATIONS):
         people.sort(key=lambda p: p[0])
         if people[0][0][0] <= least:
@@ -157,9 +163,10 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
     Pieces are dealt into blocks of bounded size by a hash.  Several islands evolve a
     packing of each block and hand their best one on to the next island between
     epochs; the packing with the fewest sequences wins.  Sequences are gapless from
-    offset 0.  Rows may repeat; each is placed.  An empty table gives an empty result.
+    offset 0.  Rows may repeat; each is placed.  Columns of ``pieces`` that have the name of a new
+    one are replaced.  An empty table gives an empty result.
     """
-    numbered = stored(pieces.withColumn("_item", F.monotonically_increasing_id()), "pieces")
+    numbered = stored(pieces.drop("sequence_id", "offset").withColumn("_item", F.monotonically_increasing_id()), "pieces")
     blocks = parts_for(numbered.count(), BLOCK)
     islands = F.explode(F.array(*(F.lit(i) for i in range(ISLANDS)))).alias("island")
     state = numbered.select(F.pmod(F.xxhash64("_item"), F.lit(blocks)).alias("block"), islands, "_item",

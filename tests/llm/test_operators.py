@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -75,7 +76,29 @@ def test_crossover_keeps_every_document():
     assert (child >= 0).all() and np.bincount(child, lengths).max() <= 64
 
 
+def test_crossover_finds_the_best_packing():
+    # Lengths where best fit needs a sequence too many in every order tried.
+    lengths = np.random.default_rng(1).integers(10, 60, 80)
+
+    def alone(order):
+        return len(packing.best_fit(lengths, order, np.zeros(80, np.int64), [], 100))
+
+    rng = np.random.default_rng(1)
+    orders = [np.argsort(-lengths), *(rng.permutation(80) for _ in range(packing.POPULATION))]
+    found = packing.evolve(lengths, 100, [], np.random.default_rng(1))
+    assert np.bincount(found, lengths).max() <= 100
+    assert len(np.unique(found)) == math.ceil(lengths.sum() / 100) < min(alone(order) for order in orders)
+
+
+def test_packing_replaces_columns_of_its_names(spark):
+    pieces = spark.createDataFrame([(1, 5, "a", "b"), (None, 5, "a", "b")], "id long, length long, offset string, sequence_id string")
+    got = packing.pack(pieces, 8)
+    assert sorted(got.columns) == ["id", "length", "offset", "sequence_id"] and {r["offset"] for r in got.collect()} == {0}
+
+
 def test_exact_duplicates(documents, nothing):
+    nameless = documents.where("doc_id in (3, 4)").withColumn("doc_id", F.lit(None).cast("long"))
+    assert {(r["group_size"], r["kept"], r["keep_id"]) for r in exact_dedup.deduplicate(nameless).collect()} == {(2, True, None)}
     got = exact_dedup.deduplicate(documents).toPandas().set_index("doc_id")
     groups = {}
     for i, text in enumerate(_texts()):

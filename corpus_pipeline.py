@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.llm import exact_dedup, mixing, packing, quality, simhash
-from reelscope.llm.common import stored, table
+from reelscope.llm.common import stored, table, unused
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -18,26 +18,27 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return docs.where(quality.score_column(spark, model, F.col("text")) >= 0.3)
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """Adds ``row_key``, which no two rows share even if they repeat an id; it sorts by id first.
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Adds a column with a number of its own for each row, even if rows repeat an id, and tells its name.
 
     Stored, because numbers drawn anew on each read could name other rows.
     """
-    return stored(docs.withColumn("row_key", F.struct("doc_id", F.monotonically_increasing_id().alias("row"))), "keyed-rows")
+    key = unused(docs, "row_key")
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-rows"), key
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one of all rows with the same text."""
-    rows = with_row_key(docs)
-    copies = exact_dedup.deduplicate(rows, id_col="row_key").where("not kept").select("row_key")
-    return rows.join(stored(copies, "copies"), "row_key", "left_anti").select(docs.columns)
+    rows, key = with_row_key(docs)
+    copies = exact_dedup.deduplicate(rows, id_col=key).where("not kept").select(key)
+    return rows.join(stored(copies, "copies"), key, "left_anti").select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one row of each near-duplicate group."""
-    rows = with_row_key(docs)
-    copies = simhash.near_duplicates(rows, shingle=3, id_col="row_key").where("row_key <> component_id").select("row_key")
-    return rows.join(stored(copies, "near-copies"), "row_key", "left_anti").select(docs.columns)
+    rows, key = with_row_key(docs)
+    copies = simhash.near_duplicates(rows, shingle=3, id_col=key).where(F.col(key) != F.col("component_id")).select(key)
+    return rows.join(stored(copies, "near-copies"), key, "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

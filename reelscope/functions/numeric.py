@@ -15,9 +15,17 @@ def round_half_away(x: Column, places: int) -> Column:
     return F.round(x.cast("decimal(38,10)"), places).cast("double")
 
 
-def exact_ratio(numerator: Column, denominator: Column, scale: int = 18) -> Column:
-    """numerator / denominator computed in decimal (NULL when the denominator is 0)."""
-    return F.try_divide(numerator.cast(f"decimal(38,{scale})"), denominator.cast(f"decimal(38,{scale})"))
+def rounded_ratio(numerator: Column, denominator: Column, places: int, factor: int = 1) -> Column:
+    """``factor * numerator / denominator`` of whole numbers, rounded half away from zero, as a double.
+
+    The quotient is never rounded before: whether its last digit goes up is decided by
+    the remainder, in whole numbers.  A zero or missing denominator gives NULL.
+    """
+    n = F.abs(numerator.cast("decimal(20,0)")) * F.lit(factor * 10 ** places).cast("decimal(12,0)")
+    d = F.nullif(F.abs(denominator.cast("decimal(20,0)")), F.lit(0).cast("decimal(20,0)"))
+    rest = n % d
+    units = ((n - rest) / d).cast("double") + F.when(rest * 2 >= d, 1).otherwise(0)
+    return F.signum(numerator.cast("double")) * F.signum(denominator.cast("double")) * units / float(10 ** places)
 
 
 def whole_ratio(numerator: Column, denominator: Column) -> Column:

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from reelscope.functions.numeric import exact_ratio, round_half_away
+from reelscope.functions.numeric import rounded_ratio
 from reelscope.sources.tables import write_counted
 
 
 def share_of_total(df: DataFrame, label: str, count: str, places: int = 1) -> DataFrame:
     """Each row's ``count`` as a percent of the column total, rounded like a pie label."""
     total = df.agg(F.sum(count)).scalar()
-    return df.select(label, count, round_half_away(exact_ratio(F.col(count) * 100, total), places).alias("share"))
+    return df.select(label, count, rounded_ratio(F.col(count), total, places, factor=100).alias("share"))
 
 
 def grouped_histogram(df: DataFrame, group: str, value: str, bins: int = 20) -> DataFrame:

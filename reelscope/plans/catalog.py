@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.functions.numeric import decade_label, exact_ratio, month_name_padded, round_half_away, whole_ratio
+from reelscope.functions.numeric import decade_label, month_name_padded, round_half_away, rounded_ratio, whole_ratio
 
 MONEY = "decimal(38,0)"
 
@@ -117,7 +117,7 @@ def top_roi(movies: DataFrame, k: int = 15, min_budget: int = 1_000_000) -> Data
         .orderBy(ratio.desc(), F.col("id"))
         .limit(k)
         .select("id", "title", "budget", "revenue",
-                round_half_away(exact_ratio(F.col("revenue") * 100, F.col("budget")), 2).alias("roi_percentage"))
+                rounded_ratio(F.col("revenue"), F.col("budget"), 2, factor=100).alias("roi_percentage"))
     )
 
 
@@ -221,7 +221,7 @@ def rating_distribution(ratings: DataFrame) -> DataFrame:
     return (
         per_value.filter(F.col("rating").isNotNull())
         .select("rating", "rating_count",
-                round_half_away(exact_ratio(F.col("rating_count") * 100, total), 2).alias("percentage"))
+                rounded_ratio(F.col("rating_count"), total, 2, factor=100).alias("percentage"))
         .orderBy(F.col("rating").desc())
     )
 

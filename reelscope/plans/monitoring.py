@@ -254,14 +254,22 @@ def low_memory_alerts(instants: DataFrame, below: float = LOW_MEMORY_BYTES) -> D
     return avail.filter(F.col("value") < below).select(F.lit("low_memory").alias("alert"), "instance", "t", "value")
 
 
+def connection_sums() -> list[Column]:
+    """Sums and numbers of an instance's open-connection and connection-limit series."""
+    return [_of(BACKENDS, F.sum).alias("_b"), _of(MAX_CONNECTIONS, F.sum).alias("_m"), _count_of(BACKENDS).alias("_nb"),
+            _count_of(MAX_CONNECTIONS).alias("_nm")]
+
+
+def connections_above(sums: DataFrame, share: float = 0.9) -> DataFrame:
+    """Firings where open connections exceed ``share`` of the limit, given :func:`connection_sums`."""
+    fired = sums.filter((F.col("_nb") > 0) & (F.col("_nm") > 0) & (F.col("_b") > share * F.col("_m")))
+    return fired.select(F.lit("db_connections").alias("alert"), "instance", "t", F.col("_b").alias("value"))
+
+
 def db_connection_alerts(instants: DataFrame, share: float = 0.9) -> DataFrame:
     """Open connections (all databases) above ``share`` of the server's connection limit."""
     both = _with_label(instants.filter(F.col("metric").isin(BACKENDS, MAX_CONNECTIONS)), "instance")
-    sums = both.groupBy("instance", "t").agg(
-        _of(BACKENDS, F.sum).alias("_b"), _of(MAX_CONNECTIONS, F.sum).alias("_m"), _count_of(BACKENDS).alias("_nb"),
-        _count_of(MAX_CONNECTIONS).alias("_nm"))
-    fired = sums.filter((F.col("_nb") > 0) & (F.col("_nm") > 0) & (F.col("_b") > share * F.col("_m")))
-    return fired.select(F.lit("db_connections").alias("alert"), "instance", "t", F.col("_b").alias("value"))
+    return connections_above(both.groupBy("instance", "t").agg(*connection_sums()), share)
 
 
 def idle_cpu(samples: DataFrame) -> DataFrame:

@@ -1,3 +1,3 @@
 SELECT rating, count(*) AS rating_count,
-       CAST(round(CAST(count(*) * 100.0 / (SELECT count(*) FROM ratings) AS DECIMAL(38,10)), 2) AS DOUBLE) AS percentage
+       CAST((20000 * count(*) + (SELECT count(*) FROM ratings)) // (2 * (SELECT count(*) FROM ratings)) AS DOUBLE) / 100 AS percentage
 FROM ratings WHERE rating IS NOT NULL GROUP BY rating

@@ -31,6 +31,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+
+
 def stream_source(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: folders as they are; a single landed file
     through a glob that matches only that file (stream sources list folders)."""
@@ -70,9 +77,7 @@ def write_counted(df: DataFrame, path: str, mode: str = "errorifexists", fmt: st
 
 def _published(spark: SparkSession, table: str) -> list[str]:
     """Names ``<number>-<version>`` of the finished loads of a replaceable table, oldest first."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/current")
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(f.getPath().getName() for f in fs.listStatus(folder)) if fs.exists(folder) else []
+    return sorted(names_in(spark, f"{table}/current"))
 
 
 def replace_table(df: DataFrame, table: str) -> int:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.operators import market as M
-from reelscope.sources.tables import stream_source
 from reelscope.schemas import COIN_POLLS
+from reelscope.sources.metrics import utc_day
+from reelscope.sources.tables import path_exists, stream_source
+from reelscope.streaming.changelog import new_attempt
 
 GAUGE_SERIES = ["metric", "exporter", "coin", "symbol", "endpoint"]
 
@@ -20,14 +24,31 @@ def poll_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(stream_source(spark, source))
 
 
-def sample_stream(polls: DataFrame) -> DataFrame:
-    """Samples of a poll stream, each poll converted once, however late it or a copy of it lands.
+def poll_converter(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends the samples of polls not converted before.
 
-    The stream remembers the id of every poll it has converted: one number per
-    poll, which grows with the feed.  A watermark would bound that state, but it
-    would also drop late polls without a trace.
+    ``path/polls`` holds the id of every converted poll by day, ``path/samples`` the samples by
+    batch.  A batch looks up the days its polls are from, so a copy adds nothing however
+    late it lands, and a poll that comes late counts.  The stream itself keeps no state.  If a batch
+    is run again after a failure, the ids it has left behind do not count, and readers take its last
+    finished attempt.
     """
-    return M.samples(polls.dropDuplicates(["poll_id"]), dedupe=False)
+
+    def convert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        polls = batch.dropDuplicates(["poll_id"]).withColumn("day", utc_day(F.col("polled_at"))).persist()
+        days = [r["day"] for r in polls.select("day").distinct().collect()]
+        fresh = polls
+        if path_exists(spark, f"{path}/polls"):
+            known = spark.read.schema("poll_id long, batch long, day date").parquet(f"{path}/polls")
+            earlier = known.where(F.col("day").isin(days) & (F.col("batch") < batch_id))
+            fresh = polls.join(earlier.select("poll_id"), "poll_id", "left_anti")
+        samples = M.samples(fresh, dedupe=False).withColumn("day", utc_day(F.col("ts")))
+        samples.write.partitionBy("day", "metric").parquet(new_attempt(f"{path}/samples/batch={batch_id}"))
+        fresh.select("poll_id", F.lit(batch_id).cast("long").alias("batch"), "day").write.mode("append").partitionBy("day").parquet(f"{path}/polls")
+        polls.unpersist()
+
+    return convert
 
 
 def latest_gauges(polls: DataFrame) -> DataFrame:

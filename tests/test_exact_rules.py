@@ -1,11 +1,15 @@
 """Cases worked out by hand for rules where a small error changes a result."""
 
 import datetime as dt
+import math
+import random
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from reelscope.functions.literals import parse_python_literal
+from reelscope.functions.numeric import rounded_ratio
 from reelscope.operators.market import _num
 from reelscope.operators.reports import grouped_histogram
 from reelscope.plans import catalog, monitoring
@@ -20,6 +24,21 @@ def test_close_ratios_rank_apart(spark):
     assert [row["id"] for row in catalog.top_roi(movies, k=1).collect()] == [2]
 
 
+def test_rounding_looks_at_the_whole_ratio(spark):
+    rng = random.Random(4)
+    pairs = [(308_637_501, 250_000_001), (1, 8), (-1, 8), (3, 0), (None, 2), (2**62, 3), (0, 7)]
+    for _ in range(300):  # ratios at and right beside a tie
+        d = rng.randint(1, 10**9) * 40_000
+        pairs.append(((2 * rng.randint(0, 99_999) + 1) * d // 20_000 + rng.randint(-1, 1), d))
+    frame = spark.createDataFrame([(i, n, d) for i, (n, d) in enumerate(pairs)], "i int, n long, d long")
+    got = {r["i"]: r["v"] for r in frame.select("i", rounded_ratio(F.col("n"), F.col("d"), 2, factor=100).alias("v")).collect()}
+    assert got[0] == 123.45
+    for i, (n, d) in enumerate(pairs):
+        exact = None if n is None or not d else Fraction(10_000 * abs(n), d)
+        want = exact if exact is None else math.floor(exact + Fraction(1, 2)) / 100
+        assert got[i] == (want if want is None or n >= 0 else -want)
+
+
 def test_value_on_an_edge_falls_in_the_upper_bin(spark):
     rows = spark.createDataFrame([("g", 60.0), ("g", 93.0), ("g", 104.0)], "g string, v double")
     assert [r["bin"] for r in grouped_histogram(rows, "g", "v").where("count > 0").collect()] == [1, 16, 20]

@@ -38,7 +38,8 @@ def make_rows(seed: int = 7):
 
 
 def model(rows, start, end, step, rng_s, kind):
-    clean = {(m, l, t, v) for m, l, t, v in rows if not math.isnan(v)}
+    """The definitions in plain Python; times are whole microseconds, as floats would lose digits."""
+    clean = {(m, l, round(t * 1_000_000), v) for m, l, t, v in rows if not math.isnan(v)}
     by_series = {}
     for m, l, t, v in clean:
         by_series.setdefault((m, l), []).append((t, v))
@@ -46,7 +47,7 @@ def model(rows, start, end, step, rng_s, kind):
     for key, pts in by_series.items():
         pts.sort()
         for t in range(start, end + 1, step):
-            w = [(ts, v) for ts, v in pts if t - rng_s < ts <= t]
+            w = [(ts, v) for ts, v in pts if (t - rng_s) * 1_000_000 < ts <= t * 1_000_000]
             if not w:
                 continue
             if kind == "instant":
@@ -57,13 +58,13 @@ def model(rows, start, end, step, rng_s, kind):
                 out[key + (t,)] = max(v for _, v in w)
             elif kind == "rate" and len(w) >= 2:
                 delta = w[-1][1] - w[0][1] + sum(a[1] for a, b in zip(w, w[1:]) if b[1] < a[1])
-                span = w[-1][0] - w[0][0]
+                span = (w[-1][0] - w[0][0]) / 1e6
                 gap = span / (len(w) - 1)
-                head = w[0][0] - (t - rng_s)
+                head = (w[0][0] - (t - rng_s) * 1_000_000) / 1e6
                 head = gap / 2 if head >= 1.1 * gap else head
                 if delta > 0 and w[0][1] >= 0:
                     head = min(head, span * w[0][1] / delta)
-                tail = t - w[-1][0]
+                tail = (t * 1_000_000 - w[-1][0]) / 1e6
                 tail = gap / 2 if tail >= 1.1 * gap else tail
                 out[key + (t,)] = delta * (span + head + tail) / span / rng_s
     return out

@@ -1,6 +1,7 @@
 """Catalog loads: dirty CSV text, first row per key, rejects, reruns and appends."""
 
 import csv
+import random
 
 import pytest
 
@@ -147,3 +148,24 @@ def test_directory_load_continues_past_a_failing_input(spark, data_root, tmp_pat
     status = {r.table: r.status for r in loading.load_directory(spark, str(landed), str(tmp_path / "out")).collect()}
     assert status == {"movies_metadata": "failed", "credits": "loaded", "keywords": "loaded", "links": "missing",
                       "ratings": "loaded"}
+
+
+def test_large_csv_is_read_in_blocks(spark, tmp_path):
+    """Text made up for the test, with quotes, line breaks and commas at every turn, cut into many blocks."""
+    rng = random.Random(8)
+    pieces = ['"', "\n", ",", "\r\n", "\\", " ", "é", "NA", "None", "word", "\n\n", '""']
+    rows = [["".join(rng.choices(pieces, k=rng.choice([0, 1, 3, 9, 60]))) for _ in range(3)] for _ in range(1500)]
+    rows = [r if r[0] not in ("", " ") else ["x", *r[1:]] for r in rows]
+    for name, ending in (("a.csv", "\n"), ("b.csv", "\r\n")):
+        with open(tmp_path / name, "w", encoding="utf-8", newline="") as f:
+            csv.writer(f, lineterminator=ending).writerows([["a", "b", "c"], *rows])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(str(tmp_path / "a.csv")).rdd.getNumPartitions() > 5
+        got = read_raw_csv(spark, str(tmp_path), ["a", "b", "c"]).orderBy("_file", "_row").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = [[v or None for v in row] for row in rows]
+    assert [[r["a"], r["b"], r["c"]] for r in got] == want * 2
+    assert [r["_row"] for r in got] == [*range(1, 1501)] * 2

@@ -10,21 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscope.llm.common import stored, table
 
 ORDER = 4
 START, STOP = 2, 3
-#: The model's arrays have at most this many entries per order, whatever the corpus holds.
-SLOTS = 1 << 22
-FACTORS = (2654435, 1640531, 3266489, 668265)
 #: How far from its language's median a document's perplexity may lie, in spreads.
 LOWER, UPPER = 8.0, 8.0
 #: The least spread of a language's bands, in nats per word.
@@ -86,22 +82,6 @@ def ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams[ends], sizes + 1
 
 
-def slot(gram: np.ndarray, order: int, language: str) -> np.ndarray:
-    """The address of an n-gram in the model's arrays."""
-    total = np.full(len(gram), crc32(f"{language}/{order}".encode()) % SLOTS, np.uint64)
-    for i, factor in enumerate(FACTORS[:order]):
-        total = total + ((gram >> np.uint64(16 * i)) & np.uint64(0xFFFF)) * np.uint64(factor)
-    return total % np.uint64(SLOTS)
-
-
-def _slot(gram: Column, order: int, language: Column) -> Column:
-    """:func:`slot` as a column."""
-    total = F.crc32(F.concat(language, F.lit(f"/{order}"))) % SLOTS
-    for i, factor in enumerate(FACTORS[:order]):
-        total = total + F.shiftrightunsigned(gram, 16 * i).bitwiseAND(F.lit(0xFFFF).cast("long")) * factor
-    return F.pmod(total, F.lit(SLOTS)).cast("int")
-
-
 def ngram_counts(documents: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """How often each n-gram occurs in each language: ``lang``, ``gram``, ``n``.  A null language is the empty one."""
 
@@ -131,7 +111,7 @@ def ngram_counts(documents: DataFrame, text_col: str = "text", lang_col: str = "
 
 
 def model_table(counts: DataFrame) -> DataFrame:
-    """The model: ``order``, ``slot``, ``log_p`` of an n-gram and ``log_rest``, what its context leaves to shorter ones.
+    """The model: ``lang``, ``order``, ``gram`` and ``log_p``, or, for a context, ``log_rest``: what it leaves to shorter n-grams.
 
     The longest n-grams use their counts, shorter ones the number of different
     characters before them.  Each order has three discounts, from its own counts of
@@ -147,7 +127,8 @@ def model_table(counts: DataFrame) -> DataFrame:
         ratio = F.coalesce(F.try_divide("n1", F.col("n1") + 2 * F.col("n2")), F.lit(0.5))
         cuts = [F.least(F.lit(i - 0.05), F.greatest(F.lit(0.05), F.coalesce(
             i - (i + 1) * ratio * F.try_divide(f"n{i + 1}", f"n{i}"), F.lit(i * 0.5)))).alias(f"d{i}") for i in (1, 2, 3)]
-        discounts = level.groupBy("lang").agg(*seen, F.count(F.lit(1)).alias("kinds")).select("lang", "kinds", *cuts)
+        # Stored, so that its size is known and a join with it does not deal the n-grams by language.
+        discounts = stored(level.groupBy("lang").agg(*seen, F.count(F.lit(1)).alias("kinds")).select("lang", "kinds", *cuts), "ngram-discounts")
         cut = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
         context = Window.partitionBy("lang", "context")
         rated = (level.join(discounts, "lang").withColumn("context", F.shiftrightunsigned("gram", 16))
@@ -159,34 +140,42 @@ def model_table(counts: DataFrame) -> DataFrame:
             p = (F.col("n") - F.col("cut")) / F.col("total") + F.col("rest") * F.col("p_below")
         rated = stored(rated.select("lang", "gram", "context", "rest", "kinds", p.alias("p")), "ngram-rates")
         below = rated.select("lang", F.col("gram").alias("tail"), F.col("p").alias("p_below"))
-        entries.append(rated.select(F.lit(order).alias("order"), _slot(F.col("gram"), order, F.col("lang")).alias("slot"), F.log("p").alias("log_p"), F.lit(None).cast("double").alias("log_rest")))
+        entries.append(rated.select("lang", F.lit(order).alias("order"), "gram", F.log("p").alias("log_p"), F.lit(None).cast("double").alias("log_rest")))
         entries.append(rated.select("lang", "context", "rest").distinct().select(
-            F.lit(order).alias("order"), _slot(F.col("context"), order - 1, F.col("lang")).alias("slot"), F.lit(None).cast("double").alias("log_p"), F.log("rest").alias("log_rest")))
+            "lang", F.lit(order).alias("order"), F.col("context").alias("gram"), F.lit(None).cast("double").alias("log_p"), F.log("rest").alias("log_rest")))
     whole = entries[0]
     for part in entries[1:]:
         whole = whole.unionByName(part)
-    return whole.groupBy("order", "slot").agg(F.max("log_p").alias("log_p"), F.max("log_rest").alias("log_rest"))
+    return whole
 
 
 class NgramModel:
-    """Log probabilities in sorted arrays of n-gram addresses."""
+    """Log probabilities by language and order, in arrays sorted by the n-grams' 64-bit codes.
+
+    A code names its n-gram exactly, so no two share an entry.  The arrays grow with the
+    distinct n-grams of the corpus: 12 bytes for each n-gram and each context, in every task.
+    """
 
     def __init__(self, rows: DataFrame):
-        self._known, self._rest = {}, {}
+        self._known: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = {}
+        self._rest: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = {}
+        names = [r["lang"] for r in rows.select("lang").distinct().collect()]
         for order in range(1, ORDER + 1):
             for into, name in ((self._known, "log_p"), (self._rest, "log_rest")):
-                part = rows.where((F.col("order") == order) & F.col(name).isNotNull()).select("slot", F.col(name).cast("float")).toArrow()
-                slots = part["slot"].to_numpy()
-                place = np.argsort(slots)
-                into[order] = slots[place].astype(np.uint32), part[name].to_numpy()[place]
+                for language in names:
+                    own = (F.col("lang") == language) & (F.col("order") == order) & F.col(name).isNotNull()
+                    part = rows.where(own).select("gram", F.col(name).cast("float")).toArrow()
+                    grams = part["gram"].to_numpy().view(np.uint64)
+                    place = np.argsort(grams)
+                    into[language, order] = grams[place], part[name].to_numpy()[place]
 
     @staticmethod
-    def _look_up(arrays: tuple[np.ndarray, np.ndarray], slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _look_up(arrays: tuple[np.ndarray, np.ndarray] | None, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if arrays is None or not len(arrays[0]):
+            return np.zeros(len(grams), np.float32), np.zeros(len(grams), bool)
         keys, values = arrays
-        if not len(keys):
-            return np.zeros(len(slots), np.float32), np.zeros(len(slots), bool)
-        place = np.minimum(np.searchsorted(keys, slots.astype(np.uint32)), len(keys) - 1)
-        return values[place], keys[place] == slots
+        place = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
+        return values[place], keys[place] == grams
 
     def word_scores(self, words: pa.Array, language: str) -> np.ndarray:
         """The log probability of each word, its end included."""
@@ -195,10 +184,10 @@ class NgramModel:
         scores, left = np.zeros(len(distinct)), np.arange(len(distinct))
         for order in range(ORDER, 0, -1):
             short = distinct[left] & np.uint64((1 << 16 * order) - 1)
-            value, known = self._look_up(self._known[order], slot(short, order, language))
+            value, known = self._look_up(self._known.get((language, order)), short)
             scores[left[known]] += value[known]
             left, short = left[~known], short[~known]
-            rest, seen = self._look_up(self._rest[order], slot(short >> np.uint64(16), order - 1, language))
+            rest, seen = self._look_up(self._rest.get((language, order)), short >> np.uint64(16))
             scores[left] += np.where(seen, rest, 0)
         scores[left] += -np.log(1 << 16)
         return np.add.reduceat(scores[place], np.cumsum(sizes) - sizes) if len(sizes) else np.zeros(0)

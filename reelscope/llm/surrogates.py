@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelscope.llm.common import stored, table
+from reelscope.llm.common import stored, table, unused
 
 MEN, WOMEN = "Mr|Herr|Monsieur|Señor|Sr", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra"
 #: What counts as an entity, by kind, in the order of precedence.
@@ -40,8 +40,8 @@ GIVEN = {
 SCRIPTS = {"cyrillic": r"\p{IsCyrillic}", "greek": r"\p{IsGreek}"}
 LOWER = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя", "greek": "αβγδεζηθικλμνξοπρστυφχψω"}
 UPPER = {script: letters.upper() for script, letters in LOWER.items()}
-#: Passes of the collision check before the job gives up.
-PASSES = 12
+#: Draws of a surrogate in the entity's own length; each further one is a character longer.
+SAME_LENGTH = 3
 
 
 def kind_of(mention: Column) -> Column:
@@ -125,14 +125,26 @@ def surrogate(kind: Column, mention: Column, seed: Column, given_rank: Column) -
             .otherwise(number))
 
 
+def _lengthened(kind: Column, mention: Column, attempt: Column) -> Column:
+    """A mention with more letters or digits of its own, from the fourth draw on.
+
+    Short names and addresses have few surrogates of their length.  Where these run
+    out, longer ones do not.
+    """
+    more = F.greatest(attempt - SAME_LENGTH + 1, F.lit(0))
+    return F.when(kind == "email", F.concat(F.repeat(F.lit("x"), more), mention)).otherwise(
+        F.concat(mention, F.repeat(F.right(mention, F.lit(1)), more)))
+
+
 def _distinct_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     """``mention`` and ``replacement``, redrawn until no two entities share a surrogate
     and no surrogate is an entity of the corpus."""
     seed = F.sha2(F.concat_ws("\n", F.lit(key), "kind", "identity", F.col("attempt").cast("string")), 256)
     todo, done = mentions.withColumn("attempt", F.lit(0)), None
     real = mentions.select(F.col("kind").alias("k"), F.col("identity").alias("made")).distinct()
-    for _ in range(PASSES):
-        drawn = todo.withColumn("replacement", surrogate(F.col("kind"), F.col("mention"), seed, F.col("given_rank")))
+    while True:
+        longer = _lengthened(F.col("kind"), F.col("mention"), F.col("attempt"))
+        drawn = todo.withColumn("replacement", surrogate(F.col("kind"), longer, seed, F.col("given_rank")))
         drawn = drawn.withColumn("made", identity(F.col("kind"), F.col("replacement"))).withColumn("old", F.lit(False))
         drawn = stored(drawn if done is None else drawn.unionByName(done), "surrogates")
         meeting = Window.partitionBy("kind", "made")
@@ -146,14 +158,14 @@ def _distinct_surrogates(mentions: DataFrame, key: str) -> DataFrame:
         todo = judged.where("bad").select(*mentions.columns, (F.col("attempt") + 1).alias("attempt"))
         if todo.isEmpty():
             return done.select("mention", "replacement")
-    raise RuntimeError("surrogates still collide; the corpus has more entities of a kind than its format has values")
 
 
 def pseudonymise(documents: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All columns of ``documents``, the text with surrogates, and ``n_entities`` (replaced mentions).
 
     The same ``key`` gives the same surrogates for the same corpus; without it they
-    cannot be traced back.  A null text stays null.  Rows may repeat.
+    cannot be traced back.  A null text stays null.  Rows may repeat.  A column of
+    ``documents`` that is called ``n_entities`` already is replaced.
     """
     text, pattern = F.col(text_col), F.lit(ENTITY)
     has_entity = F.coalesce(text.rlike(HINT) & text.rlike(ENTITY), F.lit(False))
@@ -168,17 +180,19 @@ def pseudonymise(documents: DataFrame, key: str, id_col: str = "doc_id", text_co
     replacements = stored(_distinct_surrogates(mentions, key), "replacements")
 
     hit = documents.where(has_entity)
-    spots = hit.select(F.col(id_col).alias("i"), F.xxhash64(text_col).alias("h"),
+    i, h, new = (unused(documents, name) for name in ("row_id", "text_hash", "surrogates"))
+    spots = hit.select(F.col(id_col).alias(i), F.xxhash64(text_col).alias(h),
                        F.posexplode(F.regexp_extract_all(text, pattern, F.lit(0))).alias("at", "mention"))
     spots = spots.distinct().join(replacements, "mention")
-    by_text = stored(spots.groupBy("i", "h").agg(F.transform(
-        F.sort_array(F.collect_list(F.struct("at", "replacement"))), lambda s: s["replacement"]).alias("new")), "replaced")
-    joined = hit.join(by_text, F.col(id_col).eqNullSafe(F.col("i")) & (F.xxhash64(text_col) == F.col("h")))
+    by_text = stored(spots.groupBy(i, h).agg(F.transform(
+        F.sort_array(F.collect_list(F.struct("at", "replacement"))), lambda s: s["replacement"]).alias(new)), "replaced")
+    joined = hit.join(by_text, F.col(id_col).eqNullSafe(F.col(i)) & (F.xxhash64(text_col) == F.col(h)))
     between = F.split(text, ENTITY, -1)
-    rebuilt = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.try_element_at("new", i + 1), F.lit("")))), "")
+    rebuilt = F.array_join(F.transform(between, lambda part, at: F.concat(part, F.coalesce(F.try_element_at(F.col(new), at + 1), F.lit("")))), "")
     # Only texts with entities are shuffled to meet their surrogates.
+    documents = documents.drop("n_entities")
     changed = joined.select(*(rebuilt.alias(c) if c == text_col else F.col(f"`{c}`") for c in documents.columns),
-                            F.size("new").cast("long").alias("n_entities"))
+                            F.size(new).cast("long").alias("n_entities"))
     return changed.unionByName(documents.where(~has_entity).withColumn("n_entities", F.lit(0).cast("long")))
 
 

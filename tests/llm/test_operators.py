@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -214,6 +215,17 @@ def test_surrogates_of_one_person_agree(spark):
     assert numbers[0] == "1" + numbers[1] and numbers[2][2:] == numbers[3][1:] and numbers[1] != "4155550134"
 
 
+def test_surrogates_do_not_run_out(spark):
+    """All names of two letters, made up for the test, in a table whose columns have names that the operator uses too."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = [(i, f"Mr. {a.upper()}{b}", "1", "2", "3", 4) for i, (a, b) in enumerate((a, b) for a in letters for b in letters)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, new string, i string, row_id string, n_entities int")
+    got = surrogates.pseudonymise(frame, "k")
+    assert got.columns == [*(c for c in frame.columns if c != "n_entities"), "n_entities"]
+    made = [r["text"] for r in got.collect()]
+    assert len(set(made)) == 676 and not set(made) & {r[1] for r in rows}
+
+
 def test_quality_is_learnt(spark, nothing):
     rng = random.Random(4)
     good = [(i, " ".join(rng.choice(WORDS) for _ in range(rng.randint(5, 80))) + ".") for i in range(0, 400, 2)]
@@ -260,11 +272,58 @@ def test_marked_up_texts_are_rejected(spark):
     assert not got["base_failed"].any() and (got["kept"] == (got["doc_id"] < 100)).all()
 
 
-def test_model_is_a_distribution(spark):
-    rows = spark.createDataFrame([("ab abc b " * 5 + "ca cab", "x")], "text string, lang string")
+def _kneser_ney(words):
+    """The log probability of a word by the definition, with plain counts of its characters."""
+    def grams(word, order=4):
+        padded = "<" * 3 + word + ">"
+        return [padded[i - order + 1:i + 1] for i in range(3, len(padded))]
+
+    levels = {4: Counter(g for word in words for g in grams(word))}
+    for order in (3, 2, 1):
+        levels[order] = Counter(g[1:] for g in levels[order + 1])
+    cuts, totals, rests = {}, {}, {}
+    for order, counts in levels.items():
+        seen = Counter(counts.values())
+        ratio = seen[1] / (seen[1] + 2 * seen[2]) if seen[1] + seen[2] else 0.5
+        for i in (1, 2, 3):
+            cut = i - (i + 1) * ratio * seen[i + 1] / seen[i] if seen[i] else i * 0.5
+            cuts[order, i] = min(i - 0.05, max(0.05, cut))
+        for g, n in counts.items():
+            totals[order, g[:-1]] = totals.get((order, g[:-1]), 0) + n
+            rests[order, g[:-1]] = rests.get((order, g[:-1]), 0) + cuts[order, min(n, 3)]
+
+    def p(g):
+        order = len(g)
+        if not order:
+            return 1 / (len(levels[1]) + 1)
+        total = totals.get((order, g[:-1]))
+        n = levels[order][g]
+        if order == 1 and not n:
+            return rests[1, ""] / total / 65536
+        rest = p(g[1:]) * (rests[order, g[:-1]] / total if total else 1)
+        return rest + ((n - cuts[order, min(n, 3)]) / total if n else 0)
+
+    return lambda word: sum(math.log(p(g)) for g in grams(word))
+
+
+def test_model_equals_its_definition(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdé", weights=[9, 5, 3, 1, 1], k=rng.randint(1, 6))) for _ in range(400)]
+    rows = spark.createDataFrame([(" ".join(words[i:i + 40]), "x") for i in range(0, 400, 40)] + [("other words", "y")], "text string, lang string")
     model = perplexity.NgramModel(stored(perplexity.model_table(stored(perplexity.ngram_counts(rows), "counts")), "model"))
-    likely, unlikely = model.word_scores(pa.array(["ab", "zq"]), "x")
-    assert unlikely < likely < 0
+    tried, direct = ["a", "abc", "éa", "ddddd", "zab", "bacab", words[0]], _kneser_ney(words)
+    assert model.word_scores(pa.array(tried), "x") == pytest.approx([direct(w) for w in tried], rel=1e-5)
+    assert model.word_scores(pa.array(["ab"]), "unseen language")[0] < -20
+
+
+def test_texts_of_the_commonest_words_are_rejected(spark):
+    """Prose made up for the test from rare and common words, and texts of the common ones alone."""
+    rng = random.Random(9)
+    common, rare = ["an", "be", "ri", "to", "lu", "ed", "sho", "mi"], ["".join(rng.choices("abcdefghijklmnoprstuvwz", k=8)) for _ in range(3000)]
+    texts = [" ".join(rng.choice(rare if rng.random() < 0.5 else common) for _ in range(150)) for _ in range(80)]
+    texts += [" ".join(rng.choices(common, k=60)) for _ in range(3)]
+    got = perplexity.judge(spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")).toPandas()
+    assert not got["base_failed"].any() and (got["kept"] == (got["doc_id"] < 80)).all()
 
 
 PAGE = ('<html><head><title>t</title><script>if (a<b) "</p>"</script></head><body><nav><a href="/">Home</a></nav><div class="cookie-notice">We use it</div>'

@@ -251,14 +251,19 @@ class Template:
 def article_blocks(page: Page, layout: Layout, template: Template) -> list[str]:
     """The texts of a page that are its article.
 
-    Where the page has text inside an article block, only that counts; elsewhere
-    positions with mostly links are out.  Template texts are left out of both, unless
-    the page has nothing else: then it is itself what the other pages repeat.
+    Where the page has text inside an article block, only that counts.  Template texts
+    before its first own text and after its last one are left out; between them they are
+    headings that articles of the host share.  Elsewhere, template texts and positions with
+    mostly links are left out.  If a page has nothing else, it is itself what the other
+    pages repeat, and stays.
     """
     own = [(around(slot).inside, at, text) for (slot, text, _), at, is_own in zip(page.blocks, layout.places(page), own_blocks(page), strict=True) if is_own]
-    article = [block for block in own if block[0]] or [block for block in own if block[1] not in template.links]
-    fresh = [text for _, at, text in article if (at, text_code(text)) not in template.texts]
-    return fresh or [text for _, _, text in article]
+    inside = [(at, text) for in_article, at, text in own if in_article]
+    blocks = inside or [(at, text) for _, at, text in own if at not in template.links]
+    fresh = [i for i, (at, text) in enumerate(blocks) if (at, text_code(text)) not in template.texts]
+    if fresh and inside:
+        fresh = list(range(fresh[0], fresh[-1] + 1))
+    return [blocks[i][1] for i in fresh or range(len(blocks))]
 
 
 def host_of(url: Column) -> Column:

@@ -356,6 +356,18 @@ def test_names_of_page_containers(spark):
     assert got == ["One text", "Two\n\nMore text", "Three\n\nShort"]
 
 
+def test_headings_that_articles_share_stay(spark):
+    steps = [f"<article><h1>Dish {i}</h1><h2>Ingredients</h2><p>Salt {i}<h2>Method</h2><p>Stir {i}<p>Read more on our site</article>" for i in range(4)]
+    assert _main_texts(spark, *steps)[2] == "Dish 2\n\nIngredients\n\nSalt 2\n\nMethod\n\nStir 2"
+
+
+def test_pages_without_text_and_very_long_ones(spark):
+    assert html_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+    long = "<article>" + "".join(f"<p>{'word ' * (i % 7 + 1)}{i}</p><ul><li>{i}</ul>" for i in range(20_000)) + "</article>"
+    (text,) = _main_texts(spark, long)
+    assert text.count("\n\n") == 39_999 and text.endswith("19999")
+
+
 def test_repeated_text_inside_articles(spark):
     pages = [f"<article><h1>Title {i}</h1>{''.join(f'<p>Text {i} {j}' for j in range(i + 1))}<p>Read more on our site</article>" for i in range(4)]
     assert _main_texts(spark, *pages)[1] == "Title 1\n\nText 1 0\n\nText 1 1"

@@ -292,6 +292,23 @@ def alert_db_connections(samples: DataFrame, grid: T.Grid, share: float = 0.9) -
     return db_connection_alerts(T.instant(_metrics(samples, BACKENDS, MAX_CONNECTIONS), SERIES, grid), share)
 
 
+def disk_forecast(samples: DataFrame, over_s: int = 3600) -> DataFrame:
+    """When each filesystem will be full, by the straight line through its last hour of free space.
+
+    ``bytes_per_hour`` is the line's slope, NULL with one sample.  ``hours_left`` is the time until the
+    line meets 0; it is NULL unless the free space shrinks.
+    """
+    now = samples.agg(F.max(F.unix_micros("ts"))).scalar()
+    free = _metrics(samples, "node_filesystem_free_bytes").where(~F.isnan("value"))
+    hours = (F.unix_micros("ts") - now) / (3600.0 * T.US)
+    recent = free.where(F.unix_micros("ts") > now - over_s * T.US).select("labels", "ts", "value", hours.alias("hours")).distinct()
+    slope = F.when(F.count("*") > 1, F.when(F.min("value") == F.max("value"), 0.0).otherwise(F.regr_slope("value", "hours")))
+    lines = recent.groupBy("labels").agg(F.max_by("value", "ts").alias("free_bytes"), slope.alias("bytes_per_hour"),
+                                         F.regr_intercept("value", "hours").alias("_now"))
+    left = F.when(F.col("bytes_per_hour") < 0, F.greatest(F.lit(0.0), -F.col("_now") / F.col("bytes_per_hour")))
+    return _with_label(lines, "instance").select("labels", "instance", "free_bytes", "bytes_per_hour", left.alias("hours_left"))
+
+
 # ---------------------------------------------------------------- targets and panels
 
 def samples_with_target(samples: DataFrame, targets: DataFrame) -> DataFrame:

@@ -97,6 +97,11 @@ def samples_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.samples_with_target(read_samples(spark, data_dir), read_targets(spark, data_dir))
 
 
+def disk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each filesystem will be full at the rate of the last hour."""
+    return Q.disk_forecast(read_samples(spark, data_dir))
+
+
 def target_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each configured target is up now, with the time of its last sample."""
     return Q.target_health(read_samples(spark, data_dir), read_targets(spark, data_dir))

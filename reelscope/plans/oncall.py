@@ -47,6 +47,43 @@ def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents(fired)
 
 
+def changes_during(found: DataFrame, values: DataFrame, before_s: int = 3600, step_s: int = STEP_S) -> DataFrame:
+    """How each measurement of an instance differed during its incidents from the hour before.
+
+    ``values`` holds ``(instance, metric, labels, ts, value)``.  An incident begins one step before
+    its first firing.  ``correlation`` is that of the value with 0 before and 1 during, so
+    measurements with the sharpest change have the largest, by size; it is NULL if nothing changed.
+    """
+    subject = ["alert", "instance", "started_at"]
+    begins = F.unix_micros("started_at") - step_s * T.US
+    spans = found.select(*subject, (begins - before_s * T.US).alias("_from"), begins.alias("_begins"), F.unix_micros("ended_at").alias("_ends"))
+    at = F.unix_micros("ts")
+    near = spans.join(values, "instance").where((at > F.col("_from")) & (at <= F.col("_ends")))
+    during = F.unix_micros("ts") > F.col("_begins")
+    n, n_during = F.count("*"), F.count_if("_during")
+    # The correlation with a value of two kinds, from their means and shares.
+    spread = F.when(F.min("value") != F.max("value"), F.stddev_pop("value"))
+    return (near.select(*subject, "metric", "labels", "value", during.alias("_during")).groupBy(*subject, "metric", "labels")
+            .agg(F.avg(F.when(~F.col("_during"), F.col("value"))).alias("mean_before"), F.avg(F.when(F.col("_during"), F.col("value"))).alias("mean_during"),
+                 F.try_divide(F.sqrt(n_during * (n - n_during)) / n, spread).alias("_scale"))
+            .where("mean_before is not null and mean_during is not null")
+            .select(*subject, "metric", "labels", "mean_before", "mean_during", ((F.col("mean_during") - F.col("mean_before")) * F.col("_scale")).alias("correlation")))
+
+
+def incident_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What else changed on a host or database server during each of its incidents."""
+    fired = [alert(spark, data_dir) for alert in (monitoring_jobs.alert_high_cpu, monitoring_jobs.alert_low_memory, monitoring_jobs.alert_db_connections)]
+    none = F.lit("")
+    found = incidents(fired[0].unionByName(fired[1]).unionByName(fired[2]).select(
+        "alert", "instance", none.alias("coin"), none.alias("symbol"), "t", "value"))
+    samples = read_samples(spark, data_dir)
+    is_counter = F.col("metric").endswith("_total") | F.col("metric").isin(monitoring_jobs.COUNTER_METRICS)
+    gauges = samples.where(~is_counter & ~F.isnan("value") & ~F.col("metric").isin("up", "node_time_seconds")).distinct()
+    rates = monitoring_jobs.ts_rate(spark, data_dir).withColumnRenamed("t", "ts")
+    values = gauges.unionByName(rates).withColumn("instance", label_value(F.col("labels"), "instance"))
+    return changes_during(found, values)
+
+
 def data_stretches(times: DataFrame, targets: DataFrame, max_gap_s: int = 300, enough_s: int = 3600) -> DataFrame:
     """Per target: first and last data time, longest gap and longest continuous stretch in seconds.
 

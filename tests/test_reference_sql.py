@@ -3,11 +3,11 @@
 import pytest
 
 from compare import diff, duckdb_result, rows_of
-from reelscope.plans import catalog_jobs, linked_ratings, market_jobs, monitoring_jobs
+from reelscope.plans import candles, catalog_jobs, linked_ratings, market_jobs, monitoring_jobs
 from reelscope.plans.reference_sql import reference_sql
 from reelscope.streaming import jobs as stream_jobs
 
-JOB_MODULES = (catalog_jobs, linked_ratings, market_jobs, monitoring_jobs, stream_jobs)
+JOB_MODULES = (candles, catalog_jobs, linked_ratings, market_jobs, monitoring_jobs, stream_jobs)
 NAMES = sorted(reference_sql())
 
 

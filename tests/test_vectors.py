@@ -70,3 +70,16 @@ def test_partitioned_sample_store_prunes_days(spark, data_root, tmp_path):
     assert "PartitionFilters: [isnotnull(day" in plan
     assert back.count() == samples.count()
     assert read_partitioned(spark, str(tmp_path / "store"), SAMPLES, first_day="2026-11-03").count() == 0
+
+
+def test_partitioned_sample_store_reads_one_host(spark, tmp_path):
+    from reelscope.schemas import SAMPLES
+    from reelscope.sources.metrics import read_partitioned, write_partitioned
+
+    samples = spark.range(200_000).selectExpr(
+        "'m' metric", """concat('{instance="h', id % 10, '"}') labels""", "timestamp'2026-11-02 00:00:00' + make_dt_interval(0, 0, 0, id / 10) ts", "1.0D * id value")
+    write_partitioned(samples, str(tmp_path / "store"))
+    one = read_partitioned(spark, str(tmp_path / "store"), SAMPLES, instance="h3")
+    assert len(one.collect()) == 20_000
+    scan = one._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 60_000

@@ -183,6 +183,6 @@ def read_alerts(spark: SparkSession, out: str) -> DataFrame:
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host and database alerts evaluated as samples stream in; each firing once."""
     run, source = fresh_dir(spark, "stream_alerts"), table_path(data_dir, "samples")
-    _finish(run_alerts(spark, source, f"{run}/alerts", f"{run}/checkpoint"))
+    # The table is a finished recording: one run reads it all and closes it.
     _finish(close_alerts(spark, source, f"{run}/alerts", f"{run}/checkpoint"))
     return read_alerts(spark, f"{run}/alerts")

@@ -142,16 +142,28 @@ def test_simhash_links(spark, documents, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
-def test_all_links_within_two_bits(spark):
-    rng = random.Random(5)
-    base = rng.getrandbits(63)
-    near = {base ^ sum(1 << b for b in rng.sample(range(63), rng.randint(0, 4))) for _ in range(60)}
-    found = components(simhash.links(spark.createDataFrame([(p,) for p in near], "simhash long"))).toPandas()
-    group = {p: p for p in near}
-    for _ in near:
-        group = {p: min(group[q] for q in near if (p ^ q).bit_count() <= 2) for p in near}
-    linked = {p: g for p, g in group.items() if any(q != p and (p ^ q).bit_count() <= 2 for q in near)}
-    assert dict(zip(found["node"], found["component"], strict=True)) == linked
+@pytest.mark.parametrize("bucket", [0, 3, 64])
+@pytest.mark.parametrize("distance", [0, 1, 2, 3, 4])
+def test_all_links_within_the_distance(spark, monkeypatch, distance, bucket):
+    monkeypatch.setattr(simhash, "BUCKET", bucket)
+    rng = random.Random(distance)
+    signed = lambda p: p - (1 << 64) if p >> 63 else p
+    near = set()
+    for base in (rng.getrandbits(64) for _ in range(3)):
+        near |= {base ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, distance + 2))) for _ in range(30)}
+        near |= {base ^ (rng.getrandbits(32) << 32) for _ in range(5)}
+    close = lambda p, q: ((p ^ q) % (1 << 64)).bit_count() <= distance
+    found = simhash.links(spark.createDataFrame([(signed(p),) for p in near], "simhash long"), distance).toPandas()
+    assert all(close(a, b) for a, b in found.itertuples(index=False))
+
+    def groups(linked):
+        group = {p: p for p in near}
+        for _ in near:
+            group = {p: min(group[q] for q in near if q == p or linked(p, q)) for p in near}
+        return group
+
+    pairs = {frozenset((a % (1 << 64), b % (1 << 64))) for a, b in found.itertuples(index=False)}
+    assert groups(lambda p, q: frozenset((p, q)) in pairs) == groups(close)
 
 
 def test_components_of_a_chain(spark):

@@ -37,7 +37,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one row of each near-duplicate group."""
     rows, key = with_row_key(docs)
-    copies = simhash.near_duplicates(rows, shingle=3, id_col=key).where(F.col(key) != F.col("component_id")).select(key)
+    copies = simhash.near_duplicates(rows, shingle=3, distance=2, id_col=key).where(F.col(key) != F.col("component_id")).select(key)
     return rows.join(stored(copies, "near-copies"), key, "left_anti").select(docs.columns)
 
 

@@ -46,6 +46,15 @@ class Grid:
     step_s: int
     span_us: tuple[int, int] | None = None
 
+    def instant(self, samples: DataFrame, keys: list[str], lookback_s: int = 300) -> DataFrame:
+        return instant(samples, keys, self, lookback_s)
+
+    def over_time(self, samples: DataFrame, keys: list[str], range_s: int, agg: str = "mean") -> DataFrame:
+        return over_time(samples, keys, self, range_s, (agg,))
+
+    def rate(self, samples: DataFrame, keys: list[str], range_s: int) -> DataFrame:
+        return rate(samples, keys, self, range_s)
+
 
 def grid_over(df: DataFrame, ts_col: str, step_s: int) -> Grid:
     """Grid of every multiple of ``step_s`` between the earliest and latest ``ts_col`` of ``df``.
@@ -89,15 +98,15 @@ def _bucket(step_s: int) -> Column:
     return (F.ceil(F.col("_ts") / F.lit(step_us)) * F.lit(step_us)).cast("bigint")
 
 
-def _fan_out(df: DataFrame, range_s: int, grid: Grid) -> DataFrame:
+def _fan_out(df: DataFrame, range_s: int | Column, grid: Grid) -> DataFrame:
     """Each bucket row -> one row per grid time whose window contains the bucket."""
     step_us = grid.step_s * US
-    hops = range_s // grid.step_s
+    hops = (range_s / grid.step_s).cast("int") if isinstance(range_s, Column) else range_s // grid.step_s
     t = F.col("_b") + F.col("_k").cast("bigint") * F.lit(step_us).cast("bigint")
-    if hops == 1:
+    if isinstance(hops, int) and hops == 1:
         fanned = df.withColumn("_t", F.col("_b"))
     else:
-        fanned = df.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(hops - 1)))).withColumn("_t", t).drop("_k")
+        fanned = df.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(hops) - 1))).withColumn("_t", t).drop("_k")
     return fanned.filter((F.col("_t") >= grid.start_us) & (F.col("_t") <= grid.end_us)).drop("_b")
 
 
@@ -167,6 +176,17 @@ def _distinct_bucket_samples(s: DataFrame, keys: list[str], step_s: int) -> Data
         F.array_sort(F.collect_set(F.struct("_ts", "value"))).alias("_s"))
 
 
+def _bucket_statistics(s: DataFrame, keys: list[str], step_s: int) -> DataFrame:
+    """Per (series, bucket): sum, number, minimum and maximum of the distinct samples."""
+    return _distinct_bucket_samples(s, keys, step_s).select(
+        *keys, "_b",
+        F.aggregate("_s", F.lit(0.0), lambda acc, x: acc + x["value"]).alias("_sum"),
+        F.size("_s").cast("bigint").alias("_n"),
+        F.array_min(F.transform("_s", lambda x: x["value"])).alias("_min"),
+        F.array_max(F.transform("_s", lambda x: x["value"])).alias("_max"),
+    )
+
+
 def over_time(samples: DataFrame, keys: list[str], grid: Grid, range_s: int,
               aggs: tuple[str, ...] = ("mean",)) -> DataFrame:
     """Trailing-window statistics of each series: any of mean, min, max, count, sum.
@@ -184,14 +204,7 @@ def over_time(samples: DataFrame, keys: list[str], grid: Grid, range_s: int,
         stats = {"min": F.col("_min"), "max": F.col("_max")}
         return merged.select(*keys, F.timestamp_micros(F.col("_t")).alias("t"),
                              *[stats[a].alias("value" if len(aggs) == 1 else a) for a in aggs])
-    per_bucket = _distinct_bucket_samples(s, keys, grid.step_s).select(
-        *keys, "_b",
-        F.aggregate("_s", F.lit(0.0), lambda acc, x: acc + x["value"]).alias("_sum"),
-        F.size("_s").cast("bigint").alias("_n"),
-        F.array_min(F.transform("_s", lambda x: x["value"])).alias("_min"),
-        F.array_max(F.transform("_s", lambda x: x["value"])).alias("_max"),
-    )
-    merged = _merge_windows(per_bucket, keys, range_s, grid,
+    merged = _merge_windows(_bucket_statistics(s, keys, grid.step_s), keys, range_s, grid,
                             {"_sum": "sum", "_n": "sum", "_min": "min", "_max": "max"})
     stats = {
         "mean": F.col("_sum") / F.col("_n"),
@@ -205,6 +218,24 @@ def over_time(samples: DataFrame, keys: list[str], grid: Grid, range_s: int,
     return merged.select(*keys, F.timestamp_micros(F.col("_t")).alias("t"), *[stats[a].alias(a) for a in aggs])
 
 
+def over_windows(samples: DataFrame, keys: list[str], grid: Grid, ranges: dict[str, list[int]]) -> DataFrame:
+    """Mean, minimum and maximum over several trailing windows at once, which differ by metric.
+
+    ``ranges`` lists the window lengths in seconds of each metric; ``keys`` include
+    ``metric``.  The samples are read and put in buckets once for all windows.
+    Returns ``(<keys>, range_s, t, mean, min, max)``.
+    """
+    lengths = sorted({length for listed in ranges.values() for length in listed})
+    for length in lengths:
+        _check(length, grid)
+    s = prepare(samples.filter(F.col("metric").isin(list(ranges))), keys, grid, lengths[-1])
+    by_metric = F.create_map(*[F.lit(x) for item in ranges.items() for x in item])
+    buckets = _bucket_statistics(s, keys, grid.step_s).withColumn("range_s", F.explode(by_metric[F.col("metric")]))
+    merged = _fan_out(buckets, F.col("range_s"), grid).groupBy(*keys, "range_s", "_t").agg(
+        F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"), F.min("_min").alias("min"), F.max("_max").alias("max"))
+    return merged.select(*keys, "range_s", F.timestamp_micros("_t").alias("t"), (F.col("_sum") / F.col("_n")).alias("mean"), "min", "max")
+
+
 def _first(arr: Column) -> Column:
     return F.try_element_at(arr, F.lit(1))
 

@@ -31,7 +31,7 @@ def coin_metric(samples: DataFrame, name: str) -> DataFrame:
 
 
 def _current(samples: DataFrame, name: str, grid: T.Grid) -> DataFrame:
-    return T.instant(coin_metric(samples, name), SERIES, grid)
+    return grid.instant(coin_metric(samples, name), SERIES)
 
 
 def coin_price(samples: DataFrame, grid: T.Grid) -> DataFrame:
@@ -41,32 +41,32 @@ def coin_price(samples: DataFrame, grid: T.Grid) -> DataFrame:
 
 def coin_avg_price_5m(samples: DataFrame, grid: T.Grid) -> DataFrame:
     """Five-minute trailing mean of each coin series' USD price."""
-    return T.over_time(coin_metric(samples, "price_usd"), SERIES, grid, 300, ("mean",))
+    return grid.over_time(coin_metric(samples, "price_usd"), SERIES, 300)
 
 
 def coin_min_price_1h(samples: DataFrame, grid: T.Grid) -> DataFrame:
     """One-hour trailing minimum of each coin series' USD price."""
-    return T.over_time(coin_metric(samples, "price_usd"), SERIES, grid, 3600, ("min",))
+    return grid.over_time(coin_metric(samples, "price_usd"), SERIES, 3600, "min")
 
 
 def coin_max_price_1h(samples: DataFrame, grid: T.Grid) -> DataFrame:
     """One-hour trailing maximum of each coin series' USD price."""
-    return T.over_time(coin_metric(samples, "price_usd"), SERIES, grid, 3600, ("max",))
+    return grid.over_time(coin_metric(samples, "price_usd"), SERIES, 3600, "max")
 
 
 def coin_change_24h(samples: DataFrame, grid: T.Grid) -> DataFrame:
     """Five-minute trailing mean of each coin series' reported 24-hour price change."""
-    return T.over_time(coin_metric(samples, "price_change_24h_percent"), SERIES, grid, 300, ("mean",))
+    return grid.over_time(coin_metric(samples, "price_change_24h_percent"), SERIES, 300)
 
 
 def coin_volume_to_cap(samples: DataFrame, grid: T.Grid) -> DataFrame:
     """Ten-minute trailing mean of each coin series' volume-to-market-cap ratio."""
-    return T.over_time(coin_metric(samples, "volume_to_market_cap_ratio"), SERIES, grid, 600, ("mean",))
+    return grid.over_time(coin_metric(samples, "volume_to_market_cap_ratio"), SERIES, 600)
 
 
 def coin_ath_change(samples: DataFrame, grid: T.Grid) -> DataFrame:
     """Fifteen-minute trailing mean of each coin series' distance from its all-time high, in percent."""
-    return T.over_time(coin_metric(samples, "ath_change_percent"), SERIES, grid, 900, ("mean",))
+    return grid.over_time(coin_metric(samples, "ath_change_percent"), SERIES, 900)
 
 
 def _by_symbol(vector: DataFrame, agg) -> DataFrame:
@@ -100,18 +100,18 @@ def coin_market_cap_sum(samples: DataFrame, grid: T.Grid) -> DataFrame:
 
 def coin_volume_rate(samples: DataFrame, grid: T.Grid) -> DataFrame:
     """Five-minute rate of the traded-volume gauge; any dip is taken as a counter reset."""
-    return T.rate(coin_metric(samples, "total_volume_usd"), SERIES, grid, 300)
+    return grid.rate(coin_metric(samples, "total_volume_usd"), SERIES, 300)
 
 
 def coins_price(samples: DataFrame, grid: T.Grid, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Current price of every coin series whose symbol fully matches ``pattern``."""
-    return T.instant(coin_metric(samples, "price_usd").filter(full_match(F.col("symbol"), pattern)), SERIES, grid)
+    return grid.instant(coin_metric(samples, "price_usd").filter(full_match(F.col("symbol"), pattern)), SERIES)
 
 
 def coins_avg_price(samples: DataFrame, grid: T.Grid, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Five-minute mean price per matching symbol (mean of the series means)."""
     matching = coin_metric(samples, "price_usd").filter(full_match(F.col("symbol"), pattern))
-    return _by_symbol(T.over_time(matching, SERIES, grid, 300, ("mean",)), F.avg)
+    return _by_symbol(grid.over_time(matching, SERIES, 300), F.avg)
 
 
 def coins_cap_rank(samples: DataFrame, grid: T.Grid, pattern: str = DEFAULT_PATTERN) -> DataFrame:
@@ -130,13 +130,13 @@ def coins_cap_rank(samples: DataFrame, grid: T.Grid, pattern: str = DEFAULT_PATT
 def coins_cap_sum(samples: DataFrame, grid: T.Grid, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Total market cap of the matching coin series at every grid time."""
     matching = coin_metric(samples, "market_cap_usd").filter(full_match(F.col("symbol"), pattern))
-    return T.instant(matching, SERIES, grid).groupBy("t").agg(F.sum("value").alias("value"))
+    return grid.instant(matching, SERIES).groupBy("t").agg(F.sum("value").alias("value"))
 
 
 def coins_gainers(samples: DataFrame, grid: T.Grid, pattern: str = DEFAULT_PATTERN, above: float = 5.0) -> DataFrame:
     """Number of matching coin series up more than ``above`` percent in 24 h (no row for none)."""
     matching = coin_metric(samples, "price_change_24h_percent").filter(full_match(F.col("symbol"), pattern))
-    up = T.instant(matching, SERIES, grid).filter(F.col("value") > above)
+    up = grid.instant(matching, SERIES).filter(F.col("value") > above)
     return up.groupBy("t").agg(F.count(F.lit(1)).alias("value"))
 
 
@@ -160,4 +160,4 @@ def alert_price_move(samples: DataFrame, grid: T.Grid, lag_s: int = 3600, thresh
 def feed_availability(samples: DataFrame, grid: T.Grid, range_s: int = 300) -> DataFrame:
     """Share of each exporter's polls in ``(t - range, t]`` that succeeded (mean of its up gauge)."""
     up = samples.filter(F.col("metric") == EXPORTER_PREFIX + "up")
-    return T.over_time(up, ["exporter"], grid, range_s, ("mean",))
+    return grid.over_time(up, ["exporter"], range_s)

@@ -32,7 +32,7 @@ def _with_label(df: DataFrame, *names: str) -> DataFrame:
 
 
 def _instant(samples: DataFrame, grid: T.Grid, *names: str) -> DataFrame:
-    return _with_label(T.instant(_metrics(samples, *names), SERIES, grid), "instance")
+    return _with_label(grid.instant(_metrics(samples, *names), SERIES), "instance")
 
 
 def _of(metric: str, agg=F.max) -> Column:
@@ -48,7 +48,7 @@ def _single(samples: DataFrame, grid: T.Grid, metric: str, scale: float = 1.0, *
     picked = _metrics(samples, metric)
     for name, value in labels.items():
         picked = picked.filter(label_value(F.col("labels"), name) == value)
-    v = _with_label(T.instant(picked, SERIES, grid), "instance")
+    v = _with_label(grid.instant(picked, SERIES), "instance")
     return v.select("instance", "t", (F.col("value") / scale if scale != 1.0 else F.col("value")).alias("value"))
 
 
@@ -92,12 +92,12 @@ def host_memory_pct(samples: DataFrame, grid: T.Grid) -> DataFrame:
 
 
 def _idle_rate(samples: DataFrame, grid: T.Grid, range_s: int) -> DataFrame:
-    return _with_label(T.rate(idle_cpu(samples), SERIES, grid, range_s), "instance", "cpu")
+    return _with_label(grid.rate(idle_cpu(samples), SERIES, range_s), "instance", "cpu")
 
 
 def host_cpu_pct(samples: DataFrame, grid: T.Grid, range_s: int = 60) -> DataFrame:
     """CPU busy percent per host: 100 - 100 * mean idle rate over its cores."""
-    return cpu_busy(T.rate(idle_cpu(samples), SERIES, grid, range_s))
+    return cpu_busy(grid.rate(idle_cpu(samples), SERIES, range_s))
 
 
 def host_cpu_core_pct(samples: DataFrame, grid: T.Grid, range_s: int = 300) -> DataFrame:
@@ -117,7 +117,7 @@ def host_disk_pct(samples: DataFrame, grid: T.Grid) -> DataFrame:
 
 
 def _throughput(samples: DataFrame, grid: T.Grid, metric: str, range_s: int = 60) -> DataFrame:
-    v = _with_label(T.rate(_metrics(samples, metric), SERIES, grid, range_s), "instance", "device")
+    v = _with_label(grid.rate(_metrics(samples, metric), SERIES, range_s), "instance", "device")
     return v.select("instance", "device", "t", (F.col("value") / MIB).alias("value"))
 
 
@@ -152,7 +152,7 @@ def _series_count(samples: DataFrame, grid: T.Grid, metric: str, **labels: str)
     picked = _metrics(samples, metric)
     for name, value in labels.items():
         picked = picked.filter(label_value(F.col("labels"), name) == value)
-    v = _with_label(T.instant(picked, SERIES, grid), "instance")
+    v = _with_label(grid.instant(picked, SERIES), "instance")
     return v.groupBy("instance", "t").agg(F.count(F.lit(1)).alias("value"))
 
 
@@ -175,7 +175,7 @@ def _db_rates(samples: DataFrame, grid: T.Grid, range_s: int, a: str, b: str, da
     picked = _metrics(samples, a, b)
     if datname is not None:
         picked = picked.filter(label_value(F.col("labels"), "datname") == datname)
-    r = _with_label(T.rate(picked, SERIES, grid, range_s), "instance", "datname")
+    r = _with_label(grid.rate(picked, SERIES, range_s), "instance", "datname")
     return r.groupBy("instance", "datname", "t").agg(_of(a).alias("_a"), _of(b).alias("_b")).filter(
         F.col("_a").isNotNull() & F.col("_b").isNotNull())
 
@@ -210,7 +210,7 @@ def db_size_gb(samples: DataFrame, grid: T.Grid) -> DataFrame:
 
 def _db_rate(samples: DataFrame, grid: T.Grid, metric: str, datname: str, range_s: int) -> DataFrame:
     picked = _metrics(samples, metric).filter(label_value(F.col("labels"), "datname") == datname)
-    return _with_label(T.rate(picked, SERIES, grid, range_s), "instance").select("instance", "t", "value")
+    return _with_label(grid.rate(picked, SERIES, range_s), "instance").select("instance", "t", "value")
 
 
 def db_insert_rate(samples: DataFrame, grid: T.Grid, datname: str = "Data", range_s: int = 300) -> DataFrame:
@@ -284,12 +284,12 @@ def alert_high_cpu(samples: DataFrame, grid: T.Grid, above: float = 80.0) -> Dat
 
 def alert_low_memory(samples: DataFrame, grid: T.Grid, below: float = LOW_MEMORY_BYTES) -> DataFrame:
     """Alert on every host and minute where available memory is below ``below`` bytes."""
-    return low_memory_alerts(T.instant(_metrics(samples, MEM_AVAILABLE), SERIES, grid), below)
+    return low_memory_alerts(grid.instant(_metrics(samples, MEM_AVAILABLE), SERIES), below)
 
 
 def alert_db_connections(samples: DataFrame, grid: T.Grid, share: float = 0.9) -> DataFrame:
     """Alert when a server's open connections exceed ``share`` of its connection limit."""
-    return db_connection_alerts(T.instant(_metrics(samples, BACKENDS, MAX_CONNECTIONS), SERIES, grid), share)
+    return db_connection_alerts(grid.instant(_metrics(samples, BACKENDS, MAX_CONNECTIONS), SERIES), share)
 
 
 def disk_forecast(samples: DataFrame, over_s: int = 3600) -> DataFrame:
@@ -377,7 +377,7 @@ def host_panel_values(samples: DataFrame, grid: T.Grid) -> DataFrame:
     and one conditional aggregate per host and time; the CPU panel from one
     rate pass.  A value is NULL where its panel has nothing to show.
     """
-    inst = _with_label(T.instant(_metrics(samples, *_PANEL_GAUGES), SERIES, grid), "instance")
+    inst = _with_label(grid.instant(_metrics(samples, *_PANEL_GAUGES), SERIES), "instance")
     w = inst.groupBy("instance", "t").agg(
         _of("node_memory_SwapFree_bytes").alias("sf"), _of("node_memory_SwapTotal_bytes").alias("st"),
         _of("node_procs_running").alias("procs"), _of("node_load1").alias("load"),

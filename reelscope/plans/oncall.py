@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.functions.labels import label_value
 from reelscope.operators import market as M
 from reelscope.operators import series as T
+from reelscope.operators import shared
 from reelscope.operators.runs import with_runs
 from reelscope.operators.vectors import select_series
 from reelscope.plans import market, market_jobs, monitoring, monitoring_jobs
@@ -148,23 +151,50 @@ PANEL_KEYS = ["exporter", "coin", "datname", "device", "cpu"]
 LONGEST_WINDOW_S = 3600
 
 
-def panels(samples: DataFrame, grid: T.Grid, dashboard: dict) -> DataFrame:
+def host_vectors(samples: DataFrame, grid: T.Grid) -> list[DataFrame]:
+    """What the host dashboard's panels draw from: gauges now, and counter rates over one and five minutes."""
+    is_counter = F.col("metric").endswith("_total")
+    others = samples.filter(is_counter & (F.col("metric") != monitoring.CPU_SECONDS))
+    idle = monitoring.idle_cpu(samples)
+    return [shared.instants(samples.filter(~is_counter), monitoring.SERIES, grid),
+            shared.rates(others.unionByName(idle), monitoring.SERIES, grid, 60), shared.rates(idle, monitoring.SERIES, grid, 300)]
+
+
+def db_vectors(samples: DataFrame, grid: T.Grid) -> list[DataFrame]:
+    """What the database dashboard's panels draw from: gauges now, and counter rates over five minutes."""
+    is_counter = F.col("metric").isin(monitoring_jobs.COUNTER_METRICS)
+    return [shared.instants(samples.filter(~is_counter), monitoring.SERIES, grid),
+            shared.rates(samples.filter(is_counter), monitoring.SERIES, grid, 300)]
+
+
+#: Trailing windows of the coin dashboard's panels, in seconds.
+COIN_WINDOWS = {"price_usd": [300, 3600], "price_change_24h_percent": [300], "volume_to_market_cap_ratio": [600],
+                "ath_change_percent": [900]}
+
+
+def coin_vectors(samples: DataFrame, grid: T.Grid) -> list[DataFrame]:
+    """What the coin dashboard's panels draw from: gauges now and over their windows, and the rate of traded volume."""
+    keys = ["metric", *market.SERIES]
+    return [shared.instants(samples, keys, grid),
+            shared.windows(samples, keys, grid, {M.COIN_PREFIX + name: lengths for name, lengths in COIN_WINDOWS.items()}),
+            shared.rates(market.coin_metric(samples, "total_volume_usd"), keys, grid, 300)]
+
+
+def panels(vectors: DataFrame, dashboard: dict) -> DataFrame:
     """Everything a dashboard shows for one chosen host, server or coin: ``(panel, keys, t, value)``.
 
-    ``samples`` holds the chosen series only.  Panels drawn over time give every
-    row; the others their latest non-NULL value per series.  A key column that a
-    panel lacks is ''.
+    ``vectors`` holds the stored vectors of the chosen series.  Panels drawn over time
+    give every row; the others their latest non-NULL value per series.  A key column
+    that a panel lacks is ''.
     """
-    shown = None
+    drawn = {True: [], False: []}
     for name, (query, over_time) in dashboard.items():
-        rows = query(samples, grid)
+        rows = query(vectors, shared.StoredVectors())
         keys = [F.coalesce(F.col(k), F.lit("")).alias(k) if k in rows.columns else F.lit("").alias(k) for k in PANEL_KEYS]
-        rows = rows.select(F.lit(name).alias("panel"), *keys, "t", F.col("value").cast("double").alias("value"))
-        if not over_time:
-            rows = rows.filter(F.col("value").isNotNull()).groupBy("panel", *PANEL_KEYS).agg(
-                F.max("t").alias("t"), F.max_by("value", "t").alias("value"))
-        shown = rows if shown is None else shown.unionByName(rows)
-    return shown
+        drawn[over_time].append(rows.select(F.lit(name).alias("panel"), *keys, "t", F.col("value").cast("double").alias("value")))
+    numbers = reduce(DataFrame.unionByName, drawn[False]).filter(F.col("value").isNotNull())
+    latest = numbers.groupBy("panel", *PANEL_KEYS).agg(F.max("t").alias("t"), F.max_by("value", "t").alias("value"))
+    return reduce(DataFrame.unionByName, drawn[True], latest)
 
 
 def _covered(df: DataFrame, ts_col: str, start_us: int | None = None, end_us: int | None = None,
@@ -191,8 +221,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, host: str = "node-00-0
     """All panels of the host, database and coin dashboards for one host, server and coin.
 
     The host dashboard covers a fixed time range, the others the hours up to the
-    latest data.  The chosen series of each range are stored once by metric, and
-    every panel reads its own metrics from there.
+    latest data.  The chosen series of each range are stored once.  At most three
+    passes over them compute the vectors of all panels of a dashboard together.
     """
     samples, polls = read_samples(spark, data_dir), read_polls(spark, data_dir)
     out = fresh_dir(spark, "dashboard_refresh")
@@ -202,12 +232,14 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, host: str = "node-00-0
     coins = M.samples(polls.withColumnRenamed("polled_at", "ts").transform(_within, coin_grid).withColumnRenamed(
         "ts", "polled_at"), dedupe=False).filter(F.col("symbol") == symbol)
     parts = [
-        ("host", select_series(_within(samples, host_grid), equal={"instance": host}), SAMPLES, host_grid, HOST_DASHBOARD),
-        ("db", select_series(_within(samples, db_grid), equal={"instance": server}), SAMPLES, db_grid, DB_DASHBOARD),
-        ("coin", coins, MARKET_SAMPLES, coin_grid, COIN_DASHBOARD),
+        ("host", select_series(_within(samples, host_grid), equal={"instance": host}), SAMPLES, host_grid, host_vectors, HOST_DASHBOARD),
+        ("db", select_series(_within(samples, db_grid), equal={"instance": server}), SAMPLES, db_grid, db_vectors, DB_DASHBOARD),
+        ("coin", coins, MARKET_SAMPLES, coin_grid, coin_vectors, COIN_DASHBOARD),
     ]
     shown = []
-    for name, chosen, schema, grid, dashboard in parts:
+    for name, chosen, schema, grid, passes, dashboard in parts:
         write_partitioned(chosen, f"{out}/{name}")
-        shown.append(panels(read_partitioned(spark, f"{out}/{name}", schema), grid, dashboard))
-    return shown[0].unionByName(shown[1]).unionByName(shown[2])
+        vectors = reduce(DataFrame.unionByName, passes(read_partitioned(spark, f"{out}/{name}", schema), grid))
+        vectors.write.parquet(f"{out}/{name}-vectors")
+        shown.append(panels(spark.read.schema(vectors.schema).parquet(f"{out}/{name}-vectors"), dashboard))
+    return reduce(DataFrame.unionByName, shown)

@@ -9,6 +9,7 @@ are compared that can be among the best for some other movie.  No pair of the tr
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,6 @@ from reelscope.sources.tables import write_table
 
 COMMON = 0.05  # traits of more than this share of all movies are compared by group
 WEIGHT = "decimal(28,20)"  # sums of decimals do not depend on their order, so equal movies tie exactly
-PARTS = 64
 
 
 def _traits(df: DataFrame, ids: dict[str, Column]) -> DataFrame:
@@ -49,22 +49,25 @@ def frontier(candidates: DataFrame, key: str, k: int) -> DataFrame:
     """The rows ``(key, id, score, ...)`` without those that ``k`` others of their key beat for certain.
 
     A row is beaten by one with a smaller id and at least its score: whatever positive factor the
-    scores are multiplied by, and however they are rounded then, that one ranks first.  Keys are
-    worked on in parts first, so a large one never meets in one task before most of its rows are gone.
+    scores are multiplied by, and however they are rounded then, that one ranks first.  Each task drops
+    what it can before the shuffle by key, so a large key never meets in one task as a whole.
     """
-    def unbeaten(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["score", "id"], ascending=[False, True])
-        smallest: list[int] = []  # the k smallest ids so far, negated
-        keep = []
-        for i in rows["id"]:
-            keep.append(len(smallest) < k or -i > smallest[0])
-            if keep[-1]:
-                (heapq.heappush if len(smallest) < k else heapq.heappushpop)(smallest, -i)
-        return rows[keep]
+    def unbeaten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, smallest = None, []  # the key at hand and its k smallest ids so far, negated
+        for rows in batches:
+            keep = []
+            for group, i in zip(rows[key].tolist(), rows["id"].tolist()):
+                if group != current:
+                    current, smallest = group, []
+                keep.append(len(smallest) < k or -i > smallest[0])
+                if keep[-1]:
+                    (heapq.heappush if len(smallest) < k else heapq.heappushpop)(smallest, -i)
+            yield rows[keep]
 
-    part = F.pmod(F.xxhash64("id"), F.lit(PARTS))
-    return candidates.groupBy(key, part).applyInPandas(unbeaten, candidates.schema).groupBy(key).applyInPandas(
-        unbeaten, candidates.schema)
+    def thinned(rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(key, F.desc("score"), "id").mapInPandas(unbeaten, rows.schema)
+
+    return thinned(thinned(candidates).repartition(key))
 
 
 def most_similar(traits: DataFrame, n_movies: int, work: str, k: int = 10, common: float = COMMON) -> DataFrame:
@@ -93,7 +96,7 @@ def most_similar(traits: DataFrame, n_movies: int, work: str, k: int = 10, commo
     first = frontier(movies.filter("grp IS NOT NULL").select(
         F.col("grp").alias("other_grp"), "id", (1 / F.sqrt("total")).alias("score")), "other_grp", k + 1)
     scored = first.join(overlaps, "other_grp").select(
-        "grp", "id", (F.col("overlap").cast("double") * F.col("score")).alias("score"), F.col("overlap").alias("w"))
+        "grp", "id", (F.col("overlap").cast("double") * F.col("score")).alias("score"), F.col("overlap").cast("double").alias("w"))
     by_group = frontier(scored, "grp", k + 1).select("grp", F.col("id").alias("b"), "w")
     a = movies.select(F.col("id").alias("a"), F.col("total").alias("total_a"), F.col("grp"))
     b = movies.select(F.col("id").alias("b"), F.col("total").alias("total_b"), F.col("grp").alias("other_grp"))

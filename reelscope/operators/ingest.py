@@ -1,7 +1,7 @@
 """Raw catalog rows -> typed, keyed tables plus a quarantine of rejected rows.
 
 The load is one plan per table: validate cheap columns, drop rejects, keep the
-first accepted row per key (a partial aggregate, see ``dedupe``), and only then
+first accepted row per key (see ``dedupe``), and only then
 parse nested literals and numbers, so each key is parsed once.  Rejected rows
 are a separate DataFrame with a reason, instead of aborting a whole chunk.
 """

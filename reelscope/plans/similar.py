@@ -1,30 +1,28 @@
 """Movies alike in content: collection, genres, companies, keywords, cast and crew.
 
-Rare traits tell most, and few movies share one: such pairs are found by a join on the trait.
-A trait that many movies have, such as a genre, would join a large part of the catalog with
-itself.  Movies are therefore grouped by the common traits they have, and of each group only those
-are compared that can be among the best for some other movie.  No pair of the true result is lost.
+Movies are compared in blocks, so a task holds two of them.  Within a block each trait lists the movies
+that have it, and the weights of a movie's traits are summed along these lists.  The longest lists
+belong to common traits such as genres; movies that have the same ones share that part of the sum.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reelscope.functions.numeric import round_half_away
-from reelscope.operators.sets import same_sets
 from reelscope.plans.loading import typed_from_raw
 from reelscope.session import fresh_dir
 from reelscope.sources.raw import table_path
 from reelscope.sources.tables import write_table
 
-COMMON = 0.05  # traits of more than this share of all movies are compared by group
-WEIGHT = "decimal(28,20)"  # sums of decimals do not depend on their order, so equal movies tie exactly
+COMMON = 0.05  # traits of more than this share of all movies are summed once for all movies with the same ones
+MOVIES_A_BLOCK, OTHERS_A_BLOCK = 10_000, 50_000
+WEIGHT = "decimal(28,20)"  # sums of decimals do not depend on their order
+MILLION = 1e6  # similarities have six places
+ROWS = 64  # a block's similarities are laid out in so many rows to find how high the best must be
 
 
 def _traits(df: DataFrame, ids: dict[str, Column]) -> DataFrame:
@@ -45,29 +43,38 @@ def movie_traits(movies: DataFrame, credits: DataFrame, keywords: DataFrame) ->
     return own.union(people.union(words).join(movies.select("id"), "id", "left_semi")).distinct()
 
 
-def frontier(candidates: DataFrame, key: str, k: int) -> DataFrame:
-    """The rows ``(key, id, score, ...)`` without those that ``k`` others of their key beat for certain.
-
-    A row is beaten by one with a smaller id and at least its score: whatever positive factor the
-    scores are multiplied by, and however they are rounded then, that one ranks first.  Each task drops
-    what it can before the shuffle by key, so a large key never meets in one task as a whole.
-    """
-    def unbeaten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, smallest = None, []  # the key at hand and its k smallest ids so far, negated
-        for rows in batches:
-            keep = []
-            for group, i in zip(rows[key].tolist(), rows["id"].tolist()):
-                if group != current:
-                    current, smallest = group, []
-                keep.append(len(smallest) < k or -i > smallest[0])
-                if keep[-1]:
-                    (heapq.heappush if len(smallest) < k else heapq.heappushpop)(smallest, -i)
-            yield rows[keep]
-
-    def thinned(rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(key, F.desc("score"), "id").mapInPandas(unbeaten, rows.schema)
-
-    return thinned(thinned(candidates).repartition(key))
+class Others:
+    """A block of movies ``(id, total, traits)`` that others are compared with."""
+
+    def __init__(self, movies: pd.DataFrame):
+        self.ids = movies["id"].to_numpy()
+        self.size = -(-len(movies) // ROWS) * ROWS
+        self.scale = np.zeros(self.size)
+        self.scale[:len(movies)] = MILLION / np.sqrt(movies["total"].to_numpy())
+        self.names, traits = np.unique(np.concatenate(movies["traits"].to_numpy()), return_inverse=True)
+        self.having = np.repeat(np.arange(len(movies)), movies["traits"].map(len))[np.argsort(traits, kind="stable")]
+        self.bounds = np.concatenate([[0], np.cumsum(np.bincount(traits))])
+
+    def shared(self, names: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Per movie of the block, the summed weight of those of the given traits that it has."""
+        at = np.searchsorted(self.names, names)
+        known = self.names[np.minimum(at, len(self.names) - 1)] == names
+        first, last = self.bounds[at[known]], self.bounds[at[known] + 1]
+        having = [self.having[i:j] for i, j in zip(first.tolist(), last.tolist())]
+        return np.bincount(np.concatenate([self.having[:0], *having]), np.repeat(weights[known], last - first), self.size)
+
+    def best(self, movie: int, total: float, shared: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and similarities of the ``k`` movies of the block most like this one."""
+        likeness = shared * self.scale
+        likeness /= np.sqrt(total)
+        highest = likeness.reshape(ROWS, -1).max(axis=0)
+        # As many movies as there are columns reach their column's highest; the movie itself may be one.
+        least = np.partition(highest, -k - 1)[-k - 1] if len(highest) > k else 0.0
+        near = np.flatnonzero(likeness >= max(least - 1, 0.5))
+        ids, millionths = self.ids[near], np.floor(likeness[near] + 0.5)
+        order = np.lexsort((ids, -millionths))[:k + 1]
+        order = order[ids[order] != movie][:k]
+        return ids[order], millionths[order] / MILLION
 
 
 def most_similar(traits: DataFrame, n_movies: int, work: str, k: int = 10, common: float = COMMON) -> DataFrame:
@@ -78,42 +85,49 @@ def most_similar(traits: DataFrame, n_movies: int, work: str, k: int = 10, commo
     changes the work done, not the result.
     """
     trait = ["kind", "trait"]
-    spread = traits.groupBy(*trait).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") < n_movies)
-    weight = F.pow(F.log(F.lit(float(n_movies)) / F.col("n")), 2).cast(WEIGHT)
-    weighed = write_table(traits.join(spread.select(*trait, weight.alias("w"), (F.col("n") > common * n_movies).alias("common")),
-                                      trait), f"{work}/weighed")
-    rare, shared_by_many = weighed.filter("NOT common"), weighed.filter("common")
-
-    groups = same_sets(shared_by_many, "id", trait).select("id", F.col("like").alias("grp"))
-    movies = write_table(weighed.groupBy("id").agg(F.sum("w").cast("double").alias("total")).join(groups, "id", "left"),
-                         f"{work}/movies")
-    of_group = shared_by_many.join(movies.filter("id = grp").select("id"), "id", "left_semi").select(
-        F.col("id").alias("grp"), *trait, "w")
-    overlaps = write_table(of_group.join(of_group.select(F.col("grp").alias("other_grp"), *trait), trait).groupBy(
-        "grp", "other_grp").agg(F.sum("w").alias("overlap")), f"{work}/overlaps")
-
-    # The movie itself may be among the candidates, so one more is kept.
-    first = frontier(movies.filter("grp IS NOT NULL").select(
-        F.col("grp").alias("other_grp"), "id", (1 / F.sqrt("total")).alias("score")), "other_grp", k + 1)
-    scored = first.join(overlaps, "other_grp").select(
-        "grp", "id", (F.col("overlap").cast("double") * F.col("score")).alias("score"), F.col("overlap").cast("double").alias("w"))
-    by_group = frontier(scored, "grp", k + 1).select("grp", F.col("id").alias("b"), "w")
-    a = movies.select(F.col("id").alias("a"), F.col("total").alias("total_a"), F.col("grp"))
-    b = movies.select(F.col("id").alias("b"), F.col("total").alias("total_b"), F.col("grp").alias("other_grp"))
-    likeness = round_half_away(F.col("w").cast("double") / F.sqrt(F.col("total_a") * F.col("total_b")), 6)
-    alike = a.join(by_group, "grp").filter("a != b").join(b, "b").select("a", "b", likeness.alias("similarity"))
-
-    pairs = rare.select(F.col("id").alias("a"), *trait, "w").join(rare.select(F.col("id").alias("b"), *trait), trait).filter(
-        "a < b").groupBy("a", "b").agg(F.sum("w").alias("rare"))
-    linked = pairs.join(a, "a").join(b, "b").join(overlaps, ["grp", "other_grp"], "left").withColumn(
-        "w", F.col("rare") + F.coalesce("overlap", F.lit(0).cast(WEIGHT))).select("a", "b", likeness.alias("similarity"))
-    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-    linked = linked.select(both.alias("_p"), "similarity").select("_p.*", "similarity")
-
-    order = Window.partitionBy("a").orderBy(F.col("similarity").desc(), "b")
-    best = alike.union(linked).filter("similarity > 0").groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
+    spread = write_table(traits.groupBy(*trait).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") < n_movies).withColumn(
+        "no", F.monotonically_increasing_id()), f"{work}/spread")
+    weight = F.pow(F.log(F.lit(float(n_movies)) / F.col("n")), 2)
+    # A trait of one movie counts in its total only.
+    shared = F.when(F.col("n") > 1, F.struct((-weight).alias("w"), "no", (F.col("n") <= common * n_movies).alias("rare")))
+    movies = traits.join(spread, trait).groupBy("id").agg(
+        F.sum(weight.cast(WEIGHT)).cast("double").alias("total"), F.sort_array(F.collect_list(shared)).alias("_t"))
+    movies = write_table(movies.filter("total > 0 AND size(_t) > 0").select(
+        "id", "total", F.col("_t.no").alias("traits"), F.transform("_t.w", lambda w: -w).alias("weights"),
+        F.size(F.filter("_t", lambda t: t.rare)).alias("rare")), f"{work}/movies")
+    n = movies.count()
+    blocks, other_blocks = n // MOVIES_A_BLOCK + 1, n // OTHERS_A_BLOCK + 1
+
+    def block(count: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(count))
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)).cast("array<bigint>"))
+
+    def compare(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(some) and len(others):
+            block, last, by_common = Others(others), None, None
+            some["common"] = [names[rare:].tobytes() for names, rare in zip(some["traits"], some["rare"])]
+            for movie, total, names, weights, rare, of_common in some.sort_values("common")[
+                    ["id", "total", "traits", "weights", "rare", "common"]].itertuples(index=False):
+                if of_common != last:
+                    last, by_common = of_common, block.shared(names[rare:], weights[rare:])
+                found.append((movie, *block.best(movie, total, by_common + block.shared(names[:rare], weights[:rare]), k)))
+        ids, similar, similarity = zip(*found) if found else ((), (), ())
+        return pd.DataFrame({"id": np.repeat(np.array(ids, dtype="int64"), [len(s) for s in similar]),
+                             "similar_id": np.concatenate([np.array([], dtype="int64"), *similar]),
+                             "similarity": np.concatenate([np.array([]), *similarity])})
+
+    cell = ["_a", "_b"]
+    left = movies.withColumn("_a", block(blocks)).withColumn("_b", every(other_blocks))
+    right = movies.select("id", "total", "traits").withColumn("_b", block(other_blocks)).withColumn("_a", every(blocks))
+    best = left.repartition(blocks * other_blocks, *cell).groupBy(*cell).cogroup(
+        right.repartition(blocks * other_blocks, *cell).groupBy(*cell)).applyInPandas(
+        compare, "id bigint, similar_id bigint, similarity double")
+    order = Window.partitionBy("id").orderBy(F.col("similarity").desc(), "similar_id")
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
-        F.col("a").alias("id"), "rank", F.col("b").alias("similar_id"), "similarity")
+        "id", "rank", "similar_id", "similarity")
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,16 @@ def test_best_of_many_ties(spark, tmp_path, common):
     check(similar.most_similar(df, 151, str(tmp_path), 3, common).collect(), model(traits, 151, 3))
 
 
+def test_blocks_of_movies_find_the_same(spark, tmp_path, monkeypatch):
+    # Every movie has its best partners in other blocks than its own, too.
+    monkeypatch.setattr(similar, "MOVIES_A_BLOCK", 30)
+    monkeypatch.setattr(similar, "OTHERS_A_BLOCK", 50)
+    pick = random.Random(7)
+    traits = {(i, kind, pick.randint(1, most)) for i in range(160) for kind, most in (("genres", 3), ("keywords", 12), ("cast", 60))}
+    df = spark.createDataFrame(sorted(traits), "id bigint, kind string, trait bigint")
+    check(similar.most_similar(df, 160, str(tmp_path), 4).collect(), model(traits, 160, 4))
+
+
 def test_similar_movies_of_the_catalog(spark, data_root):
     folder = f"{data_root}/sf0.01"
     movies, credits, keywords = (
